@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,10 +33,14 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
         return _norm(v)
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.time() == dt.time(0):
+            return v.date()
+        return v.replace(tzinfo=None)
     return v
 
 

@@ -4,13 +4,26 @@ from __future__ import annotations
 
 import pytest
 
-from natalstat.plans import births
+from natalstat.plans import births, organisations, submissions
 from natalstat.plans.common import reference_sql
 from tests.oracle import assert_same, run_sql
 
 PLANS = {
     "birth_modes": births.birth_modes,
     "sbl_preterm_births": births.sbl_preterm_births,
+    "latest_submissions": organisations.latest_submissions,
+    "successor_closure": organisations.successor_closure,
+    "org_hierarchy": organisations.org_hierarchy,
+    "hierarchy_duplicate_check": organisations.hierarchy_duplicate_check,
+    "peer_group_asof": organisations.peer_group_asof,
+    "org_names": organisations.org_names,
+    "expected_deliveries": organisations.expected_deliveries,
+    "submission_coverage": organisations.submission_coverage,
+    "table_submission_flags": submissions.table_submission_flags,
+    "field_missing_profile": submissions.field_missing_profile,
+    "submission_intake": submissions.submission_intake,
+    "provider_activity": submissions.provider_activity,
+    "care_plan_counts": submissions.care_plan_counts,
 }
 
 
