@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from natalstat.plans import births, organisations, submissions
+from natalstat.plans import births, organisations, pregnancies, readings, submissions
 from natalstat.plans.common import reference_sql
 from tests.oracle import assert_same, run_sql
 
@@ -24,6 +24,14 @@ PLANS = {
     "submission_intake": submissions.submission_intake,
     "provider_activity": submissions.provider_activity,
     "care_plan_counts": submissions.care_plan_counts,
+    "milestone_cohort": pregnancies.milestone_cohort,
+    "care_plan_asof": pregnancies.care_plan_asof,
+    "ethnic_group_latest": pregnancies.ethnic_group_latest,
+    "co_readings": readings.co_readings,
+    "co_reading_near_booking": readings.co_reading_near_booking,
+    "sbl_co_at_booking": readings.sbl_co_at_booking,
+    "sbl_co_at_36_weeks": readings.sbl_co_at_36_weeks,
+    "bmi_at_contact": readings.bmi_at_contact,
 }
 
 
