@@ -53,6 +53,16 @@ def threshold_pass(numerator: Column, denominator: Column, bounds: Bounds) -> Co
     return in_range | F.coalesce(extra, F.lit(False))
 
 
+def threshold_pass_columns(numerator: Column, denominator: Column, minimum: Column, maximum: Column, inclusive: Column) -> Column:
+    """:func:`threshold_pass` with the bounds held in columns (a joined rules table)."""
+    r = ratio_3dp(numerator, denominator)
+    lo_ok = minimum.isNull() | F.when(inclusive, r >= minimum).otherwise(r > minimum)
+    hi_ok = maximum.isNull() | F.when(inclusive, r <= maximum).otherwise(r < maximum)
+    in_range = F.coalesce(lo_ok & hi_ok & r.isNotNull(), F.lit(False))
+    extra = (maximum.isNull() & (numerator > 0) & (denominator == 0)) | (minimum.isNull() & (numerator == 0) & (denominator > 0))
+    return in_range | F.coalesce(extra, F.lit(False))
+
+
 def threshold_results(counts: DataFrame, rules: Mapping[str, Bounds], measure_col: str = "Indicator") -> DataFrame:
     """Add ``Result`` (Pass/Fail) from rounded counts using each measure's bounds."""
     expr = None

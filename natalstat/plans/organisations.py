@@ -67,7 +67,11 @@ def expected_deliveries(spark: SparkSession, source_dir: str, rp=None, back: int
     that maps to it (two predecessors submitting separately double it, as published).
     """
     rp = resolve_period(spark, source_dir, rp)
-    src = Sources(spark, source_dir)
+    return expected_volume(Sources(spark, source_dir), rp, back, length)
+
+
+def expected_volume(src: Sources, rp, back: int, length: int) -> DataFrame:
+    """``merged_provider, window_days, expected`` for a look-back window of ``rp``."""
     window = lookback_window(rp, back, length)
     submitters = src.month("submissions", rp).select("OrgCodeProvider").distinct()
     submitters = orgs.merged_provider_map(src.org_links, submitters, rp)
