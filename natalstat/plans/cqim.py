@@ -239,6 +239,20 @@ class Facts:
         self.src, self.rp = src, rp
         self.baby_activities = baby_activities
         self._header = {}
+        self._dq = None
+
+    def dq(self) -> DataFrame:
+        """The DQ measure counts, computed once per month and checkpointed when a checkpoint folder is set.
+
+        Gates, DNS markers and the DQ rows all read them; they are a few dozen rows per
+        provider, so materialising them is cheap and saves recomputing the fact frames.
+        """
+        if self._dq is None:
+            from natalstat.session import checkpoint_dir
+
+            dq = dq_measure_counts(self)
+            self._dq = dq.checkpoint(eager=True) if checkpoint_dir(self.src.spark) is not None else dq
+        return self._dq
 
     def header(self, months: int = 1) -> DataFrame:
         """``OrgCodeProvider -> merged_provider`` for providers submitting in the last ``months`` months."""
@@ -606,7 +620,7 @@ def cqim_dq_measures(spark: SparkSession, source_dir: str, rp=None) -> DataFrame
 
 def dq_threshold_gate(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
     """Per provider and clinical rate: the gate over its prerequisite DQ measures."""
-    return provider_gates(dq_measure_counts(_facts(spark, source_dir, rp)))
+    return provider_gates(_facts(spark, source_dir, rp).dq())
 
 
 def cqim_rate(name: str, spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
@@ -615,7 +629,7 @@ def cqim_rate(name: str, spark: SparkSession, source_dir: str, rp=None) -> DataF
     rates = [r for r in rate_specs() if r.spec.name == name]
     if not rates:
         raise KeyError(name)
-    return rate_rows(facts, rates, dq_measure_counts(facts))
+    return rate_rows(facts, rates, facts.dq())
 
 
 def cqim_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
@@ -624,12 +638,8 @@ def cqim_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame
     The DQ counts are checkpointed to the session's checkpoint folder when one is
     set, since both the DQ rows and every rate's gate read them.
     """
-    from natalstat.session import checkpoint_dir
-
     facts = _facts(spark, source_dir, rp)
-    dq = dq_measure_counts(facts)
-    if checkpoint_dir(spark) is not None:
-        dq = dq.checkpoint(eager=True)
+    dq = facts.dq()
     return dq_rows(dq).unionByName(rate_rows(facts, rate_specs(), dq))
 
 
