@@ -101,7 +101,7 @@ def publish_measure(
     keep = lv if zero_fill_parents else [lv[0]]
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("Org_Code")) for n, c in keep]))
     expected = submitters.select(stacked.alias("_l")).select("_l.*").where(F.col("Org_Code").isNotNull()).distinct()
-    out = expected.join(counted, ["Org_Level", "Org_Code"], "full").select(
+    out = expected.join(counted.where(F.col("Org_Code").isNotNull()), ["Org_Level", "Org_Code"], "full").select(
         "Org_Level", "Org_Code", F.lit(indicator).alias("Indicator"),
         F.coalesce("numerator", F.lit(0)).cast("long").alias("numerator"),
         F.coalesce("denominator", F.lit(0)).cast("long").alias("denominator"),
