@@ -43,9 +43,14 @@ def placed_cohort(src: Sources, rp: Period, lag: int = 0) -> DataFrame:
     )
 
 
-def latest_discharge(src: Sources, rp: Period) -> DataFrame:
-    """Latest maternity discharge date per pregnancy over its bookings up to the month (null if none)."""
-    return src.up_to("bookings", rp).groupBy(*PREGNANCY).agg(F.max("DischargeDateMatService").alias("discharge_date"))
+def latest_discharge(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
+    """Latest maternity discharge date per cohort pregnancy over its bookings up to the month (null if none).
+
+    Booking history is first restricted to the cohort's pregnancies, so the
+    aggregation never covers the whole history.
+    """
+    history = src.up_to("bookings", rp).join(cohort.select(*PREGNANCY).distinct(), list(PREGNANCY), "left_semi")
+    return history.groupBy(*PREGNANCY).agg(F.max("DischargeDateMatService").alias("discharge_date"))
 
 
 def episode_contacts(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
@@ -53,8 +58,9 @@ def episode_contacts(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
 
     Each contact counts once, in its latest submitted version.
     """
-    episodes = cohort.where("placed").select(*PREGNANCY, "plan_date", "CareProfLID", "TeamLocalID").join(
-        latest_discharge(src, rp), list(PREGNANCY), "left"
+    placed = cohort.where("placed")
+    episodes = placed.select(*PREGNANCY, "plan_date", "CareProfLID", "TeamLocalID").join(
+        latest_discharge(src, rp, placed), list(PREGNANCY), "left"
     )
     contacts = src.up_to("contacts", rp).join(episodes.select(*PREGNANCY), list(PREGNANCY), "left_semi")
     w = Window.partitionBy("UniqPregID", "CareConID").orderBy(F.col("UniqSubmissionID").desc(), F.col("MSD201_ID").desc())
@@ -109,7 +115,7 @@ def continuity_counts(src: Sources, rp: Period) -> DataFrame:
     """Provider counts of the six continuity DQ measures and the two continuity rates."""
     current = _materialise(_merged(src, rp, placed_cohort(src, rp)))
     lagged = _materialise(_merged(src, rp, placed_cohort(src, rp, LAG_MONTHS)))
-    discharge = latest_discharge(src, rp)
+    discharge = latest_discharge(src, rp, lagged)
     episode = episode_contacts(src, rp, lagged)
     acts = src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID")
     with_named = episode.join(acts, ["UniqPregID", "CareConID"], "left").groupBy(*PREGNANCY, "CareConID", "AttendCode").agg(
@@ -120,8 +126,13 @@ def continuity_counts(src: Sources, rp: Period) -> DataFrame:
         F.count_if(F.trim("AttendCode").isin(*ATTENDED)).alias("_attended"),
         F.count_if(F.trim("AttendCode").isin(*ATTENDED) & F.coalesce("_with_named", F.lit(False))).alias("_attended_named"),
     )
-    labour_acts = src.up_to("labour_activities", rp).select("UniqPregID", "CareProfLID", "TeamLocalID")
-    has_labour = src.up_to("labours", rp).select("UniqPregID").distinct().withColumn("_labour", F.lit(True))
+    lagged_pregs = lagged.select("UniqPregID").distinct()
+    labour_acts = src.up_to("labour_activities", rp).select("UniqPregID", "CareProfLID", "TeamLocalID").join(
+        lagged_pregs, "UniqPregID", "left_semi"
+    )
+    has_labour = src.up_to("labours", rp).select("UniqPregID").join(lagged_pregs, "UniqPregID", "left_semi").distinct().withColumn(
+        "_labour", F.lit(True)
+    )
     named_at_labour = lagged.where("placed").select("UniqPregID", "CareProfLID", "TeamLocalID").join(
         labour_acts.withColumnRenamed("CareProfLID", "_lc").withColumnRenamed("TeamLocalID", "_lt"), "UniqPregID"
     ).where((F.col("_lc") == F.col("CareProfLID")) | (F.col("_lt") == F.col("TeamLocalID"))).select("UniqPregID").distinct().withColumn(

@@ -307,7 +307,9 @@ class Facts:
             F.max(onset.isin(1, 2, 3, 4, 5)).alias("_onset_known"),
             F.lit(True).alias("_labour_in_window"),
         )
-        history = src.up_to("bookings", self.rp)
+        pregnancies = b.select("UniqPregID").distinct()
+        mothers = b.select("Person_ID_Mother").distinct()
+        history = src.up_to("bookings", self.rp).join(pregnancies, "UniqPregID", "left_semi")
         plb, psb, pcs = F.col("PreviousLiveBirths"), F.col("PreviousStillBirths"), F.col("PreviousCaesareanSections")
         any_known = plb.isNotNull() | psb.isNotNull() | pcs.isNotNull()
         by_record = history.groupBy("UniqPregID", "RecordNumber").agg(
@@ -325,7 +327,7 @@ class Facts:
         dated = F.col("ClinInterDateMother").between(lo, hi)
         incident = F.col("ProcedureCode").isin(*codes.HAEMORRHAGE_PROCEDURES) | F.col("FindingCode").isin(*codes.HAEMORRHAGE_FINDINGS)
         dq_loss = F.col("ObsCode").isin(*codes.BLOOD_LOSS_DQ)
-        by_mother = acts.where(dated).groupBy("Person_ID_Mother").agg(
+        by_mother = acts.where(dated).join(mothers, "Person_ID_Mother", "left_semi").groupBy("Person_ID_Mother").agg(
             F.max((dq_loss & (value >= 500)) | incident).alias("_blood_loss_500"),
             F.max((dq_loss & (value >= 1500)) | incident).alias("_blood_loss_1500"),
         )

@@ -301,7 +301,9 @@ def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
     Pregnancies first booked after day 252 leave the denominator.
     """
     cohort = milestone_cohort(src, rp, 252, lag=1)
-    first_booking = src.up_to("bookings", rp).groupBy(*PREGNANCY).agg(F.min("AntenatalAppDate").alias("_first"))
+    first_booking = src.up_to("bookings", rp).join(cohort.select(*PREGNANCY), list(PREGNANCY), "left_semi").groupBy(*PREGNANCY).agg(
+        F.min("AntenatalAppDate").alias("_first")
+    )
     den = cohort.join(first_booking, list(PREGNANCY), "left").where(
         F.col("_first").isNull() | (F.col("_first") <= F.col("milestone_date"))
     ).select("OrgCodeProvider", *PREGNANCY, "AntenatalAppDate", "milestone_date")

@@ -111,7 +111,11 @@ def sbl_co_at_booking_frame(src: Sources, rp: Period, days_after: int = 3) -> Da
     pregnancy before meeting the bookings.
     """
     booked = src.month("bookings", rp).where(in_month("AntenatalAppDate", rp))
-    with_co = src.up_to("contact_activities", rp).where(F.col("COMonReading").isNotNull()).select(*CONTACT_KEY).distinct()
+    booked_pregs = booked.select(*PREGNANCY).distinct()
+    with_co = (
+        src.up_to("contact_activities", rp).where(F.col("COMonReading").isNotNull()).select(*CONTACT_KEY)
+        .join(booked_pregs, list(PREGNANCY), "left_semi").distinct()
+    )
     first_co = (
         src.up_to("contacts", rp)
         .select(*CONTACT_KEY, "CContactDate")
