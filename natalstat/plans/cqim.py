@@ -239,20 +239,24 @@ class Facts:
         self.src, self.rp = src, rp
         self.baby_activities = baby_activities
         self._header = {}
-        self._dq = None
+        self._frames: dict[tuple, DataFrame] = {}
+        self._delivery = None
+        self._dq: dict[frozenset | None, DataFrame] = {}
 
-    def dq(self) -> DataFrame:
-        """The DQ measure counts, computed once per month and checkpointed when a checkpoint folder is set.
+    def dq(self, names: frozenset | None = None) -> DataFrame:
+        """The DQ measure counts (all, or only ``names``), computed once per month.
 
         Gates, DNS markers and the DQ rows all read them; they are a few dozen rows per
-        provider, so materialising them is cheap and saves recomputing the fact frames.
+        provider, so they are checkpointed when a checkpoint folder is set, which saves
+        recomputing the fact frames for each reader. A single rate needs only its
+        prerequisite measures, so it asks for those alone.
         """
-        if self._dq is None:
+        if names not in self._dq:
             from natalstat.session import checkpoint_dir
 
-            dq = dq_measure_counts(self)
-            self._dq = dq.checkpoint(eager=True) if checkpoint_dir(self.src.spark) is not None else dq
-        return self._dq
+            dq = dq_measure_counts(self, names)
+            self._dq[names] = dq.checkpoint(eager=True) if checkpoint_dir(self.src.spark) is not None else dq
+        return self._dq[names]
 
     def header(self, months: int = 1) -> DataFrame:
         """``OrgCodeProvider -> merged_provider`` for providers submitting in the last ``months`` months."""
@@ -268,6 +272,28 @@ class Facts:
         return self._header[months]
 
     def frame(self, kind: str, back: int, length: int) -> DataFrame:
+        """The fact frame of one kind and window, built once per month.
+
+        Measures sharing a window but counting different units (mothers, babies) read
+        the same DataFrame, so its plan is analysed once and its scans can be reused.
+        """
+        key = (kind, back, length)
+        if key not in self._frames:
+            self._frames[key] = self._frame(kind, back, length)
+        return self._frames[key]
+
+    def delivery_status(self) -> DataFrame:
+        """Smoking status at delivery per pregnancy (window independent, so built once)."""
+        if self._delivery is None:
+            self._delivery = smoking.smoking_at_delivery(self.src, self.rp).groupBy("UniqPregID").agg(
+                F.max(F.when(F.col("smoking_status") == smoking.SMOKER, 2).when(F.col("smoking_status") == smoking.NON_SMOKER, 1).otherwise(0)).alias("_ds")
+            ).select(
+                "UniqPregID",
+                F.when(F.col("_ds") == 2, smoking.SMOKER).when(F.col("_ds") == 1, smoking.NON_SMOKER).alias("delivery_status"),
+            )
+        return self._delivery
+
+    def _frame(self, kind: str, back: int, length: int) -> DataFrame:
         w = lookback_window(self.rp, back, length)
         if kind == "births":
             return self._births(w, self.header(1))
@@ -346,12 +372,7 @@ class Facts:
                 | (F.upper(F.trim(F.col("OxytocinAdministeredInd"))) == "Y")
             ).alias("_intervention")
         )
-        delivery = smoking.smoking_at_delivery(src, self.rp).groupBy("UniqPregID").agg(
-            F.max(F.when(F.col("smoking_status") == smoking.SMOKER, 2).when(F.col("smoking_status") == smoking.NON_SMOKER, 1).otherwise(0)).alias("_ds")
-        ).select(
-            "UniqPregID",
-            F.when(F.col("_ds") == 2, smoking.SMOKER).when(F.col("_ds") == 1, smoking.NON_SMOKER).alias("delivery_status"),
-        )
+        delivery = self.delivery_status()
         out = (
             b.join(singles, ["UniqPregID", "RPStartDate"], "left")
             .join(robson_labour, ["LabourDeliveryID", "UniqPregID"], "left")
@@ -442,9 +463,9 @@ def expected_providers(facts: Facts, months_back: int = 12) -> DataFrame:
     return orgs.merged_provider_map(facts.src.org_links, seen, rp).select("merged_provider").distinct()
 
 
-def dq_measure_counts(facts: Facts) -> DataFrame:
-    """Raw and rounded counts, ratio and results of every DQ measure per expected provider."""
-    specs = dq_specs()
+def dq_measure_counts(facts: Facts, names: frozenset | None = None) -> DataFrame:
+    """Raw and rounded counts, ratio and results of every DQ measure (or those in ``names``) per expected provider."""
+    specs = [s for s in dq_specs() if names is None or s.name in names]
     counted = _count_specs(facts, specs)
     expected = _expected_rows(facts, specs)
     providers = expected_providers(facts)
@@ -631,7 +652,8 @@ def cqim_rate(name: str, spark: SparkSession, source_dir: str, rp=None) -> DataF
     rates = [r for r in rate_specs() if r.spec.name == name]
     if not rates:
         raise KeyError(name)
-    return rate_rows(facts, rates, facts.dq())
+    needed = frozenset(m for r in rates for m in (*r.prerequisites, r.dns_measure) if m)
+    return rate_rows(facts, rates, facts.dq(needed))
 
 
 def cqim_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:

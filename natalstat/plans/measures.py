@@ -344,6 +344,79 @@ def induction_frame(src: Sources, rp: Period) -> DataFrame:
     return publish_measure(src, rp, "Induction_Of_Labour", births, num, UNIT_PREGNANCY)
 
 
+# Risk factors for aspirin in pregnancy that the tables carry, with their weights: no
+# previous births, mother 40 or older at the agreed due date, BMI of 35 or more within
+# six days of the first booking appointment. Each weighs one; a pregnancy qualifies
+# with a total of at least two.
+ASPIRIN_MIN_SCORE = 2
+ASPIRIN_AGE_MONTHS = 480
+ASPIRIN_BMI = 35.0
+ASPIRIN_BMI_DAYS = 6
+
+
+def aspirin_cohort(src: Sources, rp: Period, day: int = 119) -> DataFrame:
+    """Pregnancies whose gestation reaches ``day`` within the month, from this month's booking rows.
+
+    Rows are filtered first (positive gestation at booking, milestone in the month, not
+    discharged before the month starts) and the latest remaining row per pregnancy is
+    kept, by appointment date and then record number.
+    """
+    rows = src.month("bookings", rp).where(
+        (F.col("GestAgeBooking") > 0)
+        & ((F.col("GestAgeBooking") + F.datediff(F.lit(rp.start), F.col("AntenatalAppDate"))) <= day)
+        & ((F.col("GestAgeBooking") + F.datediff(F.lit(rp.end), F.col("AntenatalAppDate"))) >= day)
+        & (F.col("DischargeDateMatService").isNull() | (F.col("DischargeDateMatService") >= F.lit(rp.start)))
+    )
+    return latest_booking(rows)
+
+
+def aspirin_scores(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
+    """Risk score per cohort pregnancy from its booking history, mother and BMI readings to date.
+
+    Every history table is first restricted to the cohort's pregnancies (a semi join on
+    the pregnancy key), then reduced to one flag per pregnancy, so nothing multiplies.
+    """
+    keys = cohort.select(*UNIT_PREGNANCY).distinct()
+    history = src.up_to("bookings", rp).join(keys, UNIT_PREGNANCY, "left_semi")
+    first_birth = history.where((F.col("PreviousLiveBirths") + F.col("PreviousStillBirths")) == 0).select(*UNIT_PREGNANCY).distinct()
+    mothers = src.up_to("mothers", rp).select("Person_ID_Mother", "UniqSubmissionID", "PersonBirthDateMother")
+    older = history.join(mothers, ["Person_ID_Mother", "UniqSubmissionID"]).where(
+        F.col("EDDAgreed") >= F.add_months(F.col("PersonBirthDateMother"), ASPIRIN_AGE_MONTHS)
+    ).select(*UNIT_PREGNANCY).distinct()
+    first_app = history.where(F.col("AntenatalAppDate").isNotNull()).groupBy(*UNIT_PREGNANCY).agg(
+        F.min("AntenatalAppDate").alias("_first_app")
+    )
+    contacts = src.up_to("contacts", rp).join(keys, UNIT_PREGNANCY, "left_semi").select(
+        "Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID", "CContactDate"
+    )
+    readings = bmi_rows(
+        src.up_to("contact_activities", rp).where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT)).join(
+            keys, UNIT_PREGNANCY, "left_semi"
+        )
+    ).where(F.col("bmi") >= ASPIRIN_BMI)
+    high_bmi = readings.join(contacts, ["Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID"]).join(
+        first_app, UNIT_PREGNANCY
+    ).where(F.abs(F.datediff("CContactDate", "_first_app")) <= ASPIRIN_BMI_DAYS).select(*UNIT_PREGNANCY).distinct()
+    score = F.lit(0)
+    out = keys
+    for name, flags in (("_first_birth", first_birth), ("_older", older), ("_high_bmi", high_bmi)):
+        out = out.join(flags.withColumn(name, F.lit(1)), UNIT_PREGNANCY, "left")
+        score = score + F.coalesce(F.col(name), F.lit(0))
+    return out.select(*UNIT_PREGNANCY, "_first_birth", "_older", "_high_bmi", score.alias("risk_score"))
+
+
+def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
+    """Day-119 pregnancies of the month; numerator: booked by day 112 with a risk score of at least two.
+
+    Providers pass when the rounded rate is above 5.
+    """
+    cohort = aspirin_cohort(src, rp)
+    scored = cohort.join(aspirin_scores(src, rp, cohort), UNIT_PREGNANCY, "left")
+    num = scored.where((F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE))
+    out = publish_measure(src, rp, "Aspirin_MeetCriteria", cohort, num, UNIT_PREGNANCY)
+    return out.withColumn("Result", F.when(F.coalesce(F.col("rate"), F.lit(0.0)) > 5, "Pass").otherwise("Fail"))
+
+
 def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:
     """BMI band per pregnancy of the day-``day`` cohort from readings dated by the milestone; the highest band wins."""
     cohort = milestone_cohort(src, rp, day)
@@ -405,6 +478,7 @@ safeguarding_concerns = _run(safeguarding_frame)
 family_nurse_support = _run(family_nurse_frame)
 smokefree_pregnancy = _run(smokefree_frame)
 induction_of_labour = _run(induction_frame)
+aspirin_eligibility = _run(aspirin_frame)
 bmi_band_at_booking = _run(bmi_band_frame)
 bmi_completeness = _run(bmi_completeness_frame)
 bmi_distribution = _run(bmi_distribution_frame)
