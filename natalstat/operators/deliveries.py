@@ -17,6 +17,7 @@ from natalstat.functions.periods import Period
 from natalstat.operators.versions import latest_submission_ids
 from natalstat.plans.common import code_int, in_month
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 LABOUR = ["UniqSubmissionID", "LabourDeliveryID"]
 NO_LESION = "No traumatic lesion reported"
@@ -88,7 +89,7 @@ def month_latest_babies(src: Sources, rp: Period) -> DataFrame:
     return (
         src.month("babies", rp)
         .where(in_month("PersonBirthDateBaby", rp))
-        .join(F.broadcast(ids), "UniqSubmissionID", "left_semi")
+        .join(broadcast_small(ids), "UniqSubmissionID", "left_semi")
     )
 
 
@@ -225,7 +226,7 @@ def deliveries_base(src: Sources, rp: Period) -> DataFrame:
     ids = latest_submission_ids(src.submissions, rp).select("UniqSubmissionID")
     labours = (
         src.month("labours", rp)
-        .join(F.broadcast(ids), "UniqSubmissionID", "left_semi")
+        .join(broadcast_small(ids), "UniqSubmissionID", "left_semi")
         .select(*LABOUR, "OrgCodeProvider", "Person_ID_Mother", "UniqPregID", "LabourOnsetDate", "CaesareanDate")
     )
     babies = src.month("babies", rp).where(in_month("PersonBirthDateBaby", rp)).select(*LABOUR, "DeliveryMethodCode")

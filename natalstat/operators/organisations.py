@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period
+from natalstat.operators.sizing import broadcast_small
 
 SITE, TRUST, SYSTEM, REGION, PEER_GROUP = "TS", "TR", "ST", "CE", "MB"
 UNKNOWN_PEER_GROUP = "Group 6. Unknown"
@@ -68,7 +69,7 @@ def merger_edges(org_links: DataFrame, rp: Period, current_only: bool = False) -
 def merged_provider_map(org_links: DataFrame, providers: DataFrame, rp: Period, column: str = "OrgCodeProvider") -> DataFrame:
     """Add ``merged_provider`` to rows of ``providers`` by one-hop merger remap."""
     edges = merger_edges(org_links, rp)
-    joined = providers.join(F.broadcast(edges), F.col(column) == F.col("predecessor"), "left")
+    joined = providers.join(broadcast_small(edges), F.col(column) == F.col("predecessor"), "left")
     return joined.withColumn("merged_provider", F.coalesce("successor", column)).drop("predecessor", "successor")
 
 
@@ -227,7 +228,7 @@ def successor_closure(spark: SparkSession, org_links: DataFrame, rp: Period) ->
         )
         if can_checkpoint:
             step = step.checkpoint(eager=True)
-        unresolved = step.join(F.broadcast(preds), step.target == preds._p, "left_semi")
+        unresolved = step.join(broadcast_small(preds), step.target == preds._p, "left_semi")
         if unresolved.limit(1).count() == 0:
             return step.select("predecessor", F.col("target").alias("final_successor"))
         self_loop = step.where(F.col("predecessor") == F.col("target"))
@@ -253,7 +254,7 @@ def org_names(org_units: DataFrame, codes: DataFrame, rp: Period, code_col: str
     return (
         codes.select(code_col)
         .distinct()
-        .join(F.broadcast(best), code_col, "left")
+        .join(broadcast_small(best), code_col, "left")
         .select(code_col, F.coalesce("_name", F.lit("Unknown")).alias("org_name"))
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period
 from natalstat.operators.organisations import merger_edges
+from natalstat.operators.sizing import broadcast_small
 
 
 def _cols(cols: Sequence) -> list[Column]:
@@ -65,7 +66,7 @@ def latest_submissions(submissions: DataFrame, org_links: DataFrame, rp: Period)
     )
     edges = merger_edges(org_links, rp)
     return (
-        latest.join(F.broadcast(edges), latest.OrgCodeProvider == edges.predecessor, "left")
+        latest.join(broadcast_small(edges), latest.OrgCodeProvider == edges.predecessor, "left")
         .select(
             "OrgCodeProvider",
             F.coalesce("successor", "OrgCodeProvider").alias("merged_provider"),
@@ -80,5 +81,5 @@ def latest_rows(records: DataFrame, submissions: DataFrame, rp: Period) -> DataF
     """Rows of ``records`` for the month that belong to each provider's latest submission."""
     ids = latest_submission_ids(submissions, rp).select("UniqSubmissionID")
     return records.where(F.col("RPStartDate") == F.lit(rp.start)).join(
-        F.broadcast(ids), "UniqSubmissionID", "left_semi"
+        broadcast_small(ids), "UniqSubmissionID", "left_semi"
     )

@@ -23,6 +23,7 @@ from natalstat.operators.cohorts import PREGNANCY, milestone_cohort, plan_asof
 from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL, level_counts
 from natalstat.plans.pregnancies import ethnic_group, latest_mother_rows
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 PLACEMENT_DAY = 203
 LAG_MONTHS = 4
@@ -198,7 +199,7 @@ def continuity_frame(src: Sources, rp: Period) -> DataFrame:
     ).withColumnRenamed("Rate", "Indicator")
     rates = counts.where(~F.col("Indicator").startswith("COCDQ")).join(gates, ["Org_Code", "Indicator"], "left")
     geo = _geo(src, rp).withColumnRenamed("merged_provider", "Org_Code")
-    passing = rates.where("gate_pass").join(F.broadcast(geo), "Org_Code", "left")
+    passing = rates.where("gate_pass").join(broadcast_small(geo), "Org_Code", "left")
     lv = [(SYSTEM_LEVEL, F.col("system_code")), (REGION_LEVEL, F.col("region_code")), (PEER_LEVEL, F.col("peer_group")), (NATIONAL, F.lit(NATIONAL_CODE))]
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("l"), c.cast("string").alias("c")) for n, c in lv]))
     rolled = (
@@ -242,7 +243,7 @@ def _continuity_by_ethnicity(src: Sources, rp: Period, gates: DataFrame) -> Data
     groups = latest_mother_rows(src, rp).select("Person_ID_Mother", "OrgCodeProvider", ethnic_group().alias("_eth"))
     passing = gates.where((F.col("Indicator") == "COC_by_28weeks") & F.col("gate_pass")).select(F.col("Org_Code").alias("merged_provider"))
     rows = current.join(groups, ["Person_ID_Mother", "OrgCodeProvider"], "left").join(passing, "merged_provider", "left_semi").join(
-        F.broadcast(_geo(src, rp)), "merged_provider", "left"
+        broadcast_small(_geo(src, rp)), "merged_provider", "left"
     ).withColumn("_eth", F.coalesce("_eth", F.lit("Missing_Unknown")))
     parts = []
     for eth in ("White", "BAME", "Other", "Missing_Unknown"):
@@ -289,7 +290,7 @@ def care_plan_frame(src: Sources, rp: Period) -> DataFrame:
     A provider passes a measure when its rounded rate is at least 5; passing providers
     are added up to system, region, peer group and national level.
     """
-    rows = _merged(src, rp, care_plan_milestone_rows(src, rp)).join(F.broadcast(_geo(src, rp)), "merged_provider", "left")
+    rows = _merged(src, rp, care_plan_milestone_rows(src, rp)).join(broadcast_small(_geo(src, rp)), "merged_provider", "left")
     groups = latest_mother_rows(src, rp).select("Person_ID_Mother", "OrgCodeProvider", ethnic_group().alias("_eth"))
     rows = rows.join(groups, ["Person_ID_Mother", "OrgCodeProvider"], "left").withColumn("_eth", F.coalesce("_eth", F.lit("Missing_Unknown")))
     rows = _materialise(rows)

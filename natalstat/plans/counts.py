@@ -28,6 +28,7 @@ from natalstat.operators.versions import latest_submission_ids
 from natalstat.plans.common import in_month, upper_trim
 from natalstat.plans.submissions import CARE_PLAN_TYPES
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 MISSING = "Missing Value / Value outside reporting parameters"
 UNKNOWN = "Unknown"
@@ -108,7 +109,7 @@ def org_name_lookup(src: Sources, rp: Period) -> DataFrame:
 
 def _latest(src: Sources, name: str, rp: Period) -> DataFrame:
     ids = latest_submission_ids(src.submissions, rp).select("UniqSubmissionID")
-    return src.month(name, rp).join(F.broadcast(ids), "UniqSubmissionID", "left_semi")
+    return src.month(name, rp).join(broadcast_small(ids), "UniqSubmissionID", "left_semi")
 
 
 def mother_locality_frame(src: Sources, rp: Period) -> DataFrame:
@@ -142,9 +143,9 @@ def mother_locality_frame(src: Sources, rp: Period) -> DataFrame:
     out = (
         la.join(booking_site, ["UniqSubmissionID", "Person_ID_Mother"], "left")
         .join(delivery_site, ["UniqSubmissionID", "Person_ID_Mother"], "left")
-        .join(F.broadcast(names.withColumnRenamed("org_code", "booking_site_code").withColumnRenamed("org_name", "booking_site_name")),
+        .join(broadcast_small(names.withColumnRenamed("org_code", "booking_site_code").withColumnRenamed("org_name", "booking_site_name")),
               "booking_site_code", "left")
-        .join(F.broadcast(names.withColumnRenamed("org_code", "delivery_site_code").withColumnRenamed("org_name", "delivery_site_name")),
+        .join(broadcast_small(names.withColumnRenamed("org_code", "delivery_site_code").withColumnRenamed("org_name", "delivery_site_name")),
               "delivery_site_code", "left")
     )
     unknown = F.lit(UNKNOWN)
@@ -270,7 +271,7 @@ def delivery_base(src: Sources, rp: Period) -> DataFrame:
 def care_plan_base(src: Sources, rp: Period) -> DataFrame:
     """Women with continuity and personalised care plans dated in the month, by plan type."""
     ids = latest_submission_ids(src.submissions, rp).select("UniqSubmissionID")
-    plans = src.month("care_plans", rp).join(F.broadcast(ids), "UniqSubmissionID", "left_semi").where(in_month("CarePlanDate", rp))
+    plans = src.month("care_plans", rp).join(broadcast_small(ids), "UniqSubmissionID", "left_semi").where(in_month("CarePlanDate", rp))
     dims = {}
     for prefix, column in (("CoC", "ContCarePathInd"), ("PCP", "MatPersCarePlanInd")):
         yes = upper_trim(column) == "Y"
@@ -285,7 +286,7 @@ def _with_geography(src: Sources, rp: Period, rows: DataFrame, unit: str, site_c
     """Attach level codes and unpivot dimensions: ``unit, Dimension, Measure, level codes[, _mean]``."""
     geo = geography_lookup(src, rp)
     loc = mother_locality_frame(src, rp).select("UniqSubmissionID", "Person_ID_Mother", "commissioner_code", "la_code")
-    with_geo = rows.join(F.broadcast(geo), "OrgCodeProvider", "left").join(loc, ["UniqSubmissionID", "Person_ID_Mother"], "left")
+    with_geo = rows.join(broadcast_small(geo), "OrgCodeProvider", "left").join(loc, ["UniqSubmissionID", "Person_ID_Mother"], "left")
     stacked = F.explode(F.array(*[F.struct(F.lit(k).alias("Dimension"), v.cast("string").alias("Measure")) for k, v in dims.items()]))
     extra = [mean_col.cast("double").alias("_mean")] if mean_col is not None else []
     return with_geo.select(
@@ -341,7 +342,7 @@ def geography_cube(base: DataFrame, count_of: str, mean_dimension: str | None =
 
 def _finish(src: Sources, rp: Period, cube: DataFrame) -> DataFrame:
     names = org_name_lookup(src, rp)
-    named = cube.join(F.broadcast(names.withColumnRenamed("org_code", "Org_Code")), "Org_Code", "left")
+    named = cube.join(broadcast_small(names.withColumnRenamed("org_code", "Org_Code")), "Org_Code", "left")
     org_name = F.when(F.col("Org_Level") == NATIONAL, "ALL SUBMITTERS").otherwise(F.coalesce("org_name", F.col("Org_Code")))
     return named.select(
         F.lit(rp.start).alias("RPStartDate"), F.lit(rp.end).alias("RPEndDate"), "Count_Of", "Dimension", "Org_Level",

@@ -33,6 +33,7 @@ from natalstat.operators.versions import latest_submissions
 from natalstat.plans.common import code_int
 from natalstat.plans.organisations import expected_volume
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 MOTHER, BABY = "Person_ID_Mother", "Person_ID_Baby"
 REGISTRABLE = ("01", "02", "03", "04")
@@ -305,7 +306,7 @@ class Facts:
             acts = self.src.months("labour_activities", w.first, self.rp).where(
                 F.col("ClinInterDateMother").between(F.lit(w.start), F.lit(w.end))
             )
-            return acts.join(F.broadcast(self.header(1)), "OrgCodeProvider")
+            return acts.join(broadcast_small(self.header(1)), "OrgCodeProvider")
         raise ValueError(kind)
 
     def _bookings(self, w) -> DataFrame:
@@ -317,12 +318,12 @@ class Facts:
         else:
             rows = self.src.months("bookings", w.first, w.last).withColumn("smoking_status", F.lit(None).cast("string"))
         rows = rows.where(F.col("AntenatalAppDate").between(F.lit(w.start), F.lit(w.end)))
-        return rows.join(F.broadcast(self.header(1)), "OrgCodeProvider")
+        return rows.join(broadcast_small(self.header(1)), "OrgCodeProvider")
 
     def _births(self, w, header: DataFrame) -> DataFrame:
         src, lo, hi = self.src, F.lit(w.start), F.lit(w.end)
         babies = src.months("babies", w.first, w.last).where(F.col("PersonBirthDateBaby").between(lo, hi))
-        b = babies.join(F.broadcast(header), "OrgCodeProvider")
+        b = babies.join(broadcast_small(header), "OrgCodeProvider")
         labours = src.months("labours", w.first, w.last)
         singles = labours.groupBy("UniqPregID", "RPStartDate").agg(F.max(F.col("BirthsPerLabandDel") == 1).alias("_singleton"))
         onset = code_int("LabourOnsetMethod")
@@ -478,7 +479,7 @@ def dq_measure_counts(facts: Facts, names: frozenset | None = None) -> DataFrame
     )
     out = out.withColumn("numerator_rounded", round5("numerator")).withColumn("denominator_rounded", round5("denominator"))
     rules = _rules(facts, specs)
-    out = out.join(F.broadcast(rules), "Indicator")
+    out = out.join(broadcast_small(rules), "Indicator")
     bounds = (F.col("min_ratio"), F.col("max_ratio"), F.col("inclusive"))
     result = threshold_pass_columns(F.col("numerator"), F.col("denominator"), *bounds)
     rounded = threshold_pass_columns(F.col("numerator_rounded"), F.col("denominator_rounded"), *bounds)
@@ -567,7 +568,7 @@ def rate_rows(facts: Facts, rates: list[Rate], dq: DataFrame) -> DataFrame:
         round5("numerator").alias("num_r"), round5("denominator").alias("den_r"), "gate_pass", "_dns", "_per_thousand",
     )
     geo = _geography(facts)
-    passing = prov.where("gate_pass").join(F.broadcast(geo), "Org_Code", "left")
+    passing = prov.where("gate_pass").join(broadcast_small(geo), "Org_Code", "left")
     levels = [
         (NATIONAL, F.lit(NATIONAL_CODE)),
         (REGION_LEVEL, F.col("region_code")),

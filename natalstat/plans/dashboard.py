@@ -17,6 +17,7 @@ from natalstat.functions.rounding import rate, round5
 from natalstat.operators import organisations as orgs
 from natalstat.plans import cqim
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 # Single-month rates in the series: name, numerator and denominator over babies.
 SERIES_START = "2022-04-01"
@@ -47,7 +48,7 @@ def monthly_series(src: Sources, first: Period, last: Period) -> DataFrame:
     singles = src.months("labours", first, last).groupBy("UniqPregID", "RPStartDate").agg(
         F.max(F.col("BirthsPerLabandDel") == 1).alias("_singleton")
     )
-    rows = babies.join(F.broadcast(latest.select("UniqSubmissionID", "merged_provider")), "UniqSubmissionID").join(
+    rows = babies.join(broadcast_small(latest.select("UniqSubmissionID", "merged_provider")), "UniqSubmissionID").join(
         singles, ["UniqPregID", "RPStartDate"], "left"
     )
     rates = _series_rates()
@@ -95,7 +96,7 @@ def peer_statistics_frame(src: Sources, rp: Period, since: Period) -> DataFrame:
     peers = orgs.peer_group_asof(src.org_units, src.org_links, rp).select(
         F.col("trust_code").alias("Org_Code"), F.coalesce("peer_group_code", "peer_group_name").alias("peer_group")
     )
-    rows = series.join(F.broadcast(peers), "Org_Code", "left")
+    rows = series.join(broadcast_small(peers), "Org_Code", "left")
     lv = F.explode(F.array(
         F.struct(F.lit("National").alias("Group_Level"), F.lit("ALL").alias("Group_Code")),
         F.struct(F.lit("MBRRACE Grouping").alias("Group_Level"), F.coalesce("peer_group", F.lit("Unknown")).alias("Group_Code")),

@@ -29,6 +29,7 @@ from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PRO
 from natalstat.plans.common import code_int, in_month
 from natalstat.plans.readings import bmi_rows, co_reading_rows
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 UNIT_PREGNANCY = ["Person_ID_Mother", "UniqPregID"]
 UNIT_MOTHER = ["Person_ID_Mother"]
@@ -60,7 +61,15 @@ def _five_levels() -> list[tuple[str, Column]]:
 
 
 def _closure_map(src: Sources, rp: Period) -> DataFrame:
-    return orgs.successor_closure(src.spark, src.org_links, rp)
+    """Successor closure of the month, resolved once per source handle.
+
+    The closure iterates (and checkpoints) over the reference links, so measures
+    published together from one ``Sources`` share one resolved map.
+    """
+    cache = src.__dict__.setdefault("_closures", {})
+    if rp not in cache:
+        cache[rp] = orgs.successor_closure(src.spark, src.org_links, rp)
+    return cache[rp]
 
 
 def _geography(src: Sources, rp: Period) -> DataFrame:
@@ -84,13 +93,13 @@ def publish_measure(
 ) -> DataFrame:
     """Count one measure at five levels after successor closure, zero-filled and rounded."""
     unit = list(unit)
-    closure = F.broadcast(_closure_map(src, rp))
+    closure = broadcast_small(_closure_map(src, rp))
     flags = numerator.select(*unit, "OrgCodeProvider").distinct().withColumn("_num", F.lit(True))
     cohort = denominator.select(*unit, "OrgCodeProvider").distinct().join(flags, [*unit, "OrgCodeProvider"], "left")
     cohort = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").select(
         *unit, F.coalesce("final_successor", "OrgCodeProvider").alias("_provider"), "_num"
     )
-    geo = F.broadcast(_geography(src, rp))
+    geo = broadcast_small(_geography(src, rp))
     cohort = cohort.join(geo, "_provider", "left")
     lv = levels or _five_levels()
     counted = level_counts(cohort, unit, lv, {indicator: F.coalesce(F.col("_num"), F.lit(False))})
@@ -172,7 +181,7 @@ def birth_settings_frame(src: Sources, rp: Period, gate: float = 0.8) -> DataFra
     )
     prov = per_provider.join(recorded, "Org_Code", "left")
     geo = _geography(src, rp).withColumnRenamed("_provider", "Org_Code")
-    passing = prov.where("_pass").join(F.broadcast(geo), "Org_Code", "left")
+    passing = prov.where("_pass").join(broadcast_small(geo), "Org_Code", "left")
     lv = [(SYSTEM_LEVEL, F.col("system_code")), (REGION_LEVEL, F.col("region_code")), (PEER_LEVEL, F.col("peer_group")),
           (NATIONAL, F.lit(NATIONAL_CODE))]
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("_lvl"), c.cast("string").alias("_code")) for n, c in lv]))
@@ -214,7 +223,7 @@ def birth_transfers_frame(src: Sources, rp: Period) -> DataFrame:
     """
     births = latest_record_per(month_babies(src, rp).where(F.col("BirthsPerLabandDel") == 1), UNIT_MOTHER)
     geo = _geography(src, rp).withColumnRenamed("_provider", "OrgCodeProvider")
-    births = births.join(F.broadcast(geo), "OrgCodeProvider", "left")
+    births = births.join(broadcast_small(geo), "OrgCodeProvider", "left")
     levels = [(PROVIDER, F.col("OrgCodeProvider"))] + _five_levels()[1:]
     parts = []
     for name, origins in TRANSFER_ORIGINS.items():
@@ -449,10 +458,10 @@ def bmi_distribution_frame(src: Sources, rp: Period) -> DataFrame:
     completeness = bmi_completeness_frame(src, rp).where((F.col("Org_Level") == PROVIDER) & (F.col("Result") == "Pass")).select(
         F.col("Org_Code").alias("_provider")
     )
-    closure = F.broadcast(_closure_map(src, rp))
+    closure = broadcast_small(_closure_map(src, rp))
     mapped = bands.join(closure, bands.OrgCodeProvider == closure.predecessor, "left").withColumn(
         "_provider", F.coalesce("final_successor", "OrgCodeProvider")
-    ).join(completeness, "_provider", "left_semi").join(F.broadcast(_geography(src, rp)), "_provider", "left")
+    ).join(completeness, "_provider", "left_semi").join(broadcast_small(_geography(src, rp)), "_provider", "left")
     flags = {name: F.col("bmi_band") == name for name in BMI_BAND_LABELS}
     flags["Not_Recorded"] = F.col("bmi_band").isNull()
     counted = level_counts(mapped, UNIT_PREGNANCY, _five_levels(), flags)

@@ -23,6 +23,7 @@ from natalstat.functions.rounding import round5
 from natalstat.plans.submissions import HEADER_COLUMNS, classify_rows, table_submission_flags_frame
 from natalstat.operators.versions import latest_rows
 from natalstat.sources.tables import RECORD_TABLES, ROW_ID, Sources
+from natalstat.operators.sizing import broadcast_small
 
 # Placeholder codes per (table, field): values that mean "not known" rather than missing.
 DEFAULT_CODES = {
@@ -144,7 +145,7 @@ def dq_default_codes_frame(src: Sources, rp: Period) -> DataFrame:
     prof = profile_frame(src, rp)
     fields = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(c).alias("c")) for t, c in DEFAULT_CODES])
     wanted = src.spark.range(1).select(F.explode(fields).alias("_k")).select(F.col("_k.t").alias("source_table"), F.col("_k.c").alias("field"))
-    return prof.join(F.broadcast(wanted), ["source_table", "field"]).select(
+    return prof.join(broadcast_small(wanted), ["source_table", "field"]).select(
         "OrgCodeProvider", "UniqSubmissionID", "source_table", "field", "default"
     )
 

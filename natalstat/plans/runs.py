@@ -21,6 +21,7 @@ from natalstat.operators.publish import NATIONAL, PEER_LEVEL, PROVIDER, REGION_L
 from natalstat.plans import births, continuity, cqim, measures, readings
 from natalstat.sources import stores
 from natalstat.sources.tables import Sources
+from natalstat.operators.sizing import broadcast_small
 
 MEASURE_FILE_COLUMNS = [
     "RPStartDate", "RPEndDate", "Status", "IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value",
@@ -119,7 +120,7 @@ def latest_success(spark: SparkSession, log_path: str, recent: int = 5) -> DataF
     log = stores.read_run_log(spark, log_path)
     best = log.agg(F.max(F.when(F.col("run_end").isNotNull(), F.col("month_id"))).alias("latest_success_month_id"))
     recent_runs = log.orderBy(F.col("run_start").desc()).limit(recent)
-    return recent_runs.crossJoin(F.broadcast(best)).select(
+    return recent_runs.crossJoin(broadcast_small(best)).select(
         "latest_success_month_id", "run_id", "RPStartDate", "month_id", "status", "run_start", "run_end"
     )
 

@@ -20,6 +20,7 @@ from natalstat.operators.versions import latest_rows, latest_submission_ids
 from natalstat.plans.common import in_month, upper_trim
 from natalstat.sources import stores
 from natalstat.sources.tables import RECORD_TABLES, ROW_ID, Sources
+from natalstat.operators.sizing import broadcast_small
 
 HEADER_COLUMNS = ("UniqSubmissionID", "OrgCodeProvider", "RPStartDate", "RPEndDate")
 
@@ -36,7 +37,7 @@ def table_submission_flags_frame(src: Sources, rp: Period) -> DataFrame:
     for name in RECORD_TABLES:
         ids = src.month(name, rp).select("UniqSubmissionID").distinct()
         sent.append(
-            ids.join(F.broadcast(latest), "UniqSubmissionID").select("OrgCodeProvider", F.lit(name).alias("source_table"))
+            ids.join(broadcast_small(latest), "UniqSubmissionID").select("OrgCodeProvider", F.lit(name).alias("source_table"))
         )
     sent_any = reduce(DataFrame.unionByName, sent).distinct().withColumn("_sent", F.lit(1))
     tables = F.explode(F.array(*[F.lit(t) for t in RECORD_TABLES])).alias("source_table")
@@ -104,9 +105,9 @@ def classify_rows(src: Sources, name: str, rp: Period) -> DataFrame:
         .withColumnRenamed("OrgCodeProvider", "_n_org")
         .withColumnRenamed("RPStartDate", "_n_start")
     )
-    rows = src.month(name, rp).join(F.broadcast(header), "UniqSubmissionID", "left")
+    rows = src.month(name, rp).join(broadcast_small(header), "UniqSubmissionID", "left")
     rows = rows.join(
-        F.broadcast(newest), (rows._h_org == newest._n_org) & (rows._h_start == newest._n_start), "left"
+        broadcast_small(newest), (rows._h_org == newest._n_org) & (rows._h_start == newest._n_start), "left"
     )
     reason = (
         F.when(F.col("_h_org").isNull(), F.lit("unknown submission"))
