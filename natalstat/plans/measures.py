@@ -15,7 +15,7 @@ meet a cohort.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,27 +91,66 @@ def publish_measure(
     scale: int = 100,
     decimals: int = 1,
 ) -> DataFrame:
-    """Count one measure at five levels after successor closure, zero-filled and rounded."""
+    """Count one measure at five levels after successor closure, zero-filled and rounded.
+
+    A unit is in the numerator when the numerator frame holds it under the same provider.
+    """
     unit = list(unit)
-    closure = broadcast_small(_closure_map(src, rp))
     flags = numerator.select(*unit, "OrgCodeProvider").distinct().withColumn("_num", F.lit(True))
     cohort = denominator.select(*unit, "OrgCodeProvider").distinct().join(flags, [*unit, "OrgCodeProvider"], "left")
-    cohort = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").select(
-        *unit, F.coalesce("final_successor", "OrgCodeProvider").alias("_provider"), "_num"
+    return publish_flags(
+        src, rp, cohort, {indicator: F.coalesce(F.col("_num"), F.lit(False))}, unit,
+        zero_fill_parents=zero_fill_parents, levels=levels, scale=scale, decimals=decimals,
     )
-    geo = broadcast_small(_geography(src, rp))
-    cohort = cohort.join(geo, "_provider", "left")
+
+
+def _provider_geography(src: Sources, rp: Period) -> DataFrame:
+    """The month's trust geography, hinted for broadcast once per source handle."""
+    cache = src.__dict__.setdefault("_geographies", {})
+    if rp not in cache:
+        cache[rp] = broadcast_small(_geography(src, rp))
+    return cache[rp]
+
+
+def publish_flags(
+    src: Sources,
+    rp: Period,
+    cohort: DataFrame,
+    flags: Mapping[str, Column],
+    unit: Sequence[str],
+    zero_fill_parents: bool = True,
+    levels: list[tuple[str, Column]] | None = None,
+    scale: int = 100,
+    decimals: int = 1,
+) -> DataFrame:
+    """Count several indicators over one cohort in one aggregation, as :func:`publish_measure` does for one.
+
+    ``cohort`` has ``OrgCodeProvider``, the unit columns and the columns the flags read;
+    every unit is in each denominator, and in an indicator's numerator when its flag
+    holds on any of the unit's rows. Submitting providers (and, with
+    ``zero_fill_parents``, their parent organisations) get zero rows for every indicator.
+    """
+    unit = list(unit)
+    closure = broadcast_small(_closure_map(src, rp))
+    mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
+        "_provider", F.coalesce("final_successor", "OrgCodeProvider")
+    ).drop("predecessor", "final_successor")
+    geo = _provider_geography(src, rp)
+    mapped = mapped.join(geo, "_provider", "left")
     lv = levels or _five_levels()
-    counted = level_counts(cohort, unit, lv, {indicator: F.coalesce(F.col("_num"), F.lit(False))})
+    counted = level_counts(mapped, unit, lv, dict(flags))
     submitters = src.month("submissions", rp).select("OrgCodeProvider").distinct()
     submitters = submitters.join(closure, submitters.OrgCodeProvider == closure.predecessor, "left").select(
         F.coalesce("final_successor", "OrgCodeProvider").alias("_provider")
     ).distinct().join(geo, "_provider", "left")
     keep = lv if zero_fill_parents else [lv[0]]
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("Org_Code")) for n, c in keep]))
-    expected = submitters.select(stacked.alias("_l")).select("_l.*").where(F.col("Org_Code").isNotNull()).distinct()
-    out = expected.join(counted.where(F.col("Org_Code").isNotNull()), ["Org_Level", "Org_Code"], "full").select(
-        "Org_Level", "Org_Code", F.lit(indicator).alias("Indicator"),
+    names = F.explode(F.array(*[F.lit(n) for n in flags])).alias("Indicator")
+    expected = submitters.select(stacked.alias("_l")).select("_l.*").where(F.col("Org_Code").isNotNull()).distinct().select(
+        "Org_Level", "Org_Code", names
+    )
+    out = expected.join(counted.where(F.col("Org_Code").isNotNull()), ["Org_Level", "Org_Code", "Indicator"], "full").select(
+        "Org_Level", "Org_Code", "Indicator",
         F.coalesce("numerator", F.lit(0)).cast("long").alias("numerator"),
         F.coalesce("denominator", F.lit(0)).cast("long").alias("denominator"),
     )
@@ -284,13 +323,8 @@ def safeguarding_frame(src: Sources, rp: Period) -> DataFrame:
     )
     flagged = births.join(evidence, "UniqPregID", "left")
     a, u = F.coalesce("_adult", F.lit(False)), F.coalesce("_unborn", F.lit(False))
-    parts = []
-    for name, cond in (("Adult", a), ("Unborn_Child", u), ("Either", a | u), ("Both", a & u)):
-        parts.append(publish_measure(src, rp, f"Safeguarding_{name}", births, flagged.where(cond), UNIT_MOTHER, scale=1, decimals=1))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    flags = {"Safeguarding_Adult": a, "Safeguarding_Unborn_Child": u, "Safeguarding_Either": a | u, "Safeguarding_Both": a & u}
+    return publish_flags(src, rp, flagged, flags, UNIT_MOTHER, scale=1, decimals=1)
 
 
 def family_nurse_frame(src: Sources, rp: Period) -> DataFrame:
