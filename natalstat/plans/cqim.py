@@ -233,15 +233,33 @@ RATE_NAMES = {
 }
 
 
+# The (back, length) windows of the measures counted over births.
+BIRTH_WINDOWS = ((0, 1), (1, 1), (2, 3), (3, 3))
+# Lookups of the births frames that carry one flag column per window.
+PER_WINDOW_LOOKUPS = ("robson_labour", "by_provider", "by_mother", "pph", "intervention")
+
+
+def _suffix(w) -> str:
+    return f"_{w.first.month_id}_{w.last.month_id}"
+
+
 class Facts:
     """Builds and caches (per plan) the fact frames of one reporting month."""
 
-    def __init__(self, src: Sources, rp: Period, baby_activities: DataFrame | None = None):
+    def __init__(
+        self,
+        src: Sources,
+        rp: Period,
+        baby_activities: DataFrame | None = None,
+        windows: tuple[tuple[int, int], ...] = BIRTH_WINDOWS,
+    ):
         self.src, self.rp = src, rp
+        self.windows = windows
         self.baby_activities = baby_activities
         self._header = {}
         self._frames: dict[tuple, DataFrame] = {}
         self._delivery = None
+        self._lookup_frames: dict[str, DataFrame] | None = None
         self._dq: dict[frozenset | None, DataFrame] = {}
 
     def dq(self, names: frozenset | None = None) -> DataFrame:
@@ -296,6 +314,8 @@ class Facts:
 
     def _frame(self, kind: str, back: int, length: int) -> DataFrame:
         w = lookback_window(self.rp, back, length)
+        if kind in ("births", "births_two_headers") and (back, length) not in self.windows:
+            raise ValueError(f"births window {(back, length)} is not one of {self.windows}")
         if kind == "births":
             return self._births(w, self.header(1))
         if kind == "births_two_headers":
@@ -320,23 +340,55 @@ class Facts:
         rows = rows.where(F.col("AntenatalAppDate").between(F.lit(w.start), F.lit(w.end)))
         return rows.join(broadcast_small(self.header(1)), "OrgCodeProvider")
 
-    def _births(self, w, header: DataFrame) -> DataFrame:
-        src, lo, hi = self.src, F.lit(w.start), F.lit(w.end)
-        babies = src.months("babies", w.first, w.last).where(F.col("PersonBirthDateBaby").between(lo, hi))
-        b = babies.join(broadcast_small(header), "OrgCodeProvider")
-        labours = src.months("labours", w.first, w.last)
+    def _lookups(self) -> dict[str, DataFrame]:
+        """Per-pregnancy, per-mother and per-labour evidence for every births window at once.
+
+        The windows of the births measures overlap (the month, the month before, and
+        three-month runs), and several lookups read each pregnancy's whole history. So
+        each lookup is aggregated once over the union of the windows, with one flag
+        column per window where the flag depends on it, and checkpointed when a
+        checkpoint folder is set; every window's frame then joins the same stored
+        lookups instead of rescanning the history. All lookups are restricted to the
+        pregnancies and mothers with a birth in the union before they are aggregated.
+        """
+        if self._lookup_frames is not None:
+            return self._lookup_frames
+        from natalstat.session import checkpoint_dir
+
+        src, rp = self.src, self.rp
+        windows = [lookback_window(rp, back, length) for back, length in self.windows]
+        first, last = min(w.first for w in windows), max(w.last for w in windows)
+        lo, hi = F.lit(first.start), F.lit(last.end)
+        babies = src.months("babies", first, last).where(F.col("PersonBirthDateBaby").between(lo, hi))
+        pregnancies = babies.select("UniqPregID").distinct()
+        mothers = babies.select("Person_ID_Mother").distinct()
+
+        def months_of(w) -> Column:
+            return F.col("RPStartDate").between(F.lit(w.first.start), F.lit(w.last.start))
+
+        def dated_in(w) -> Column:
+            return F.col("ClinInterDateMother").between(F.lit(w.start), F.lit(w.end))
+
+        labours = src.months("labours", first, last)
         singles = labours.groupBy("UniqPregID", "RPStartDate").agg(F.max(F.col("BirthsPerLabandDel") == 1).alias("_singleton"))
         onset = code_int("LabourOnsetMethod")
         caes, ons = F.col("CaesareanDate"), F.col("LabourOnsetDate")
+        robson1 = (onset == 1) & ons.isNotNull() & (caes.isNull() | (caes > ons))
+        robson2 = onset.isin(2, 3, 4, 5) | (caes.isNotNull() & ons.isNull())
+        known = onset.isin(1, 2, 3, 4, 5)
         robson_labour = labours.groupBy("LabourDeliveryID", "UniqPregID").agg(
-            F.max((onset == 1) & ons.isNotNull() & (caes.isNull() | (caes > ons))).alias("_robson1_onset"),
-            F.max(onset.isin(2, 3, 4, 5) | (caes.isNotNull() & ons.isNull())).alias("_robson2_onset"),
-            F.max(onset.isin(1, 2, 3, 4, 5)).alias("_onset_known"),
-            F.lit(True).alias("_labour_in_window"),
+            *[
+                agg
+                for w in windows
+                for agg in (
+                    F.max(F.when(months_of(w), robson1)).alias(f"_robson1_onset{_suffix(w)}"),
+                    F.max(F.when(months_of(w), robson2)).alias(f"_robson2_onset{_suffix(w)}"),
+                    F.max(F.when(months_of(w), known)).alias(f"_onset_known{_suffix(w)}"),
+                    F.max(months_of(w)).alias(f"_labour_in_window{_suffix(w)}"),
+                )
+            ]
         )
-        pregnancies = b.select("UniqPregID").distinct()
-        mothers = b.select("Person_ID_Mother").distinct()
-        history = src.up_to("bookings", self.rp).join(pregnancies, "UniqPregID", "left_semi")
+        history = src.up_to("bookings", rp).join(pregnancies, "UniqPregID", "left_semi")
         plb, psb, pcs = F.col("PreviousLiveBirths"), F.col("PreviousStillBirths"), F.col("PreviousCaesareanSections")
         any_known = plb.isNotNull() | psb.isNotNull() | pcs.isNotNull()
         by_record = history.groupBy("UniqPregID", "RecordNumber").agg(
@@ -344,46 +396,82 @@ class Facts:
             F.max(((pcs == 0) | pcs.isNull()) & ((plb == 0) | plb.isNull()) & ((psb == 0) | psb.isNull()) & any_known).alias("_first_birth"),
             F.max(pcs.between(1, 20)).alias("_previous_caesarean"),
         )
-        in_window = F.col("RPStartDate").between(F.lit(w.first.start), F.lit(w.last.start))
+        vbac = ((plb == 1) | (psb == 1)) & (pcs == 1)
         by_provider = history.groupBy("UniqPregID", "OrgCodeProvider").agg(
-            F.max(in_window & ((plb == 1) | (psb == 1)) & (pcs == 1)).alias("_vbac_history"),
+            *[F.max(months_of(w) & vbac).alias(f"_vbac_history{_suffix(w)}") for w in windows],
             F.lit(True).alias("_booked"),
         )
-        acts = src.up_to("labour_activities", self.rp)
+        acts = src.up_to("labour_activities", rp)
         value = F.floor(F.col("ObsValue").try_cast("double"))
-        dated = F.col("ClinInterDateMother").between(lo, hi)
         incident = F.col("ProcedureCode").isin(*codes.HAEMORRHAGE_PROCEDURES) | F.col("FindingCode").isin(*codes.HAEMORRHAGE_FINDINGS)
         dq_loss = F.col("ObsCode").isin(*codes.BLOOD_LOSS_DQ)
-        by_mother = acts.where(dated).join(mothers, "Person_ID_Mother", "left_semi").groupBy("Person_ID_Mother").agg(
-            F.max((dq_loss & (value >= 500)) | incident).alias("_blood_loss_500"),
-            F.max((dq_loss & (value >= 1500)) | incident).alias("_blood_loss_1500"),
+        loss_500, loss_1500 = (dq_loss & (value >= 500)) | incident, (dq_loss & (value >= 1500)) | incident
+        by_mother = acts.where(F.col("ClinInterDateMother").between(lo, hi)).join(mothers, "Person_ID_Mother", "left_semi").groupBy(
+            "Person_ID_Mother"
+        ).agg(
+            *[
+                agg
+                for w in windows
+                for agg in (
+                    F.max(F.when(dated_in(w), loss_500)).alias(f"_blood_loss_500{_suffix(w)}"),
+                    F.max(F.when(dated_in(w), loss_1500)).alias(f"_blood_loss_1500{_suffix(w)}"),
+                )
+            ]
         )
-        window_acts = acts.where(in_window)
-        pph = window_acts.where(dated).groupBy("UniqPregID", "Person_ID_Mother", "OrgCodeProvider").agg(
-            F.max(F.col("ObsCode").isin(*codes.BLOOD_LOSS_RATE) & (value >= 1500)).alias("_pph_1500")
+        union_acts = acts.where(F.col("RPStartDate").between(F.lit(first.start), F.lit(last.start)))
+        pph_flag = F.col("ObsCode").isin(*codes.BLOOD_LOSS_RATE) & (value >= 1500)
+        pph = union_acts.where(F.col("ClinInterDateMother").between(lo, hi)).groupBy("UniqPregID", "Person_ID_Mother", "OrgCodeProvider").agg(
+            *[F.max(F.when(months_of(w) & dated_in(w), pph_flag)).alias(f"_pph_1500{_suffix(w)}") for w in windows]
         )
-        tears = window_acts.groupBy("Person_ID_Mother", "RPStartDate").agg(
+        tears = union_acts.groupBy("Person_ID_Mother", "RPStartDate").agg(
             F.max(F.col("GenitalTractTraumaticLesion").isin(*codes.SEVERE_TEARS)).alias("_severe_tear")
         )
-        intervention = window_acts.groupBy("UniqPregID").agg(
-            F.max(
-                F.col("ProcedureCode").isin(*codes.INDUCTION_METHODS)
-                | F.col("GenitalTractTraumaticLesion").isin(*codes.EPISIOTOMY_LESIONS)
-                | F.col("LabourAnaesthesiaType").isin(*codes.ANAESTHESIA_TYPES)
-                | (F.upper(F.trim(F.col("OxytocinAdministeredInd"))) == "Y")
-            ).alias("_intervention")
+        intervened = (
+            F.col("ProcedureCode").isin(*codes.INDUCTION_METHODS)
+            | F.col("GenitalTractTraumaticLesion").isin(*codes.EPISIOTOMY_LESIONS)
+            | F.col("LabourAnaesthesiaType").isin(*codes.ANAESTHESIA_TYPES)
+            | (F.upper(F.trim(F.col("OxytocinAdministeredInd"))) == "Y")
         )
-        delivery = self.delivery_status()
+        intervention = union_acts.groupBy("UniqPregID").agg(
+            *[F.max(F.when(months_of(w), intervened)).alias(f"_intervention{_suffix(w)}") for w in windows]
+        )
+        frames = {
+            "singles": singles, "robson_labour": robson_labour, "by_record": by_record, "by_provider": by_provider,
+            "by_mother": by_mother, "pph": pph, "tears": tears, "intervention": intervention, "delivery": self.delivery_status(),
+        }
+        if len(windows) > 1 and checkpoint_dir(src.spark) is not None:
+            # Lookups with one column per window are pruned differently by each window's
+            # frame, so only stored copies are shared; the others keep the same columns in
+            # every frame and Spark reuses their exchanges within the plan.
+            frames = {name: df.checkpoint(eager=True) if name in PER_WINDOW_LOOKUPS else df for name, df in frames.items()}
+        self._lookup_frames = frames
+        return frames
+
+    def _births(self, w, header: DataFrame) -> DataFrame:
+        src, lo, hi = self.src, F.lit(w.start), F.lit(w.end)
+        babies = src.months("babies", w.first, w.last).where(F.col("PersonBirthDateBaby").between(lo, hi))
+        b = babies.join(broadcast_small(header), "OrgCodeProvider")
+        look = self._lookups()
+        sfx = _suffix(w)
+
+        def pick(name: str, keys: list[str], columns: list[str]) -> DataFrame:
+            return look[name].select(*keys, *[F.col(f"{c}{sfx}").alias(c) for c in columns])
+
+        robson_labour = pick("robson_labour", ["LabourDeliveryID", "UniqPregID"], ["_robson1_onset", "_robson2_onset", "_onset_known", "_labour_in_window"])
+        by_provider = look["by_provider"].select("UniqPregID", "OrgCodeProvider", F.col(f"_vbac_history{sfx}").alias("_vbac_history"), "_booked")
+        by_mother = pick("by_mother", ["Person_ID_Mother"], ["_blood_loss_500", "_blood_loss_1500"])
+        pph = pick("pph", ["UniqPregID", "Person_ID_Mother", "OrgCodeProvider"], ["_pph_1500"])
+        intervention = pick("intervention", ["UniqPregID"], ["_intervention"])
         out = (
-            b.join(singles, ["UniqPregID", "RPStartDate"], "left")
+            b.join(look["singles"], ["UniqPregID", "RPStartDate"], "left")
             .join(robson_labour, ["LabourDeliveryID", "UniqPregID"], "left")
-            .join(by_record, ["UniqPregID", "RecordNumber"], "left")
+            .join(look["by_record"], ["UniqPregID", "RecordNumber"], "left")
             .join(by_provider, ["UniqPregID", "OrgCodeProvider"], "left")
             .join(by_mother, "Person_ID_Mother", "left")
             .join(pph, ["UniqPregID", "Person_ID_Mother", "OrgCodeProvider"], "left")
-            .join(tears, ["Person_ID_Mother", "RPStartDate"], "left")
+            .join(look["tears"], ["Person_ID_Mother", "RPStartDate"], "left")
             .join(intervention, "UniqPregID", "left")
-            .join(delivery, "UniqPregID", "left")
+            .join(look["delivery"], "UniqPregID", "left")
         )
         return out.join(self._apgar(w), ["UniqPregID", "RPStartDate"], "left")
 
@@ -649,11 +737,13 @@ def dq_threshold_gate(spark: SparkSession, source_dir: str, rp=None) -> DataFram
 
 def cqim_rate(name: str, spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
     """One gated rate in long publication form, by its spec name (such as ``CQIMTears``)."""
-    facts = _facts(spark, source_dir, rp)
     rates = [r for r in rate_specs() if r.spec.name == name]
     if not rates:
         raise KeyError(name)
     needed = frozenset(m for r in rates for m in (*r.prerequisites, r.dns_measure) if m)
+    specs = [r.spec for r in rates] + [s for s in dq_specs() if s.name in needed]
+    windows = tuple(sorted({(s.back, s.length) for s in specs if s.frame in ("births", "births_two_headers")}))
+    facts = Facts(Sources(spark, source_dir), resolve_period(spark, source_dir, rp), windows=windows or BIRTH_WINDOWS)
     return rate_rows(facts, rates, facts.dq(needed))
 
 
