@@ -142,3 +142,25 @@ def test_birthweight_and_apgar_from_baby_activities(spark):
     assert [(r.MSD405_ID, r.birthweight_grams) for r in weights] == [(3, 3457)]
     apgar = baby_ops.apgar_five_minutes(acts, babies).collect()
     assert [(r.CareActIDBaby, r.ApgarScore) for r in apgar] == [("A4", 7.0)]
+
+
+def test_smoking_status_counts_match_brute_force(spark, sf001):
+    """Distinct women per stage and status, and per stage, recounted in pandas from the derived rows."""
+    from natalstat.functions.periods import resolve_period
+    from natalstat.plans import derivations as plans
+
+    rp = resolve_period(spark, sf001, None)
+    rows = plans.smoking_status_rows(Sources(spark, sf001), rp).toPandas()
+    national = rows.assign(OrgCodeProvider="ALL")
+    expected = {}
+    for level, frame in (("Provider", rows), ("National", national)):
+        women = frame.drop_duplicates().groupby(["OrgCodeProvider", "Stage", "Status"]).Person_ID_Mother.nunique()
+        total = frame.groupby(["OrgCodeProvider", "Stage"]).Person_ID_Mother.nunique()
+        for (org, stage, status), n in women.items():
+            expected[(level, org, stage, status)] = (n, total[(org, stage)])
+    got = {
+        (r.Org_Level, r.Org_Code, r.Stage, r.Status): (r.women, r.total)
+        for r in plans.smoking_status_counts(spark, sf001).collect()
+    }
+    assert got == expected
+    assert {k[2] for k in got} == {"Booking", "Delivery"}
