@@ -126,3 +126,24 @@ def test_cqim_breastfeeding_recording_matches_brute_force(spark, sf001):
     assert (merged["denominator"] == merged["denominator_sql"]).all()
     assert len(want) > 0 and set(want["Org_Code"]) <= set(got["Org_Code"])
     assert isinstance(merged, pd.DataFrame)
+
+
+def test_cqim_counts_do_not_depend_on_the_windows_planned_together(spark, sf001):
+    """Lookups built for one window give the same DQ counts as lookups shared by all windows."""
+    from natalstat.functions.periods import resolve_period
+
+    src = Sources(spark, sf001)
+    rp = resolve_period(spark, sf001, None)
+    names = frozenset({"CQIMDQ11", "CQIMDQ12", "CQIMDQ15", "CQIMDQ20", "CQIMDQ37"})
+    cols = ["Org_Code", "Indicator", "numerator", "denominator"]
+    shared = cqim.dq_measure_counts(cqim.Facts(src, rp), names).select(*cols).toPandas()
+    parts = []
+    for window in ((3, 3), (2, 3)):
+        specs = frozenset(s.name for s in cqim.dq_specs() if s.name in names and (s.back, s.length) == window)
+        parts.append(cqim.dq_measure_counts(cqim.Facts(src, rp, windows=(window,)), specs).select(*cols).toPandas())
+    alone = pd.concat(parts)
+    key = ["Org_Code", "Indicator"]
+    a = shared.sort_values(key).reset_index(drop=True)
+    b = alone.sort_values(key).reset_index(drop=True)
+    assert len(a) > 0 and a.numerator.sum() > 0
+    pd.testing.assert_frame_equal(a, b, check_dtype=False)
