@@ -162,6 +162,56 @@ def publish_flags(
     )
 
 
+def publish_breakdown(
+    src: Sources,
+    rp: Period,
+    indicator: str,
+    cohort: DataFrame,
+    breakdown: Column,
+    unit: Sequence[str],
+    categories: Sequence[str] | None = None,
+    extra_levels: Sequence[tuple[str, Column]] = (),
+) -> DataFrame:
+    """Count mode of the template: distinct units per category of a breakdown at each level.
+
+    ``cohort`` has ``OrgCodeProvider``, the unit columns and whatever ``breakdown`` and
+    ``extra_levels`` read (for example the mother's local authority or the booking
+    site). Providers go through successor closure and are counted at the five template
+    levels plus the extra ones. With ``categories`` (a fixed code list), every
+    submitting provider and its parents get a zero row for each category they lack;
+    extra levels are not zero-filled, since submitters do not name them. A unit with
+    rows in two categories counts in both. Counting is two-stage (unit, then
+    organisation and category), so a large provider spreads over all tasks.
+    """
+    unit = list(unit)
+    closure = broadcast_small(_closure_map(src, rp))
+    geo = _provider_geography(src, rp)
+    mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
+        "_provider", F.coalesce("final_successor", "OrgCodeProvider")
+    ).drop("predecessor", "final_successor").join(geo, "_provider", "left")
+    levels = [*_five_levels(), *extra_levels]
+    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("Org_Code")) for n, c in levels]))
+    rows = mapped.select(*unit, F.coalesce(breakdown.cast("string"), F.lit("Unknown")).alias("Category"), stacked.alias("_l")).select(
+        "_l.*", "Category", *unit
+    ).where(F.col("Org_Code").isNotNull())
+    counted = rows.distinct().groupBy("Org_Level", "Org_Code", "Category").agg(F.count(F.lit(1)).alias("units"))
+    if categories:
+        submitters = src.month("submissions", rp).select("OrgCodeProvider").distinct()
+        submitters = submitters.join(closure, submitters.OrgCodeProvider == closure.predecessor, "left").select(
+            F.coalesce("final_successor", "OrgCodeProvider").alias("_provider")
+        ).distinct().join(geo, "_provider", "left")
+        template = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("Org_Code")) for n, c in _five_levels()]))
+        expected = submitters.select(template.alias("_l")).select("_l.*").where(F.col("Org_Code").isNotNull()).distinct().select(
+            "Org_Level", "Org_Code", F.explode(F.array(*[F.lit(c) for c in categories])).alias("Category")
+        )
+        counted = expected.join(counted, ["Org_Level", "Org_Code", "Category"], "full")
+    out = counted.select("Org_Level", "Org_Code", "Category", F.coalesce("units", F.lit(0)).cast("long").alias("units"))
+    return out.select(
+        F.lit(rp.start).alias("RPStartDate"), F.lit(rp.end).alias("RPEndDate"), "Org_Level", "Org_Code",
+        F.lit(indicator).alias("Indicator"), "Category", "units", round5("units").alias("units_rounded"),
+    )
+
+
 def month_babies(src: Sources, rp: Period) -> DataFrame:
     """Babies of the month's records born in the month, with their labour's plurality and onset."""
     babies = src.month("babies", rp).where(in_month("PersonBirthDateBaby", rp))
@@ -189,6 +239,41 @@ def spontaneous_cephalic_frame(src: Sources, rp: Period) -> DataFrame:
     return publish_measure(src, rp, "Spontaneous_Cephalic_Birth", den, num, UNIT_PREGNANCY, zero_fill_parents=False)
 
 
+# Delivery method groups of the cephalic term singleton cohort (method codes 0-8).
+CEPHALIC_METHOD_GROUPS = ("Spontaneous", "Instrumental", "Caesarean", "Other")
+
+
+def spontaneous_cephalic_breakdown_frame(src: Sources, rp: Period) -> DataFrame:
+    """The cephalic term singleton cohort counted by delivery method group, with local authority and delivery site levels.
+
+    Spontaneous is method 0, 1 or 5, instrumental 2-4, caesarean 7-8, other 6. The
+    mother's local authority comes from her demographic row in the same submission
+    (latest record number); the site is the baby's recorded delivery site.
+    """
+    babies = latest_record_per(month_babies(src, rp), UNIT_PREGNANCY)
+    method = code_int("DeliveryMethodCode")
+    den = babies.where(
+        (F.col("FetusPresentation") == "01") & F.col("GestationLengthBirth").between(259, 315)
+        & (F.col("BirthsPerLabandDel") == 1) & method.between(0, 8)
+    )
+    w = Window.partitionBy("UniqSubmissionID", "Person_ID_Mother").orderBy(F.col("RecordNumber").desc(), F.col("MSD001_ID").desc())
+    area = src.month("mothers", rp).select("UniqSubmissionID", "Person_ID_Mother", "RecordNumber", "MSD001_ID", "LAD_UAMother").withColumn(
+        "_n", F.row_number().over(w)
+    ).where("_n = 1").select("UniqSubmissionID", "Person_ID_Mother", F.upper(F.trim("LAD_UAMother")).alias("local_authority"))
+    cohort = den.join(area, ["UniqSubmissionID", "Person_ID_Mother"], "left")
+    group = (
+        F.when(method.isin(0, 1, 5), "Spontaneous").when(method.between(2, 4), "Instrumental")
+        .when(method.isin(7, 8), "Caesarean").otherwise("Other")
+    )
+    return publish_breakdown(
+        src, rp, "Cephalic_Birth_Method", cohort, group, UNIT_PREGNANCY, categories=CEPHALIC_METHOD_GROUPS,
+        extra_levels=[
+            ("Local Authority", F.coalesce(F.col("local_authority"), F.lit("Unknown"))),
+            ("Delivery Site", F.coalesce(F.upper(F.trim("OrgSiteIDActualDelivery")), F.lit("Unknown"))),
+        ],
+    )
+
+
 # Birth setting indicators: name and setting codes (place of birth).
 BIRTH_SETTING_GROUPS = {
     "Recorded": ["01", "02", "03", "04", "05", "06", "07", "08", "09", "10", "11", "12", "98"],
@@ -513,6 +598,7 @@ def _run(frame):
 
 
 spontaneous_cephalic_births = _run(spontaneous_cephalic_frame)
+spontaneous_cephalic_breakdown = _run(spontaneous_cephalic_breakdown_frame)
 birth_settings = _run(birth_settings_frame)
 birth_transfers = _run(birth_transfers_frame)
 small_fetus_detection = _run(small_fetus_frame)

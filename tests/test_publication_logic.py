@@ -147,3 +147,51 @@ def test_cqim_counts_do_not_depend_on_the_windows_planned_together(spark, sf001)
     b = alone.sort_values(key).reset_index(drop=True)
     assert len(a) > 0 and a.numerator.sum() > 0
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_breakdown_counts_categories_with_zero_fill_and_extra_levels(spark, scratch):
+    # Made-up babies: M1 has twins (two rows, one unit), M3 has no sex recorded, R2 submits but has no births.
+    babies = [
+        record("MSD401_ID", 1, sub=1, org="R1", mother="M1", UniqPregID="P1", Person_ID_Baby="B1", PersonPhenSex="1"),
+        record("MSD401_ID", 2, sub=1, org="R1", mother="M1", UniqPregID="P1", Person_ID_Baby="B2", PersonPhenSex="1"),
+        record("MSD401_ID", 3, sub=1, org="R1", mother="M2", UniqPregID="P2", Person_ID_Baby="B3", PersonPhenSex="2"),
+        record("MSD401_ID", 4, sub=1, org="R1", mother="M3", UniqPregID="P3", Person_ID_Baby="B4", PersonPhenSex=None),
+    ]
+    mothers = [
+        record("MSD001_ID", 1, sub=1, org="R1", mother="M1", LAD_UAMother="E1"),
+        record("MSD001_ID", 2, sub=1, org="R1", mother="M2", LAD_UAMother="E1"),
+        record("MSD001_ID", 3, sub=1, org="R1", mother="M3", LAD_UAMother="E2"),
+    ]
+    tables = {"submissions": [submission(1, "R1"), submission(2, "R2")], "babies": babies, "mothers": mothers}
+    src = Sources(spark, write_tables(spark, scratch, tables))
+    cohort = src.babies.join(src.mothers.select("Person_ID_Mother", "LAD_UAMother"), "Person_ID_Mother")
+    out = measures.publish_breakdown(
+        src, PERIOD, "Births_By_Sex", cohort, F.col("PersonPhenSex"), ["Person_ID_Mother", "UniqPregID"],
+        categories=["1", "2", "9"], extra_levels=[("Local Authority", F.col("LAD_UAMother"))],
+    ).collect()
+    got = {(r.Org_Level, r.Org_Code, r.Category): r.units for r in out}
+    assert got[("Provider", "R1", "1")] == 1 and got[("Provider", "R1", "2")] == 1
+    assert got[("Provider", "R1", "Unknown")] == 1 and got[("Provider", "R1", "9")] == 0
+    assert all(got[("Provider", "R2", c)] == 0 for c in ("1", "2", "9"))
+    assert got[("National", "ALL", "1")] == 1
+    assert got[("Local Authority", "E1", "1")] == 1 and got[("Local Authority", "E2", "Unknown")] == 1
+    assert ("Local Authority", "E2", "1") not in got
+
+
+def test_cephalic_breakdown_agrees_with_the_rate(spark, sf001):
+    """Per provider, the method groups add up to the rate's denominator and spontaneous equals its numerator."""
+    from natalstat.functions.periods import resolve_period
+
+    src = Sources(spark, sf001)
+    rp = resolve_period(spark, sf001, None)
+    rate_rows = measures.spontaneous_cephalic_frame(src, rp).where(F.col("Org_Level") == "Provider").collect()
+    parts = measures.spontaneous_cephalic_breakdown_frame(src, rp).where(F.col("Org_Level") == "Provider").collect()
+    totals, spontaneous = {}, {}
+    for r in parts:
+        totals[r.Org_Code] = totals.get(r.Org_Code, 0) + r.units
+        if r.Category == "Spontaneous":
+            spontaneous[r.Org_Code] = r.units
+    assert sum(totals.values()) > 0
+    for r in rate_rows:
+        assert totals.get(r.Org_Code, 0) == r.denominator, r.Org_Code
+        assert spontaneous.get(r.Org_Code, 0) == r.numerator, r.Org_Code
