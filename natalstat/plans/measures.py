@@ -63,7 +63,7 @@ def _five_levels() -> list[tuple[str, Column]]:
 def _closure_map(src: Sources, rp: Period) -> DataFrame:
     """Successor closure of the month, resolved once per source handle.
 
-    The closure iterates (and checkpoints) over the reference links, so measures
+    The closure iterates (and checkpoints) over the organisation links, so measures
     published together from one ``Sources`` share one resolved map.
     """
     cache = src.__dict__.setdefault("_closures", {})
