@@ -122,6 +122,7 @@ def publish_flags(
     levels: list[tuple[str, Column]] | None = None,
     scale: int = 100,
     decimals: int = 1,
+    remap: bool = True,
 ) -> DataFrame:
     """Count several indicators over one cohort in one aggregation, as :func:`publish_measure` does for one.
 
@@ -129,9 +130,12 @@ def publish_flags(
     every unit is in each denominator, and in an indicator's numerator when its flag
     holds on any of the unit's rows. Submitting providers (and, with
     ``zero_fill_parents``, their parent organisations) get zero rows for every indicator.
+    ``remap=False`` counts providers under their own codes, without successor closure.
     """
     unit = list(unit)
     closure = broadcast_small(_closure_map(src, rp))
+    if not remap:
+        closure = closure.where(F.lit(False))
     mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
         "_provider", F.coalesce("final_successor", "OrgCodeProvider")
     ).drop("predecessor", "final_successor")
@@ -536,13 +540,22 @@ def aspirin_scores(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
 def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
     """Day-119 pregnancies of the month; numerator: booked by day 112 with a risk score of at least two.
 
-    Providers pass when the rounded rate is above 5.
+    Providers are counted under their own codes (no merger remap) and pass when the
+    rounded rate is above 5; failing providers keep their values with 'Fail'. Systems,
+    regions, peer groups and the nation add up the pregnancies of passing providers only.
     """
+    indicator = "Aspirin_MeetCriteria"
     cohort = aspirin_cohort(src, rp)
     scored = cohort.join(aspirin_scores(src, rp, cohort), UNIT_PREGNANCY, "left")
-    num = scored.where((F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE))
-    out = publish_measure(src, rp, "Aspirin_MeetCriteria", cohort, num, UNIT_PREGNANCY)
-    return out.withColumn("Result", F.when(F.coalesce(F.col("rate"), F.lit(0.0)) > 5, "Pass").otherwise("Fail"))
+    flags = {indicator: (F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE)}
+    levels = _five_levels()
+    providers = publish_flags(src, rp, scored, flags, UNIT_PREGNANCY, zero_fill_parents=False, levels=levels[:1], remap=False)
+    providers = providers.withColumn("Result", F.when(F.coalesce(F.col("rate"), F.lit(0.0)) > 5, "Pass").otherwise("Fail"))
+    passing = providers.where(F.col("Result") == "Pass").select(F.col("Org_Code").alias("OrgCodeProvider"))
+    rolled = publish_flags(
+        src, rp, scored.join(passing, "OrgCodeProvider", "left_semi"), flags, UNIT_PREGNANCY, levels=levels[1:], remap=False
+    ).withColumn("Result", F.lit(None).cast("string"))
+    return providers.unionByName(rolled)
 
 
 def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:

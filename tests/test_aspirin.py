@@ -41,6 +41,9 @@ def test_aspirin_scores_and_numerator(spark, scratch):
         _booking(7, "M6", "P6", "2023-05-22", 104, PreviousLiveBirths=None, PreviousStillBirths=0, EDDAgreed=d("2023-11-25")),
         # P7: reaches day 119 before the month (gestation 130 on 1 June).
         _booking(8, "M7", "P7", "2023-05-01", 99, PreviousLiveBirths=0, PreviousStillBirths=0),
+        # P8: at provider R2, score 0, so R2 fails and stays out of the roll-ups.
+        record("MSD101_ID", 9, sub=2, org="R2", mother="M8", UniqPregID="P8", AntenatalAppDate=d("2023-05-22"), GestAgeBooking=104,
+               PreviousLiveBirths=1, PreviousStillBirths=0, EDDAgreed=d("2023-11-25")),
     ]
     born = {"M1": "1980-01-01", "M2": "1980-01-01", "M3": "1995-01-01", "M4": "1982-06-01", "M5": "1980-01-01", "M6": "1999-12-31", "M7": "1990-01-01"}
     mothers = [record("MSD001_ID", i, mother=m, PersonBirthDateMother=d(b)) for i, (m, b) in enumerate(born.items(), 1)]
@@ -48,7 +51,7 @@ def test_aspirin_scores_and_numerator(spark, scratch):
     c2, a2 = _bmi_contact(2, "M4", "P4", "2023-05-29", "36.0")
     c3, a3 = _bmi_contact(3, "M6", "P6", "2023-05-22", "n/a")
     tables = {
-        "submissions": [submission(1, "R1")],
+        "submissions": [submission(1, "R1"), submission(2, "R2")],
         "bookings": bookings,
         "mothers": mothers,
         "contacts": [c1, c2, c3],
@@ -56,10 +59,12 @@ def test_aspirin_scores_and_numerator(spark, scratch):
     }
     src = Sources(spark, write_tables(spark, scratch, tables))
     cohort = measures.aspirin_cohort(src, PERIOD)
-    assert sorted(r.UniqPregID for r in cohort.collect()) == ["P1", "P2", "P3", "P4", "P6"]
+    assert sorted(r.UniqPregID for r in cohort.collect()) == ["P1", "P2", "P3", "P4", "P6", "P8"]
     scores = {r.UniqPregID: r.risk_score for r in measures.aspirin_scores(src, PERIOD, cohort).collect()}
-    assert scores == {"P1": 2, "P2": 2, "P3": 1, "P4": 2, "P6": 0}
+    assert scores == {"P1": 2, "P2": 2, "P3": 1, "P4": 2, "P6": 0, "P8": 0}
     out = measures.aspirin_frame(src, PERIOD).collect()
     got = {(r.Org_Level, r.Org_Code): (r.numerator, r.denominator, r.Result) for r in out}
     assert got[("Provider", "R1")] == (2, 5, "Pass")
+    assert got[("Provider", "R2")] == (0, 1, "Fail")
+    # Roll-ups count passing providers only.
     assert got[("National", "ALL")][:2] == (2, 5)
