@@ -16,6 +16,7 @@ meet a cohort.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -461,7 +462,10 @@ def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
 
 
 def induction_frame(src: Sources, rp: Period) -> DataFrame:
-    """Induced onset (3-5), or onset null or 9 with a listed induction procedure, among live term singletons."""
+    """Induced onset (3-5), or onset null or 9 with a listed induction procedure, among live term singletons.
+
+    Gated: providers pass above a rounded 5 per cent and roll-ups count passing providers only.
+    """
     from natalstat.functions import codes
 
     births = month_babies(src, rp).where(
@@ -472,8 +476,8 @@ def induction_frame(src: Sources, rp: Period) -> DataFrame:
     ).select("UniqPregID").distinct().withColumn("_proc", F.lit(True))
     onset = code_int("LabourOnsetMethod")
     flagged = births.join(procedures, "UniqPregID", "left")
-    num = flagged.where(onset.isin(3, 4, 5) | ((onset.isNull() | (onset == 9)) & F.coalesce("_proc", F.lit(False))))
-    return publish_measure(src, rp, "Induction_Of_Labour", births, num, UNIT_PREGNANCY)
+    induced = onset.isin(3, 4, 5) | ((onset.isNull() | (onset == 9)) & F.coalesce("_proc", F.lit(False)))
+    return publish_gated(src, rp, flagged, {"Induction_Of_Labour": induced}, UNIT_PREGNANCY)
 
 
 # Risk factors for aspirin in pregnancy that the tables carry, with their weights: no
@@ -537,25 +541,50 @@ def aspirin_scores(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
     return out.select(*UNIT_PREGNANCY, "_first_birth", "_older", "_high_bmi", score.alias("risk_score"))
 
 
+def publish_gated(
+    src: Sources,
+    rp: Period,
+    cohort: DataFrame,
+    flags: Mapping[str, Column],
+    unit: Sequence[str],
+    threshold: float = 5.0,
+    remap: bool = True,
+) -> DataFrame:
+    """Providers with pass or fail on their rounded rate, and roll-ups of passing providers only.
+
+    A provider passes when the rate of its rounded counts is above ``threshold``; a
+    failing provider keeps its values with 'Fail'. Systems, regions, peer groups and
+    the nation count the units of passing providers (per indicator) and carry no result.
+    """
+    levels = _five_levels()
+    providers = publish_flags(src, rp, cohort, flags, unit, zero_fill_parents=False, levels=levels[:1], remap=remap)
+    providers = providers.withColumn("Result", F.when(F.coalesce(F.col("rate"), F.lit(0.0)) > threshold, "Pass").otherwise("Fail"))
+    parts = [providers]
+    for name, flag in flags.items():
+        passing = providers.where((F.col("Indicator") == name) & (F.col("Result") == "Pass")).select(F.col("Org_Code").alias("_passing"))
+        closure = broadcast_small(_closure_map(src, rp))
+        if not remap:
+            closure = closure.where(F.lit(False))
+        mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
+            "_passing", F.coalesce("final_successor", "OrgCodeProvider")
+        ).drop("predecessor", "final_successor")
+        kept = mapped.join(passing, "_passing", "left_semi").drop("_passing")
+        parts.append(
+            publish_flags(src, rp, kept, {name: flag}, unit, levels=levels[1:], remap=remap).withColumn("Result", F.lit(None).cast("string"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
     """Day-119 pregnancies of the month; numerator: booked by day 112 with a risk score of at least two.
 
     Providers are counted under their own codes (no merger remap) and pass when the
-    rounded rate is above 5; failing providers keep their values with 'Fail'. Systems,
-    regions, peer groups and the nation add up the pregnancies of passing providers only.
+    rounded rate is above 5; roll-ups add up the pregnancies of passing providers only.
     """
-    indicator = "Aspirin_MeetCriteria"
     cohort = aspirin_cohort(src, rp)
     scored = cohort.join(aspirin_scores(src, rp, cohort), UNIT_PREGNANCY, "left")
-    flags = {indicator: (F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE)}
-    levels = _five_levels()
-    providers = publish_flags(src, rp, scored, flags, UNIT_PREGNANCY, zero_fill_parents=False, levels=levels[:1], remap=False)
-    providers = providers.withColumn("Result", F.when(F.coalesce(F.col("rate"), F.lit(0.0)) > 5, "Pass").otherwise("Fail"))
-    passing = providers.where(F.col("Result") == "Pass").select(F.col("Org_Code").alias("OrgCodeProvider"))
-    rolled = publish_flags(
-        src, rp, scored.join(passing, "OrgCodeProvider", "left_semi"), flags, UNIT_PREGNANCY, levels=levels[1:], remap=False
-    ).withColumn("Result", F.lit(None).cast("string"))
-    return providers.unionByName(rolled)
+    flag = (F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE)
+    return publish_gated(src, rp, scored, {"Aspirin_MeetCriteria": flag}, UNIT_PREGNANCY, remap=False)
 
 
 def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:

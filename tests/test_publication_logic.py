@@ -195,3 +195,18 @@ def test_cephalic_breakdown_agrees_with_the_rate(spark, sf001):
     for r in rate_rows:
         assert totals.get(r.Org_Code, 0) == r.denominator, r.Org_Code
         assert spontaneous.get(r.Org_Code, 0) == r.numerator, r.Org_Code
+
+
+def test_induction_rolls_up_passing_providers_only(spark, sf001):
+    """The national row adds the counts of providers that pass their gate, and no others."""
+    from natalstat.functions.periods import resolve_period
+
+    rp = resolve_period(spark, sf001, None)
+    out = measures.induction_frame(Sources(spark, sf001), rp).toPandas()
+    providers = out[out.Org_Level == "Provider"]
+    national = out[out.Org_Level == "National"].iloc[0]
+    passing = providers[providers.Result == "Pass"]
+    assert set(providers.Result) <= {"Pass", "Fail"}
+    assert (providers.Result == "Pass").equals(providers.rate.fillna(0) > 5)
+    assert national.numerator == passing.numerator.sum()
+    assert national.denominator == passing.denominator.sum()
