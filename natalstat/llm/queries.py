@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalstat.llm import decontaminate, mixing, repetition, simhash, token_store
+from natalstat.llm import decontaminate, lattice, main_text, mixing, personal_data, repetition, simhash, token_store, toxicity, warc
 from natalstat.llm.shared import new_folder
 
 END_ID = 2
@@ -49,3 +49,35 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the place and the similarity."""
     return decontaminate.contaminated(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article in each page."""
+    return main_text.page_texts(_table(spark, source_dir, "pages"))
+
+
+def subword_scores(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log-probability of each document under word unigrams and under the subword lattice."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return lattice.document_scores(_table(spark, source_dir, "documents"), file)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that are likely toxic, learned from the labelled ones."""
+    return toxicity.toxic_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_spans(_table(spark, source_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page's record, after the pages were written to WARC archives; only headers are read back."""
+    path = new_folder(spark, "warc")
+    warc.write_archives(_table(spark, source_dir, "pages"), path)
+    columns = "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long"
+    return warc.read_archives(spark, path, columns).select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_number("refers_to").alias("refers_to"),
+    )
