@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -51,36 +52,64 @@ class Encoder:
         plain = self.tokenizer.to_str().replace(" ", "")
         self.by_word = splits in plain and '"normalizer":null' in plain
         names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(map(regex.escape, names)) or "(?!)")
+        self.special = re.compile("|".join(map(re.escape, names)) or "(?!)")
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # a byte-level token has one character a byte
+            self.token_bytes[number] = len(token)
         self.end = b"" if end_id is None else np.array([end_id], self.width).tobytes()
         self.held: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.width).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words, many of them encoded as one text and told apart by the bytes their tokens stand for."""
+        out = []
+        for start in range(0, len(words), 500):
+            part = words[start : start + 500]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.int64)
+            ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in part])
+            cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "right") * int(self.width[-1])
+            data, at = ids.astype(self.width).tobytes(), 0
+            for cut in cuts.tolist():
+                out.append(data[at:cut])
+                at = cut
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
-        whole = {k for k, t in enumerate(texts) if self.special.search(t)}
-        words = [[t] if k in whole else _words(t) for k, t in enumerate(texts)]
         if len(self.held) > _HELD_WORDS:
             self.held.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.held))
-        self.held.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(self.held.__getitem__, w)) + self.end for w in words]
-
-
-_UNEVEN = regex.compile(r"\s \s?|^ | $|[^\S ] ")
+        whole = [k for k, t in enumerate(texts) if self.special.search(t)]
+        words = [_words(t) for t in texts]
+        for k in whole:
+            words[k] = []
+        found = [list(map(self.held.get, w)) for w in words]
+        new = list({w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None})
+        # Only a word after a single space is sure to stand apart from what comes before it.
+        apart = [w for w in new if w[:1] == " " and not w[-1].isspace() and not w[1:2].isspace() and len(w) > 1]
+        rest = list(set(new).difference(apart))
+        self.held.update(zip(apart, self._word_ids(apart), strict=True))
+        self.held.update(zip(rest, self._ids(rest), strict=True))
+        out = [b"".join(ids if None not in ids else map(self.held.__getitem__, ws)) + self.end for ws, ids in zip(words, found, strict=True)]
+        for k, ids in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
+            out[k] = ids + self.end
+        return out
+
+
+_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and c != 32]
 _BETWEEN = regex.compile(r"(?<=\S)(?= \S)")
 
 
 def _words(text: str) -> list[str]:
     """The text cut before every single space that stands between other characters."""
-    if _UNEVEN.search(text):
+    uneven = text[:1] == " " or text[-1:] == " " or "  " in text or "\0" in text
+    if uneven or any(c in text and (c + " " in text or " " + c in text) for c in _SPACES):
         return _BETWEEN.split(text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + word for word in rest)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 def _dictionary(docs: DataFrame, encoder: Encoder) -> bytes:
