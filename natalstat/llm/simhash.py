@@ -110,14 +110,20 @@ def _visits(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     marked = visits.join(crowded.withColumn("crowded", F.lit(True)), ["side", "anchor"], "left")
     other = F.when(F.col("side") == 0, _part(F.col("fp"), 1)).otherwise(_part(F.col("fp"), 0))
     patterns = _patterns(F.col("part"), far)
-    wanted = F.when(F.col("crowded").isNull(), F.array(F.col("part"))).when(F.col("home"), F.slice(patterns, 1, 1)).otherwise(patterns)
+    wanted = F.when(F.col("crowded"), patterns).otherwise(F.array(F.col("part")))
     return (
         marked.withColumn("part", other)
-        .select("side", "anchor", "fp", "home", "part", F.explode(wanted).alias("pattern"), "crowded")
-        .select("side", "anchor", "fp", "home", F.when(F.col("crowded"), F.col("part").bitwiseXOR(F.col("pattern"))).otherwise(0).alias("other"))
+        .select("side", "anchor", "fp", "home", "part", F.posexplode(wanted).alias("rank", "pattern"))
+        # Where an anchor is not divided, this leaves zero.
+        .select("side", "anchor", "fp", (F.col("home") & (F.col("rank") == 0)).alias("home"), F.col("part").bitwiseXOR(F.col("pattern")).alias("other"))
     )
 
 
+def _apart(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Differing bits; signed numbers would be counted by their absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For links a-b, every linked value with the least value that these links connect it to."""
     values, at = np.unique(np.concatenate((a, b)), return_inverse=True)
@@ -145,13 +151,13 @@ def _compare(group: np.ndarray, fp: np.ndarray, home: np.ndarray, max_bits: int)
     for lag in range(1, int(sizes[sizes <= 64].max(initial=0))):
         both = (a_group[lag:] == a_group[:-lag]) & (a_home[lag:] | a_home[:-lag])
         at = np.flatnonzero(both)
-        at = at[np.bitwise_count(a_fp[at] ^ a_fp[at + lag]) <= max_bits]
+        at = at[_apart(a_fp[at], a_fp[at + lag]) <= max_bits]
         if len(at):
             yield a_fp[at], a_fp[at + lag]
     for start, size in zip(starts[sizes > 64], sizes[sizes > 64], strict=True):
         own = fp[start : start + size]
         for x in own[home[start : start + size]]:
-            at = np.flatnonzero(np.bitwise_count(own ^ x) <= max_bits)
+            at = np.flatnonzero(_apart(own, x) <= max_bits)
             if len(at) > 1:
                 yield np.full(len(at), x), own[at]
 
