@@ -6,7 +6,8 @@ number of organisations (a few hundred), not by the record tables, so they stay
 however large the records grow. The hint is still checked: a frame whose estimated
 size is within the byte limit is hinted at once; otherwise (estimates of joined frames
 are products of their inputs, and local rows have no estimate) its rows are counted,
-reading no more than the row limit plus one, and it is hinted only within that limit.
+reading no more than the row limit plus one, and it is hinted only within that limit;
+the wider its rows, the fewer it may have.
 A frame over both limits is joined without a hint, so Spark picks a shuffle join.
 """
 
@@ -41,6 +42,7 @@ def broadcast_small(df: DataFrame, limit_bytes: int | None = None, limit_rows: i
         limit_bytes = _setting(df, "spark.natalstat.broadcastLimitBytes", DEFAULT_LIMIT_BYTES)
     if limit_rows is None:
         limit_rows = _setting(df, "spark.natalstat.broadcastLimitRows", DEFAULT_LIMIT_ROWS)
-    if estimated_bytes(df) <= limit_bytes or within_rows(df, limit_rows):
+    row_bytes = max(1, df._jdf.schema().defaultSize())
+    if estimated_bytes(df) <= limit_bytes or within_rows(df, min(limit_rows, limit_bytes // row_bytes)):
         return F.broadcast(df)
     return df

@@ -74,8 +74,6 @@ ETHNIC_CATEGORY_GROUPS = {
     "R": "Any other ethnic group", "S": "Any other ethnic group", "Z": "Not Stated", "99": "Not known",
 }
 # BMI band text to published groups.
-BMI_GROUPS = {"Less than 18.5": "Underweight", "18.5 - 24.9": "Normal", "25 - 29.9": "Overweight",
-              "30 - 39.9": "Obese", "40 or more": "Obese"}
 # Folic acid supplement codes.
 FOLIC_ACID = {"01": "Has been taking prior to becoming pregnant", "02": "Started taking once pregnancy confirmed",
               "03": "Not taking folic acid supplement",
@@ -195,7 +193,6 @@ def booking_base(src: Sources, rp: Period) -> DataFrame:
         .otherwise(MISSING),
         "EthnicCategoryMotherGroup": _recode(upper_trim("EthnicCategoryMother"), ETHNIC_CATEGORY_GROUPS),
         "GestAgeFormalAntenatalBookingGroup": _band(F.col("GestAgeBooking"), BOOKING_GESTATION_BANDS),
-        "CO_Concentration_Booking": delivery_ops.co_band(F.col("COMonReading")),
         "SmokingStatusGroupBooking": F.coalesce(F.col("smoking_status"), F.lit(MISSING)),
         "FolicAcidSupplement": _recode(upper_trim("FolicAcidSupplement"), FOLIC_ACID),
         "PreviousCaesareanSectionsGroup": F.when(pcs >= 1, "At least one Caesarean")
@@ -204,9 +201,6 @@ def booking_base(src: Sources, rp: Period) -> DataFrame:
         .otherwise(MISSING),
         "PreviousLiveBirthsGroup": F.when(plb.between(1, 4), plb.cast("string")).when(plb >= 5, "5+")
         .when(plb == 0, "No previous live births").otherwise(MISSING),
-        "BMI": F.when(F.col("PersonBMIBand").isNull(), "Missing Value").otherwise(
-            _recode(F.trim("PersonBMIBand"), BMI_GROUPS, "Value outside reporting parameters")
-        ),
     }
     return _with_geography(src, rp, rows, "Person_ID_Mother", "OrgSiteIDBooking", dims, mean_col=age)
 
@@ -462,8 +456,8 @@ def delivery_counts(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
 
 
 def monthly_counts_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
-    """The monthly counts file, rounded and ordered."""
-    return monthly_counts_frame(*_src_rp(spark, source_dir, rp))
+    """The monthly counts file, rounded and ordered; counts before rounding stay inside."""
+    return monthly_counts_frame(*_src_rp(spark, source_dir, rp)).drop("Value")
 
 
 def counts_file_checks(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:

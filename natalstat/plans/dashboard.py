@@ -163,19 +163,21 @@ def measures_wide_frame(facts: "cqim.Facts") -> DataFrame:
     """Four columns per clinical rate (numerator, denominator, rate, result), one row per organisation and month."""
     long = cqim.rate_rows(facts, cqim.rate_specs(), facts.dq())
     names = [r.spec.name for r in cqim.rate_specs()]
-    keyed = long.withColumn("_key", F.concat_ws("_", "Indicator", F.regexp_replace("Currency", " ", "_")))
-    keys = [f"{n}_{c}" for n in names for c in ("Numerator", "Denominator", "Rate", "Rate_per_Thousand", "Result")]
+    # A rate is per cent or per thousand, never both, so one column holds either.
+    kind = F.when(F.col("Currency").startswith("Rate"), "Rate").otherwise(F.col("Currency"))
+    keyed = long.withColumn("_key", F.concat_ws("_", "Indicator", kind))
+    keys = [f"{n}_{c}" for n in names for c in ("Numerator", "Denominator", "Rate", "Result")]
     wide = keyed.groupBy("Org_Level", "Org_Code").pivot("_key", keys).agg(F.first("Value"))
     keep = [c for c in wide.columns if c in ("Org_Level", "Org_Code") or c in keys]
     return wide.select(F.lit(facts.rp.start).alias("RPStartDate"), *keep)
 
 
 def _since(rp: Period, since) -> Period:
-    return Period.of(since) if since is not None else max(Period.of(SERIES_START), rp.shift(-11))
+    return Period.of(since if since is not None else SERIES_START)
 
 
 def running_rate_since(spark: SparkSession, source_dir: str, rp=None, since=None) -> DataFrame:
-    """Expanding rate per provider and indicator from a start month (default: twelve months back)."""
+    """Expanding rate per provider and indicator from a start month (default: April 2022)."""
     rp = resolve_period(spark, source_dir, rp)
     return running_rate_frame(Sources(spark, source_dir), rp, _since(rp, since))
 

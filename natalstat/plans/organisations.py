@@ -63,8 +63,8 @@ def expected_deliveries(spark: SparkSession, source_dir: str, rp=None, back: int
 
     The annual hospital delivery total of the window's financial year, scaled by the
     window's day count over 365 and floored. Annual rows count under the merged
-    provider of their organisation; the total is added once per submitting provider
-    that maps to it (two predecessors submitting separately double it, as published).
+    provider of their organisation; the total is added once per submission that maps to
+    it (two predecessors submitting separately double it, and so does a resubmission, as published).
     """
     rp = resolve_period(spark, source_dir, rp)
     return expected_volume(Sources(spark, source_dir), rp, back, length)
@@ -73,7 +73,7 @@ def expected_deliveries(spark: SparkSession, source_dir: str, rp=None, back: int
 def expected_volume(src: Sources, rp, back: int, length: int) -> DataFrame:
     """``merged_provider, window_days, expected`` for a look-back window of ``rp``."""
     window = lookback_window(rp, back, length)
-    submitters = src.month("submissions", rp).select("OrgCodeProvider").distinct()
+    submitters = src.month("submissions", rp).select("OrgCodeProvider")
     submitters = orgs.merged_provider_map(src.org_links, submitters, rp)
     annual = src.annual_deliveries.where(
         (F.col("org_level") == "Provider") & (F.col("Fyear") == window.first.financial_year)

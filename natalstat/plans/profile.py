@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
-from natalstat.functions.rounding import round5, round5_or_zero
+from natalstat.functions.rounding import round5
 from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER
 from natalstat.plans import counts, measures
 from natalstat.sources.tables import Sources
@@ -54,7 +54,7 @@ def profile_frame(src: Sources, rp: Period) -> DataFrame:
         parts.append(band.join(total, ["Org_Level", "Org_Code", "Dimension"]))
     out = reduce(DataFrame.unionByName, parts)
     national = F.col("Org_Level") == NATIONAL
-    num_r = F.when(national, round5_or_zero("numerator")).otherwise(round5("numerator"))
+    num_r = F.when(national & (F.col("numerator") <= 7), F.lit(0).cast("long")).otherwise(round5("numerator"))
     out = out.withColumn("numerator_rounded", num_r).withColumn("denominator_rounded", round5("denominator"))
     pct = F.bround(F.try_divide(F.col("numerator_rounded") * 100.0, F.col("denominator_rounded")), 0).cast("long")
     return out.select(

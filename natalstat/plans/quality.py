@@ -208,11 +208,6 @@ def data_quality_file_frame(src: Sources, rp: Period) -> DataFrame:
         "OrgCodeProvider",
         "source_table",
         "field",
-        "denominator",
-        "valid",
-        "default",
-        "invalid",
-        "missing",
         round5("denominator").alias("denominator_rounded"),
         round5("valid").alias("valid_rounded"),
         round5("default").alias("default_rounded"),

@@ -12,8 +12,8 @@ edges AS (
   WHERE REL_TYPE_CODE = 'P' AND REL_OPEN_DATE < rp.e AND (REL_CLOSE_DATE IS NULL OR rp.e <= REL_CLOSE_DATE)
 ),
 submitters AS (
-  SELECT DISTINCT s.OrgCodeProvider, coalesce(e.succ, s.OrgCodeProvider) AS merged_provider
-  FROM (SELECT DISTINCT OrgCodeProvider FROM submissions CROSS JOIN rp WHERE RPStartDate = rp.s) s
+  SELECT s.OrgCodeProvider, coalesce(e.succ, s.OrgCodeProvider) AS merged_provider
+  FROM (SELECT OrgCodeProvider FROM submissions CROSS JOIN rp WHERE RPStartDate = rp.s) s
   LEFT JOIN edges e ON e.pred = s.OrgCodeProvider
 ),
 annual AS (
