@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from natalstat.operators.sizing import broadcast_small
+from natalstat.operators.versions import pick_latest
+
 # Observation codes for a birth weight (counted on any day) and for a body weight
 # (counted only when taken on the day of birth).
 BIRTH_WEIGHT_CODES = ("364589006", "636..")
 BODY_WEIGHT_CODES = ("27113001", "22A..")
+# Observation codes for a weight centile.
+WEIGHT_CENTILE_CODES = (
+    "170005003", "248356008", "301332001", "301334000", "926111000000100", ".647.", "64k..", "X76CL", "Xa7wH", "Xa7wJ", "Xabdv",
+)
+# The last completed week with a centile weight of its own.
+LAST_CENTILE_WEEK = 40
 # Observation code for the Apgar score at five minutes.
 APGAR_5_MINUTES = "169909004"
 
@@ -45,6 +54,44 @@ def birthweight(activities: DataFrame, babies: DataFrame) -> DataFrame:
     return derived.withColumn("_r", F.rank().over(w)).where("_r = 1").drop("_r")
 
 
+def below_centile(activities: DataFrame, births: DataFrame, thresholds: DataFrame, centile: int) -> DataFrame:
+    """``Person_ID_Baby`` of the births whose weight is below the centile.
+
+    ``births`` has one row per baby; ``thresholds`` has completed weeks (``Code``), sex (``Item``)
+    and grams (``Number``). A recorded centile decides; a baby without one is judged by its weight.
+    Of several observations the one nearest to the birth counts, then the newest. Births past the
+    last week in the table are held against that week, a baby of unknown sex against the lower weight.
+    """
+    value = F.col("ObsValue").try_cast("double")
+    unit = F.upper(F.trim(F.col("UCUMUnit")))
+    grams = F.when(unit == "G", value).when(unit.isin("KG", "KILOGRAMS"), value * 1000)
+    birth_day = F.col("ClinInterDateBaby") == F.col("PersonBirthDateBaby")
+    weighed = F.col("ObsCode").isin(*BIRTH_WEIGHT_CODES) | (F.col("ObsCode").isin(*BODY_WEIGHT_CODES) & birth_day)
+    recorded = F.col("ObsCode").isin(*WEIGHT_CENTILE_CODES) & value.between(0, 100)
+    about = births.select("Person_ID_Baby", "PersonBirthDateBaby", "GestationLengthBirth", "PersonPhenSex")
+    seen = (
+        activities.where(F.col("ObsCode").isin(*BIRTH_WEIGHT_CODES, *BODY_WEIGHT_CODES, *WEIGHT_CENTILE_CODES))
+        .join(about, "Person_ID_Baby")
+        .where(F.col("ClinInterDateBaby") >= F.col("PersonBirthDateBaby"))
+        .withColumn("_centile", F.when(recorded, value))
+        .withColumn("_grams", F.when(weighed & grams.between(0, 10_000), grams))
+        .where("_centile is not null or _grams is not null")
+    )
+    order = [F.col("_centile").isNull(), F.datediff("ClinInterDateBaby", "PersonBirthDateBaby"), F.desc("RecordNumber"), F.desc("MSD405_ID"), "_centile", "_grams"]
+    chosen = pick_latest(seen, ["Person_ID_Baby"], order)
+    by_week = thresholds.groupBy(F.col("Code").cast("int").alias("_week")).agg(
+        F.min(F.when(F.col("Item") == "1", F.col("Number"))).alias("_male"),
+        F.min(F.when(F.col("Item") == "2", F.col("Number"))).alias("_female"),
+    )
+    limit = F.when(F.col("PersonPhenSex") == "1", F.col("_male")).when(F.col("PersonPhenSex") == "2", F.col("_female")).otherwise(F.least("_male", "_female"))
+    return (
+        chosen.withColumn("_week", F.least(F.floor(F.col("GestationLengthBirth") / 7), F.lit(LAST_CENTILE_WEEK)).cast("int"))
+        .join(broadcast_small(by_week), "_week", "left")
+        .where(F.when(F.col("_centile").isNotNull(), F.col("_centile") < centile).otherwise(F.col("_grams") < limit))
+        .select("Person_ID_Baby")
+    )
+
+
 def apgar_five_minutes(activities: DataFrame, babies: DataFrame) -> DataFrame:
     """Five-minute Apgar score per baby and submission.
 

@@ -255,7 +255,7 @@ class Facts:
     ):
         self.src, self.rp = src, rp
         self.windows = windows
-        self.baby_activities = baby_activities
+        self.baby_activities = src.baby_activities if baby_activities is None else baby_activities
         self._header = {}
         self._frames: dict[tuple, DataFrame] = {}
         self._delivery = None
@@ -476,10 +476,7 @@ class Facts:
         return out.join(self._apgar(w), ["UniqPregID", "RPStartDate"], "left")
 
     def _apgar(self, w) -> DataFrame:
-        """Highest five-minute Apgar score per pregnancy and month, from baby activities when given."""
-        schema = "UniqPregID string, RPStartDate date, ApgarScore double"
-        if self.baby_activities is None:
-            return self.src.spark.createDataFrame([], schema)
+        """Highest five-minute Apgar score per pregnancy and month."""
         acts = self.baby_activities.where(
             (F.col("MasterSnomedCTObsCode") == "169909004")
             & F.col("RPStartDate").between(F.lit(w.first.start), F.lit(w.last.start))

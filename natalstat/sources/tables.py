@@ -172,6 +172,32 @@ SCHEMAS: dict[str, T.StructType] = {
         ("BabyFirstFeedIndCode", S),
         ("SkinToSkinContact1HourInd", S),
     ),
+    "baby_activities": _record(
+        "MSD405_ID",
+        ("Person_ID_Baby", S),
+        ("CareActIDBaby", S),
+        ("ClinInterDateBaby", D),
+        ("ObsCode", S),
+        ("ObsValue", S),
+        ("UCUMUnit", S),
+        ("MasterSnomedCTObsCode", S),
+        ("ApgarScore", S),
+    ),
+    # Several small submitted tables in one; SourceTable names the one a row comes from.
+    "mother_records": _record(
+        "MotherRecord_ID",
+        ("SourceTable", S),
+        ("CareActIDMother", S),
+        ("CompDate", D),
+        ("ToolTypeSNOMED", S),
+        ("Score", S),
+    ),
+    "reference_lists": _schema(
+        ("ListName", S), ("Code", S), ("Item", S), ("Name", S), ("Text", S), ("Number", DBL), ("StartDate", D), ("EndDate", D)
+    ),
+    "validation_log": _schema(
+        ("LogID", L), ("UniqSubmissionID", L), ("TableName", S), ("RowIndex", L), ("Code", S), ("Message", S), ("Action", S)
+    ),
 }
 
 # The record tables, in the order the data-quality outputs list them.
