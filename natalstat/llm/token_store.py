@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ from tokenizers import Tokenizer
 BLOCK_BYTES = 1 << 20
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 2000, 2000
-_HELD_WORDS = 400_000
+_HELD_WORDS = 1_000_000
 
 
 class Encoder:
@@ -87,19 +88,24 @@ class Encoder:
         words = [_words(t) for t in texts]
         for k in whole:
             words[k] = []
-        found = [list(map(self.held.get, w)) for w in words]
-        new = list({w for ws, ids in zip(words, found, strict=True) if None in ids for w, i in zip(ws, ids, strict=True) if i is None})
+        new = set(chain.from_iterable(words)).difference(self.held)
         # Only a word after a single space is sure to stand apart from what comes before it.
-        apart = [w for w in new if w[:1] == " " and not w[-1].isspace() and not w[1:2].isspace() and len(w) > 1]
-        rest = list(set(new).difference(apart))
+        apart = [w for w in new if w[:1] == " " and w[1:] == w.strip() != ""]
+        rest = list(new.difference(apart))
         self.held.update(zip(apart, self._word_ids(apart), strict=True))
         self.held.update(zip(rest, self._ids(rest), strict=True))
-        out = [b"".join(ids if None not in ids else map(self.held.__getitem__, ws)) + self.end for ws, ids in zip(words, found, strict=True)]
+        out = [b"".join(map(self.held.__getitem__, ws)) + self.end for ws in words]
         for k, ids in zip(whole, self._ids([texts[k] for k in whole]), strict=True):
             out[k] = ids + self.end
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int | None) -> Encoder:
+    """One encoder for all tasks of a worker process, so that later ones find the frequent words held."""
+    return Encoder(definition, end_id)
+
+
 _SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and c != 32]
 _BETWEEN = regex.compile(r"(?<=\S)(?= \S)")
 
@@ -146,7 +152,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int |
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, dictionary = shipped.value
-        encoder = Encoder(definition, end_id)
+        encoder = _encoder(definition, end_id)
         compressor = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary))
         shard, block = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
