@@ -38,6 +38,33 @@ def store_root(spark: SparkSession) -> str:
     return os.path.join(ckpt, "natalstat-store")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the store root that no other run uses."""
+    return f"{store_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def declare_columns(df: DataFrame, path: str, partition_col: str = PERIOD_COLUMN) -> None:
+    """Make the columns of ``df`` known to a month-partitioned store, by a file without rows."""
+    df.limit(0).drop(partition_col).write.mode("append").parquet(f"{path}/{partition_col}=__HIVE_DEFAULT_PARTITION__")
+
+
+def read_series(spark: SparkSession, path: str) -> DataFrame:
+    """All months of a store; a column that a month was stored without is null there."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
+def add_column(spark: SparkSession, path: str, name: str, kind: str) -> None:
+    """Add a column to a month-partitioned store unless it has it. Stored months are left as they are."""
+    stored = read_series(spark, path)
+    if name not in stored.columns:
+        declare_columns(stored.withColumn(name, F.lit(None).cast(kind)), path)
+
+
+def store_months(df: DataFrame, path: str, partition_col: str = PERIOD_COLUMN) -> None:
+    """Store every month that ``df`` holds, replacing those months and no others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
 def period_overwrite(df: DataFrame, path: str, rp: Period, partition_col: str = PERIOD_COLUMN) -> None:
     """Replace one month's slice of a month-partitioned Parquet store.
 

@@ -191,6 +191,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("CompDate", D),
         ("ToolTypeSNOMED", S),
         ("Score", S),
+        ("DiagDate", D),
+        ("Diag", S),
+        ("PrevDiag", S),
+        ("Situation", S),
+        ("FindingDate", D),
+        ("FindingCode", S),
+        ("ObsDate", D),
+        ("ObsCode", S),
+        ("ObsValue", S),
+        ("UCUMUnit", S),
     ),
     "reference_lists": _schema(
         ("ListName", S), ("Code", S), ("Item", S), ("Name", S), ("Text", S), ("Number", DBL), ("StartDate", D), ("EndDate", D)
