@@ -79,6 +79,18 @@ INDUCTION_METHODS = (
     "236971007", "288189000", "288190009", "288191008",
 )
 
+# Procedures that induce labour, for the induction measure: SNOMED CT, OPCS-4 and Read v2 codes.
+INDUCTION_PROCEDURES = (
+    "236958009", "31208007", "288191008", "288190009", "288189000", "1105791000000108", "1105781000000106", "177135005",
+    "308037008", "177136006", "236971007", "237002008", "225245001", "177129005", "408818004", "236971007",
+    "R14", "R14.1", "R141", "R14.2", "R142", "R14.8", "R148", "R14.9", "R149", "R15", "R15.1", "R151", "R15.8", "R158", "R15.9", "R159",
+    "7F10.", "7F10y", "7F10z", "7F11.", "7F110", "7F111", "7F112", "7F113", "7F11y", "7F11z", "L160",
+)
+
+# Findings and observations of a smoker in the smoke-free measure, beside SMOKER_FINDINGS.
+FURTHER_SMOKER_FINDINGS = ("F17.0", "F170", "F17.1", "F171", "F17.2", "F172", "Z71.6", "Z72.0", "134406006", "394872000", "449868002")
+CIGARETTES_SMOKED = ("230056004", "401201003")
+
 # Genital tract lesions recorded as an episiotomy.
 EPISIOTOMY_LESIONS = (
     "236992007", "40219000", "26313002", "63407004", "15413009", "17860005", "25828002", "288194000", "85548006",

@@ -118,7 +118,9 @@ def continuity_counts(src: Sources, rp: Period) -> DataFrame:
     lagged = _materialise(_merged(src, rp, placed_cohort(src, rp, LAG_MONTHS)))
     discharge = latest_discharge(src, rp, lagged)
     episode = episode_contacts(src, rp, lagged)
-    acts = src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID")
+    acts = src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID").join(
+        lagged.where("placed").select("UniqPregID"), "UniqPregID", "left_semi"
+    )
     with_named = episode.join(acts, ["UniqPregID", "CareConID"], "left").groupBy(*PREGNANCY, "CareConID", "AttendCode").agg(
         F.max((F.col("CareProfLID") == F.col("named_carer")) | (F.col("TeamLocalID") == F.col("named_team"))).alias("_with_named")
     )

@@ -38,7 +38,8 @@ from natalstat.sources.tables import Sources
 MOTHER, BABY = "Person_ID_Mother", "Person_ID_Baby"
 REGISTRABLE = ("01", "02", "03", "04")
 EXPECTED = "expected"  # denominator taken from the expected delivery volume
-ONE = "one"  # 1/0 flag measures: numerator 1 if any row, denominator 1 if submitted
+ONE = "one"  # 1/0 flag measures: numerator 1 if any row, denominator 1 if submitted in the window's last month
+ONE_NOW = "one_now"  # the same, denominator 1 if submitted in the reporting month
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def dq_specs() -> list[Spec]:
         Spec("CQIMDQ18", 2, 3, "births", BABY, lambda: _single() & _method().isin(0, 1, 2, 3, 4),
              lambda: _single() & _method().between(0, 9), b(0.4, inclusive=False)),
         Spec("CQIMDQ20", 2, 3, "births", BABY, lambda: _tears_base() & _c("_severe_tear"), _tears_base, b(None, 0.1)),
-        Spec("CQIMDQ21", 6, 6, "labour_activities", ONE, lambda: _c("GenitalTractTraumaticLesion").isin(*codes.SEVERE_TEARS), ONE, b(1, 1)),
+        Spec("CQIMDQ21", 6, 6, "labour_activities", ONE, lambda: _c("GenitalTractTraumaticLesion").isin(*codes.SEVERE_TEARS), ONE_NOW, b(1, 1)),
         Spec("CQIMDQ22", 0, 1, "births", BABY, lambda: _single() & _gest().between(154, 315), _single, b(0.7)),
         Spec("CQIMDQ23", 0, 1, "births", BABY, lambda: _single() & _gest().between(259, 315), _single, b(0.7)),
         Spec("CQIMDQ24", 2, 3, "births", BABY, lambda: _apgar_base() & _c("ApgarScore").between(0, 10), _apgar_base, b(0.7)),
@@ -323,7 +324,7 @@ class Facts:
         if kind == "bookings":
             return self._bookings(w)
         if kind == "labour_activities":
-            acts = self.src.months("labour_activities", w.first, self.rp).where(
+            acts = self.src.months("labour_activities", w.first, w.last).where(
                 F.col("ClinInterDateMother").between(F.lit(w.start), F.lit(w.end))
             )
             return acts.join(broadcast_small(self.header(1)), "OrgCodeProvider")
@@ -530,8 +531,8 @@ def _expected_rows(facts: Facts, specs: list[Spec]) -> DataFrame | None:
         if s.denominator == EXPECTED:
             ev = expected_volume(facts.src, facts.rp, s.back, s.length)
             rows.append(ev.select("merged_provider", F.lit(s.name).alias("Indicator"), F.col(EXPECTED).alias("_den")))
-        elif s.denominator == ONE:
-            month = facts.rp.shift(-s.back + s.length - 1)
+        elif s.denominator in (ONE, ONE_NOW):
+            month = facts.rp if s.denominator == ONE_NOW else facts.rp.shift(-s.back + s.length - 1)
             sub = latest_submissions(facts.src.submissions, facts.src.org_links, month).select("merged_provider").distinct()
             rows.append(sub.select("merged_provider", F.lit(s.name).alias("Indicator"), F.lit(1).cast("long").alias("_den")))
     if not rows:
@@ -549,12 +550,23 @@ def expected_providers(facts: Facts, months_back: int = 12) -> DataFrame:
     return orgs.merged_provider_map(facts.src.org_links, seen, rp).select("merged_provider").distinct()
 
 
+def dq_providers(facts: Facts) -> DataFrame:
+    """Open providers that ever submitted, and those that submitted in the last year under their merged code."""
+    start, end = F.lit(facts.rp.start), F.lit(facts.rp.end)
+    still_open = facts.src.org_units.where(
+        (F.col("ORG_OPEN_DATE") <= end) & F.col("BUSINESS_END_DATE").isNull()
+        & (F.col("ORG_CLOSE_DATE").isNull() | (F.col("ORG_CLOSE_DATE") >= start))
+    ).select(F.col("ORG_CODE").alias("merged_provider"))
+    ever = facts.src.submissions.select(F.col("OrgCodeProvider").alias("merged_provider")).distinct()
+    return ever.join(still_open, "merged_provider", "left_semi").union(expected_providers(facts)).distinct()
+
+
 def dq_measure_counts(facts: Facts, names: frozenset | None = None) -> DataFrame:
     """Raw and rounded counts, ratio and results of every DQ measure (or those in ``names``) per expected provider."""
     specs = [s for s in dq_specs() if names is None or s.name in names]
     counted = _count_specs(facts, specs)
     expected = _expected_rows(facts, specs)
-    providers = expected_providers(facts)
+    providers = dq_providers(facts)
     grid = providers.select("merged_provider", F.explode(F.array(*[F.lit(s.name) for s in specs])).alias("Indicator"))
     out = grid.join(counted, ["merged_provider", "Indicator"], "left")
     if expected is not None:

@@ -13,15 +13,16 @@ from natalstat.functions.periods import resolve_period
 from natalstat.functions.rounding import rate, round5
 from natalstat.operators import deliveries
 from natalstat.operators import derivations as smoking
-from natalstat.operators.cohorts import PREGNANCY
+from natalstat.operators.cohorts import PREGNANCY, latest_booking
 from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PROVIDER
 from natalstat.plans.common import in_month
 from natalstat.sources.tables import Sources
 
 
 def smoking_at_booking(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
-    """Smoking status at booking per booking row of the month (null without evidence)."""
-    return smoking.smoking_at_booking(Sources(spark, source_dir), resolve_period(spark, source_dir, rp))
+    """Smoking status at booking of each pregnancy in the month, by its latest booking (null without evidence)."""
+    rows = smoking.smoking_at_booking(Sources(spark, source_dir), resolve_period(spark, source_dir, rp))
+    return latest_booking(rows)
 
 
 def smoking_at_delivery(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:

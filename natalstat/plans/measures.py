@@ -15,12 +15,13 @@ meet a cohort.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from natalstat.functions import codes
 from natalstat.functions import observations as obs
 from natalstat.functions.periods import Period, resolve_period
 from natalstat.functions.rounding import rate, round5
@@ -430,7 +431,8 @@ def family_nurse_frame(src: Sources, rp: Period) -> DataFrame:
 def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
     """Last month's day-252 cohort with CO readings below 4 near booking and day 252 and no smoking evidence.
 
-    The chosen reading in each window is the one on the anchor day, else the latest.
+    The chosen reading in each window is the one on the anchor day, else the latest. Smoking evidence is
+    a smoker finding or a number of cigarettes within the same days of either anchor.
     Pregnancies first booked after day 252 leave the denominator.
     """
     cohort = milestone_cohort(src, rp, 252, lag=1)
@@ -440,7 +442,9 @@ def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
     den = cohort.join(first_booking, list(PREGNANCY), "left").where(
         F.col("_first").isNull() | (F.col("_first") <= F.col("milestone_date"))
     ).select("OrgCodeProvider", *PREGNANCY, "AntenatalAppDate", "milestone_date")
-    readings = co_reading_rows(src).select(*PREGNANCY, "reading_date", "co_ppm")
+    keys = den.select(*PREGNANCY).distinct()
+    of_cohort = {t: src.up_to(t, rp).join(keys, list(PREGNANCY), "left_semi") for t in ("contact_activities", "labour_activities")}
+    readings = co_reading_rows(src, **of_cohort).select(*PREGNANCY, "reading_date", "co_ppm")
 
     def chosen(anchor: str, tag: str) -> DataFrame:
         near = den.select(*PREGNANCY, F.col(anchor).alias("_anchor")).join(readings, list(PREGNANCY)).where(
@@ -449,9 +453,18 @@ def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
         w = Window.partitionBy(*PREGNANCY).orderBy((F.col("reading_date") == F.col("_anchor")).desc(), F.col("reading_date").desc(), F.col("co_ppm").desc())
         return near.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*PREGNANCY, (F.col("co_ppm") < 4).alias(tag))
 
-    smoking_evidence = src.up_to("contact_activities", rp).where(
-        (F.col("CigarettesPerDay") > 0) | (F.col("COMonReading") >= 4)
-    ).select(*PREGNANCY).distinct()
+    smokes = F.col("FindingCode").isin(*codes.SMOKER_FINDINGS, *codes.FURTHER_SMOKER_FINDINGS) | (
+        F.col("ObsCode").isin(*codes.CIGARETTES_SMOKED) & (obs.number("ObsValue") > 0)
+    )
+    contact = ["UniqSubmissionID", *PREGNANCY, "CareConID"]
+    dated = (
+        of_cohort["contact_activities"].where(smokes | (F.col("CigarettesPerDay") > 0))
+        .join(src.up_to("contacts", rp).select(*contact, "CContactDate"), contact)
+        .select(*PREGNANCY, F.col("CContactDate").alias("_date"))
+        .unionByName(of_cohort["labour_activities"].where(smokes).select(*PREGNANCY, F.col("ClinInterDateMother").alias("_date")))
+    )
+    near = [F.abs(F.datediff("_date", anchor)) <= days for anchor in ("AntenatalAppDate", "milestone_date")]
+    smoking_evidence = den.join(dated, list(PREGNANCY)).where(near[0] | near[1]).select(*PREGNANCY).distinct()
     num = (
         den.join(chosen("AntenatalAppDate", "_low_booking"), list(PREGNANCY))
         .join(chosen("milestone_date", "_low_252"), list(PREGNANCY))
@@ -466,13 +479,11 @@ def induction_frame(src: Sources, rp: Period) -> DataFrame:
 
     Gated: providers pass above a rounded 5 per cent and roll-ups count passing providers only.
     """
-    from natalstat.functions import codes
-
     births = month_babies(src, rp).where(
         (F.col("PregOutcome") == "01") & F.col("GestationLengthBirth").between(259, 315) & (F.col("BirthsPerLabandDel") == 1)
     )
     procedures = src.months("labour_activities", rp.shift(-1), rp).where(
-        F.trim("ProcedureCode").isin(*codes.INDUCTION_METHODS) & F.col("ClinInterDateMother").between(F.lit(rp.shift(-1).start), F.lit(rp.end))
+        F.trim("ProcedureCode").isin(*codes.INDUCTION_PROCEDURES) & F.col("ClinInterDateMother").between(F.lit(rp.shift(-1).start), F.lit(rp.end))
     ).select("UniqPregID").distinct().withColumn("_proc", F.lit(True))
     onset = code_int("LabourOnsetMethod")
     flagged = births.join(procedures, "UniqPregID", "left")
@@ -590,8 +601,12 @@ def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
 def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:
     """BMI band per pregnancy of the day-``day`` cohort from readings dated by the milestone; the highest band wins."""
     cohort = milestone_cohort(src, rp, day)
-    contacts = src.up_to("contacts", rp).select("Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID", "CContactDate")
-    values = bmi_rows(src.up_to("contact_activities", rp).where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT)))
+    keys = cohort.select(*PREGNANCY)
+    contacts = src.up_to("contacts", rp).join(keys, list(PREGNANCY), "left_semi").select(
+        "Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID", "CContactDate"
+    )
+    measured = src.up_to("contact_activities", rp).where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT))
+    values = bmi_rows(measured.join(keys, list(PREGNANCY), "left_semi"))
     dated = values.join(contacts, ["Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID"]).where(F.col("bmi").isNotNull())
     bmi = F.col("bmi")
     ordinal = F.lit(len(BMI_CUTS) + 1)
@@ -655,20 +670,42 @@ bmi_completeness = _run(bmi_completeness_frame)
 bmi_distribution = _run(bmi_distribution_frame)
 
 
-def custom_measure_template(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
-    """The template applied to a cohort defined by a caller: here, booked pregnancies with a CO reading at booking.
+def measure_rows(published: DataFrame) -> DataFrame:
+    """A published measure in long form: one row per figure, with its raw and its rounded value."""
+    figures = F.explode(F.array(*(
+        F.struct(F.lit(name).alias("Currency"), F.col(raw).cast("double").alias("Raw_Value"), F.col(rounded).cast("double").alias("Value"))
+        for name, raw, rounded in (
+            ("Numerator", "numerator", "numerator_rounded"),
+            ("Denominator", "denominator", "denominator_rounded"),
+            ("Rate", "rate_unrounded", "rate"),
+        )
+    ))).alias("_f")
+    keys = ["RPStartDate", "RPEndDate", "Org_Level", "Org_Code", "Indicator"]
+    return published.select(*keys, figures).select(*keys, "_f.*")
 
-    Shows how any user cohort is published: a denominator and a numerator DataFrame
-    with ``OrgCodeProvider`` and the unit key go through successor closure, five
-    levels, zero-filled submitters and rounding.
-    """
-    src = Sources(spark, source_dir)
-    rp = resolve_period(spark, source_dir, rp)
+
+def co_recorded_at_booking(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame]:
+    """The month's booked pregnancies, and those of them with a CO reading on the day of booking."""
     booked = latest_booking(src.month("bookings", rp).where(in_month("AntenatalAppDate", rp)))
     contact_key = ["UniqSubmissionID", "UniqPregID", "CareConID"]
     readings = src.month("contacts", rp).select(*contact_key, "CContactDate").join(
         src.month("contact_activities", rp).where(F.col("COMonReading").isNotNull()).select(*contact_key), contact_key, "left_semi"
     ).select("UniqPregID", F.col("CContactDate").alias("AntenatalAppDate")).distinct()
-    num = booked.join(readings, ["UniqPregID", "AntenatalAppDate"], "left_semi")
-    return publish_measure(src, rp, "CO_Recorded_At_Booking", booked, num, UNIT_PREGNANCY)
+    return booked, booked.join(readings, ["UniqPregID", "AntenatalAppDate"], "left_semi")
+
+
+def custom_measure_template(
+    spark: SparkSession,
+    source_dir: str,
+    rp=None,
+    cohorts: Callable[[Sources, Period], tuple[DataFrame, DataFrame]] = co_recorded_at_booking,
+    indicator: str = "CO_Recorded_At_Booking",
+    unit: Sequence[str] = tuple(UNIT_PREGNANCY),
+) -> DataFrame:
+    """Publishes any cohort: ``cohorts`` gives the denominator and the numerator, with ``OrgCodeProvider`` and ``unit``.
 
+    They go through successor closure, five levels, zero-filled submitters and rounding.
+    """
+    src = Sources(spark, source_dir)
+    rp = resolve_period(spark, source_dir, rp)
+    return measure_rows(publish_measure(src, rp, indicator, *cohorts(src, rp), unit))

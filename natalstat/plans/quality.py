@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from natalstat.functions.periods import Period, resolve_period
 from natalstat.functions.rounding import round5
 from natalstat.operators.sizing import broadcast_small
-from natalstat.plans.submissions import HEADER_COLUMNS, classify_rows, table_submission_flags_frame
+from natalstat.plans.submissions import HEADER_COLUMNS, table_submission_flags_frame
 from natalstat.operators.versions import latest_rows
 from natalstat.sources.tables import RECORD_TABLES, ROW_ID, Sources
 
@@ -69,12 +69,11 @@ CONDITIONAL = {
     ("contact_activities", "ObsCode"): _CA_OBS,
     ("contact_activities", "ObsValue"): _CA_OBS,
     ("contact_activities", "UCUMUnit"): _CA_OBS,
+    ("labour_activities", "ProcedureCode"): "ProcedureCode is not null",
+    ("labour_activities", "FindingCode"): "FindingCode is not null",
     ("labour_activities", "ObsCode"): _LA_OBS,
     ("labour_activities", "ObsValue"): _LA_OBS,
     ("labour_activities", "UCUMUnit"): _LA_OBS,
-    ("labours", "LabourOnsetDate"): "trim(LabourOnsetMethod) in ('1', '2', '3', '4', '5')",
-    ("babies", "SkinToSkinContact1HourInd"): "trim(PregOutcome) = '01'",
-    ("babies", "BabyFirstFeedIndCode"): "trim(PregOutcome) = '01'",
 }
 
 # Key fields of the data-quality maturity index.
@@ -157,41 +156,23 @@ def dq_conditional_missing_frame(src: Sources, rp: Period) -> DataFrame:
     )
 
 
-def validation_log(src: Sources, rp: Period) -> DataFrame:
-    """One warning per row and coded field whose value lies outside the field's domain.
+def dq_invalid_warnings_frame(src: Sources, rp: Period) -> DataFrame:
+    """Warnings per submission of the month and field in the validation log, without those of rejected rows.
 
-    Built from the month's rows of every record table (all submissions), with the
-    intake status of the row, so that rejected rows can be left out downstream.
+    A message names its field by the identifier that the data dictionary explains; a field that the
+    dictionary lacks keeps the identifier alone.
     """
-    parts = []
-    for t in RECORD_TABLES:
-        fields = [c for (tt, c) in DOMAINS if tt == t]
-        if not fields:
-            continue
-        rows = classify_rows(src, t, rp)
-        checks = F.array(
-            *[
-                F.when(
-                    F.col(c).isNotNull() & (F.trim(F.col(c).cast("string")) != "")
-                    & ~_text(c).isin(*DOMAINS[(t, c)], *DEFAULT_CODES.get((t, c), ())),
-                    F.lit(c),
-                )
-                for c in fields
-            ]
-        )
-        parts.append(
-            rows.select(
-                "UniqSubmissionID", "OrgCodeProvider", F.lit(t).alias("source_table"),
-                F.col(ROW_ID[t]).alias("row_id"), "status", F.explode(F.array_compact(checks)).alias("field"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
-
-
-def dq_invalid_warnings_frame(src: Sources, rp: Period) -> DataFrame:
-    """Warnings per submission and field from the validation log, rejected rows left out."""
-    log = validation_log(src, rp).where(F.col("status") != "rejected")
-    return log.groupBy("UniqSubmissionID", "OrgCodeProvider", "source_table", "field").agg(F.count(F.lit(1)).alias("invalid"))
+    sent = src.month("submissions", rp).select("UniqSubmissionID", "OrgCodeProvider")
+    log = src.validation_log.join(broadcast_small(sent), "UniqSubmissionID")
+    row = ["UniqSubmissionID", "TableName", "RowIndex"]
+    warnings = log.where(F.col("Action") == "warn").join(log.where(F.col("Action") == "reject_record").select(*row), row, "left_anti")
+    fields = src.reference_lists.where(F.col("ListName") == "data_dictionary").select(F.col("Code").alias("field_id"), F.col("Name").alias("field"))
+    counted = warnings.groupBy(
+        "UniqSubmissionID", "OrgCodeProvider", F.col("TableName").alias("source_table"), F.substring("Message", 11, 7).alias("field_id")
+    ).agg(F.count("*").alias("invalid"))
+    return counted.join(broadcast_small(fields.dropDuplicates(["field_id"])), "field_id", "left").select(
+        "UniqSubmissionID", "OrgCodeProvider", "source_table", "field_id", "field", "invalid"
+    )
 
 
 def data_quality_file_frame(src: Sources, rp: Period) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
+from natalstat.operators import organisations as orgs
 from natalstat.operators.publish import NATIONAL, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans import births, continuity, cqim, measures, readings
@@ -24,10 +25,12 @@ from natalstat.sources import stores
 from natalstat.sources.tables import Sources
 
 MEASURE_FILE_COLUMNS = [
-    "RPStartDate", "RPEndDate", "Status", "IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value",
+    "Org_Code", "Org_Name", "Org_Level", "RPStartDate", "RPEndDate", "IndicatorFamily", "Indicator", "Currency", "Value",
 ]
+# The name under which national figures appear.
+ALL_SUBMITTERS = "All Submitters"
 # Level order of the measures file.
-MEASURE_LEVEL_ORDER = [NATIONAL, REGION_LEVEL, PEER_LEVEL, SYSTEM_LEVEL, PROVIDER]
+MEASURE_LEVEL_ORDER = [NATIONAL, SYSTEM_LEVEL, PEER_LEVEL, REGION_LEVEL, PROVIDER]
 
 
 def _long(df: DataFrame, family: str) -> DataFrame:
@@ -51,6 +54,16 @@ def month_measures(src: Sources, rp: Period) -> DataFrame:
         _long(readings.sbl_co_at_36_weeks_frame(src, rp), "SBL"),
         _long(measures.spontaneous_cephalic_frame(src, rp), "Spontaneous_Cephalic"),
         _long(measures.induction_frame(src, rp), "Induction_Of_Labour"),
+        _long(measures.birth_settings_frame(src, rp), "Birth_Settings"),
+        _long(measures.birth_transfers_frame(src, rp), "Birth_Transfers"),
+        _long(measures.small_fetus_frame(src, rp), "SBL"),
+        _long(measures.reduced_movement_frame(src, rp), "SBL"),
+        _long(measures.aspirin_frame(src, rp), "Aspirin"),
+        _long(measures.safeguarding_frame(src, rp), "Safeguarding"),
+        _long(measures.family_nurse_frame(src, rp), "Family_Nurse"),
+        _long(measures.smokefree_frame(src, rp), "Smokefree_Pregnancy"),
+        _long(measures.bmi_completeness_frame(src, rp), "BMI"),
+        _long(measures.bmi_distribution_frame(src, rp), "BMI"),
         continuity.continuity_frame(src, rp).select(
             F.lit("CoC").alias("IndicatorFamily"), "Indicator", "Org_Level", "Org_Code", "Currency", "Value"
         ),
@@ -66,15 +79,16 @@ def month_measures(src: Sources, rp: Period) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def measures_file_frame(src: Sources, rp: Period, status: str) -> DataFrame:
+def measures_file_frame(src: Sources, rp: Period) -> DataFrame:
     """The nine-column measures file of a month, in publication order."""
     level_rank = F.create_map(*[x for i, n in enumerate(MEASURE_LEVEL_ORDER) for x in (F.lit(n), F.lit(i))])
-    rows = month_measures(src, rp).select(
-        F.lit(rp.start).alias("RPStartDate"), F.lit(rp.end).alias("RPEndDate"), F.lit(status).alias("Status"),
-        "IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value",
+    names = orgs.org_names(src.org_units, src.org_units.select(F.col("ORG_CODE").alias("Org_Code")), rp, "Org_Code").withColumnRenamed("org_name", "_name")
+    rows = month_measures(src, rp).join(broadcast_small(names), "Org_Code", "left").select(
+        "*", F.when(F.col("Org_Level") == NATIONAL, ALL_SUBMITTERS).otherwise(F.coalesce("_name", F.lit("Unknown"))).alias("Org_Name"),
+        F.lit(rp.start).alias("RPStartDate"), F.lit(rp.end).alias("RPEndDate"),
     )
-    return rows.orderBy(
-        F.coalesce(level_rank[F.col("Org_Level")], F.lit(99)), F.lower("Org_Code").asc_nulls_last(), "IndicatorFamily", "Indicator", "Currency"
+    return rows.select(*MEASURE_FILE_COLUMNS).orderBy(
+        F.coalesce(level_rank[F.col("Org_Level")], F.lit(99)), F.col("Org_Code").asc_nulls_last(), F.lower("IndicatorFamily"), "Indicator", "Currency"
     )
 
 
@@ -93,7 +107,7 @@ def run_month(spark: SparkSession, source_dir: str, rp: Period, store: str, stat
     src = Sources(spark, source_dir)
     status = status or _status(spark, source_dir, rp)
     path = os.path.join(store, "measures")
-    stores.period_overwrite(measures_file_frame(src, rp, status), path, rp)
+    stores.period_overwrite(measures_file_frame(src, rp).withColumn("Status", F.lit(status)), path, rp)
     return stores.read_period(spark, path, rp)
 
 
@@ -103,8 +117,12 @@ def provisional_and_final(spark: SparkSession, source_dir: str, rp=None, store:
     store = store or stores.store_root(spark)
     log = os.path.join(store, "run_log")
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_month(spark, source_dir, rp.shift(-1), store, "Final")
-    run_month(spark, source_dir, rp, store, _status(spark, source_dir, rp))
+    try:
+        run_month(spark, source_dir, rp.shift(-1), store, "Final")
+        run_month(spark, source_dir, rp, store, _status(spark, source_dir, rp))
+    except Exception:
+        stores.append_run(spark, log, rp, "failed", start, None)
+        raise
     stores.append_run(spark, log, rp, "success", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     path = os.path.join(store, "measures")
     return spark.read.parquet(path).where(F.col("RPStartDate").isin(rp.shift(-1).start, rp.start))
@@ -162,9 +180,9 @@ def measures_file_extract(spark: SparkSession, source_dir: str, rp=None, folder:
     rp = resolve_period(spark, source_dir, rp)
     status = _status(spark, source_dir, rp)
     folder = folder or os.path.join(stores.store_root(spark), "extracts")
-    frame = measures_file_frame(Sources(spark, source_dir), rp, status)
+    frame = measures_file_frame(Sources(spark, source_dir), rp)
     path = stores.csv_export(frame, folder, "measures", rp, status)
     return spark.read.option("header", True).schema(
-        "RPStartDate date, RPEndDate date, Status string, IndicatorFamily string, Indicator string, Org_Level string, "
-        "Org_Code string, Currency string, Value string"
+        "Org_Code string, Org_Name string, Org_Level string, RPStartDate date, RPEndDate date, IndicatorFamily string, "
+        "Indicator string, Currency string, Value string"
     ).csv(path)
