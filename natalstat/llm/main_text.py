@@ -10,6 +10,7 @@ all blocks around it are, so no choice contradicts another.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import cache
 from html.parser import HTMLParser
 
@@ -27,8 +28,8 @@ BLOCKS = _tags(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address details summary header footer nav aside center hr"
 )
-# What never is text to read.
-SILENT = _tags("head title script style noscript template iframe object svg math canvas audio video form button select option textarea input label fieldset dialog")
+# What never is text to read. A head needs no place here: all that may stand in it does.
+SILENT = _tags("title script style noscript template iframe object svg math canvas audio video form button select option textarea input label fieldset dialog")
 CLOSES_PARAGRAPH = BLOCKS - _tags("td th tr tbody thead tfoot caption html body summary")
 SAME_CLOSES = {"li": _tags("ul ol"), "dt": _tags("dl"), "dd": _tags("dl"), "tr": _tags("table"), "td": _tags("tr"), "th": _tags("tr")}
 ASIDE = _tags(
@@ -63,26 +64,63 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the tree of blocks; tags within a line only matter for what is linked."""
+    """Builds the tree of blocks; tags within a line only matter for what is linked.
+
+    What a silent element holds is set aside and forgotten at its end tag. If that is missing when a
+    block around it or the page ends, the element is taken to end before the first block in it.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", None)
-        self.silent: list[str] = []
         self.links = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self.aside: list[tuple] = []  # start tags, end tags and text since the silent element began
+        self.open: list[tuple[str, int]] = []  # elements without an end tag so far, by their place there
+        self.names: Counter[str] = Counter()
+        self.after: dict[int, int] = {}  # where the page goes on after an element with an end tag
+        self.cut: dict[int, int] = {}  # where an element without one ends at the latest
+
+    def _resume(self) -> None:
+        """Reads again what was set aside, without the silent elements in it."""
+        aside, after, cut = self.aside, self.after, self.cut
+        self._forget()
+        silent = [call == "start" and tag in SILENT and tag not in VOID for call, tag, _ in aside]
+        block = [len(aside)] * (len(aside) + 1)  # the next block that no silent element holds
+        for k in range(len(aside) - 1, -1, -1):
+            call, tag, _ = aside[k]
+            block[k] = k if call == "start" and tag in BLOCKS else block[after[k] if silent[k] and k in after else k + 1]
+        k = 0
+        while k < len(aside):
+            call, value, attrs = aside[k]
+            if silent[k]:
+                k = after[k] if k in after else min(block[k + 1], cut.get(k, len(aside)))
+                continue
+            if call == "start":
+                self.handle_starttag(value, attrs)
+            elif call == "end":
+                self.handle_endtag(value)
+            else:
+                self.handle_data(value)
+            k += 1
+
+    def close(self) -> None:
+        super().close()
+        if self.aside:
+            self._resume()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent:
-            if tag == self.silent[-1] and tag not in VOID:
-                self.silent.append(tag)
-            return
-        if tag in SILENT:
-            if tag == "body" or tag in VOID:
+        silent = tag in SILENT
+        if self.aside or silent:
+            if tag in VOID and not self.aside:
                 return
-            self.silent.append(tag)
+            if tag not in VOID and (silent or tag in BLOCKS):
+                self.open.append((tag, len(self.aside)))
+                self.names[tag] += 1
+            self.aside.append(("start", tag, attrs))
             return
-        if tag == "body":
-            self.silent.clear()
         if tag == "a":
             self.links = 1
         elif tag == "br":
@@ -111,18 +149,37 @@ class TreeBuilder(HTMLParser):
         if node.parent and node.tag == tag:
             self.node = node.parent
 
+    def _within(self, tag: str) -> bool:
+        """Whether a block ``tag`` is open."""
+        node = self.node
+        while node.parent and node.tag != tag:
+            node = node.parent
+        return node.parent is not None
+
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag == self.silent[-1]:
-                self.silent.pop()
-            return
+        if self.aside:
+            if self.names[tag]:
+                name = ""
+                while name != tag:
+                    name, at = self.open.pop()
+                    self.names[name] -= 1
+                    (self.after if name == tag else self.cut)[at] = len(self.aside) + (name == tag)
+                self.aside.append(("end", tag, None))
+                if not self.open:
+                    self._forget()
+                return
+            if tag not in BLOCKS or not self._within(tag):
+                self.aside.append(("end", tag, None))
+                return
+            self._resume()
         if tag == "a":
             self.links = 0
         elif tag in BLOCKS:
             self._close(tag, frozenset())
 
     def handle_data(self, data: str) -> None:
-        if self.silent:
+        if self.aside:
+            self.aside.append(("text", data, None))
             return
         node = self.node
         node.parts.append(data)

@@ -66,6 +66,24 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert got == ["Title & more\n\nFirst words with bold text, and so on.\n\nSecond part is here. It has two sentences.", ""]
 
 
+ARTICLE = "<div class=content><h1>A title</h1><p>First words of it, and so on. More of them.<p>Second part is here. It has two sentences.</div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<head><title>Name</title><meta charset=utf-8><style>p {}</style><body>" + ARTICLE,
+    "<head><title>Name</title>" + ARTICLE,
+    "<html><head><title>Name</title></head><body>" + ARTICLE,
+    "<body><div><label>Find</div>" + ARTICLE,
+    "<body><div><button><b>Go</b></div>" + ARTICLE,
+    "<body><object data=x>" + ARTICLE,
+    "<body><label>Find<button><div>Go</div></button>" + ARTICLE + "<form><p>Your name<label>Find</form>",
+    "<body><datalist><option>One<option>Two</datalist>" + ARTICLE,
+])
+def test_main_text_needs_no_end_tags_of_what_is_silent(page):
+    expected = "A title\n\nFirst words of it, and so on. More of them.\n\nSecond part is here. It has two sentences."
+    assert main_text.extract([page], main_text.trained_trees()) == [expected]
+
+
 def test_kept_blocks_lie_in_kept_blocks():
     nodes = main_text.tree("<div><p>a</p><p>b</p></div><div><p>c</p></div>")
     kept = main_text.decode(nodes, np.array([1.0, -5, 2, 2, -1, 3]))
