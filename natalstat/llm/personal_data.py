@@ -26,11 +26,13 @@ WINDOW, AROUND = 48, 12
 TRAINING_ROWS, TRAINING_STEPS = 4000, 260
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_SPACED_DOMAIN = re.compile(r"@ {0,2}[\w-]+(?:\.[\w-]+)+")
 # A match can only begin where a run of digits does, which keeps long runs linear.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
+_SPACE = re.compile(r"\s")
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -124,19 +126,49 @@ def trained_tagger() -> Tagger:
     return Tagger(16, 1 + len(KINDS)).fit(*training_rows(TRAINING_ROWS), TRAINING_STEPS)
 
 
+def _areas(text: str) -> list[list[int]]:
+    """What the tagger reads: some characters on both sides of every sign, on to the ends of the words they lie in."""
+    areas: list[list[int]] = []
+    for m in _SIGN.finditer(text):
+        at = m.start()
+        if areas and at + AROUND < areas[-1][1]:
+            continue
+        least = areas[-1][1] if areas else 0
+        start = max(least, at - AROUND)
+        while start > least and not text[start - 1].isspace():
+            start -= 1
+        end = _SPACE.search(text, at + AROUND + 1)
+        end = end.start() if end else len(text)
+        if areas and start == least:
+            areas[-1][1] = end
+        else:
+            areas.append([start, end])
+    return areas
+
+
+def _addresses(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The whole e-mail addresses whose at sign, alone or between spaces, a span holds."""
+    out = []
+    at = text.find("@", start, end)
+    while at >= 0:
+        name = at
+        while name and at - name < 2 and text[name - 1] == " ":
+            name -= 1
+        first = name
+        while first and (text[first - 1].isalnum() or text[first - 1] in "._%+-"):
+            first -= 1
+        if first < name and (m := _SPACED_DOMAIN.match(text, at)):
+            out.append((first, m.end()))
+        at = text.find("@", at + 1, end)
+    return out
+
+
 def tagger_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Spans by the tagger alone, for texts in any number."""
     windows, places, areas = [], [], []
     for number, text in enumerate(texts):
         classes = None
-        last = -1
-        runs: list[list[int]] = []
-        for m in _SIGN.finditer(text):
-            if m.start() > last + 2 * AROUND or last < 0:
-                runs.append([max(0, m.start() - AROUND), 0])
-            last = m.start()
-            runs[-1][1] = min(len(text), last + AROUND + 1)
-        for start, end in runs:
+        for start, end in _areas(text):
             classes = character_classes(text) if classes is None else classes
             areas.append((number, start, end, len(windows)))
             for at in range(start, max(start + 1, end - WINDOW // 2), WINDOW // 2):
@@ -159,7 +191,9 @@ def tagger_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int,
             if own[a]:
                 text = texts[number][start + a : start + b]
                 a, b = a + len(text) - len(text.lstrip()), b - (len(text) - len(text.rstrip()))
-                out[number].append((KINDS[own[a] - 1] if own[a] else "", start + a, start + b))
+                kind = KINDS[own[a] - 1]
+                whole = _addresses(texts[number], start + a, start + b) if kind == "email" else []
+                out[number] += [(kind, *span) for span in whole or [(start + a, start + b)]]
     return out
 
 

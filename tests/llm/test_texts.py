@@ -56,6 +56,18 @@ def test_tagger_finds_other_spellings_and_most_held_out_characters():
     assert personal_data.tagger_spans(["call (017) 555-7713 now", "no digits", ""], tagger) == [[("phone", 5, 19)], [], []]
 
 
+@pytest.mark.parametrize("address", [
+    "alice.johnson @ mailserver.example.com",
+    "maximilian.featherstonehaugh @ post.example.org",
+    "bob.smith @ correspondence.department.example.net",
+])
+def test_spaced_addresses_are_found_whole(address):
+    # The addresses are made up for the test.
+    text = f"please write to {address}. Or to {address} later on"
+    found = personal_data.tagger_spans([text], personal_data.trained_tagger())[0]
+    assert [(kind, text[a:b]) for kind, a, b in found] == [("email", address)] * 2
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = (
         "<body><div class='cookie-notice'>We use cookies.</div><nav><a href=x>Home</a></nav><div class=content><h1>Title &amp; more</h1>"
