@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from natalstat.llm import decontaminate, lattice, mixing, simhash, token_store, warc
 from natalstat.llm.shared import new_folder
 
@@ -42,6 +43,19 @@ def test_near_duplicates_of_odd_rows(spark):
     assert got >= {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)}
 
 
+def test_unrelated_documents_without_or_with_shared_ids_stay(spark, scratch):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b").upper()), (7, text("c")), (7, text("d")), (7, text("d")), (9, text("a")), (None, text("e")), (7, text("f"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    got = [(r.doc_id, r.text.lower()) for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(9, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (None, text("e")), (7, text("f"))], key=str)
+    items = [(1, " ".join(text("e").split()[10:40])), (2, " ".join(text("f").split()[10:40]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, scratch).collect()
+    assert sorted(r.text[0].lower() for r in clean) == ["a", "b", "c", "d"]
+
+
 def test_tokens_are_read_back(spark):
     path = new_folder(spark, "tokens")
     token_store.write_tokens(_docs(spark), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=2)
