@@ -175,7 +175,7 @@ def document_scores(docs: DataFrame, vocabulary_file: str, frequent: int = FREQU
     (A-Z lower-cased) and one end a document. ``base_score`` is the log10 probability under add-one
     word unigrams, ``score`` that of the lattice. ``rounds`` is the number of passes that refine the pieces'
     probabilities. Documents that :func:`held_out` marks are scored but
-    not learned from. A null text counts as empty. Rows alike in id and text give one row.
+    not learned from. A null text counts as empty. Every row of ``docs`` gives one.
     """
     spark = docs.sparkSession
     with open(vocabulary_file, "rb") as f:
@@ -255,4 +255,5 @@ def document_scores(docs: DataFrame, vocabulary_file: str, frequent: int = FREQU
         (each("n_known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (each("base") + end_base).alias("base_score"), (each("total") + end_score).alias("score"),
-    )
+        F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("copy"),  # rows alike in id and text were summed
+    ).drop("copy")

@@ -107,6 +107,8 @@ def test_lattice_sums_over_all_segmentations(spark):
 
     words = ["the", "thtionble", "a", "éeuxment", "😀ab", '"quoted"']
     assert np.allclose(lattice.Lattice(pieces, counts).log10(words), [plain("▁" + w) for w in words])
-    scores = {r.doc_id: r for r in lattice.document_scores(_docs(spark), file, frequent=5).collect()}
+    rows = lattice.document_scores(_docs(spark), file, frequent=5).collect()
+    scores = {r.doc_id: r for r in rows}
     uses = Counter(w for t in [" ".join(WORDS)] * 2 for w in t.split())
-    assert len(scores) == 6 and scores[3].n_tokens == 1 and scores[1].n_tokens == len(uses) + 1
+    assert sorted(r.doc_id for r in rows) == [1, 2, 3, 4, 5, 5, 6] and len(set(rows)) == 6
+    assert scores[3].n_tokens == 1 and scores[1].n_tokens == len(uses) + 1
