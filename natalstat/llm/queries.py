@@ -73,11 +73,7 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each page's record, after the pages were written to WARC archives; only headers are read back."""
+    """Each page's record, read back after the pages were written to WARC archives."""
     path = new_folder(spark, "warc")
     warc.write_archives(_table(spark, source_dir, "pages"), path)
-    columns = "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long"
-    return warc.read_archives(spark, path, columns).select(
-        warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        warc.page_number("refers_to").alias("refers_to"),
-    )
+    return warc.page_records(spark, path)

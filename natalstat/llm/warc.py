@@ -5,12 +5,14 @@ are stored once; the others revisit that record and carry its payload's length a
 
 The data source plans one partition a file. It takes over equality filters on the record type and on
 any header column, reads a record's headers first, and passes over the payloads of records that a
-filter turns down or of which no payload is wanted.
+filter turns down or of which no payload is wanted. Besides the length and digest that the headers give, it
+can measure those of the payload as it is stored.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -31,6 +33,8 @@ HEADERS = {
     "payload_digest": "WARC-Payload-Digest",
     "payload_bytes": "X-Payload-Length",
 }
+# Columns for which the payload is read.
+MEASURED = frozenset(("payload", "stored_bytes", "stored_digest"))
 _DIGEST = "sha1:"
 
 
@@ -38,6 +42,10 @@ def _record_id(page_id: object) -> str:
     return f"<urn:page:{page_id}>"
 
 
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
 def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0) -> None:
     """Writes a record for every row of ``pages`` (``page_id``, ``url``, ``html``) to new files under ``path``.
 
@@ -71,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0) -> No
                     row = {c: batch.column(c)[k].as_py() for c in batch.schema.names}
                     revisit = row["kept"] is not None and row["kept"] != row["page_id"]
                     body = b"" if revisit else row["payload"]
-                    digest = base64.b32encode(bytes.fromhex(row["digest"])).decode()
+                    digest = _base32(bytes.fromhex(row["digest"]))
                     headers = {
                         "WARC-Type": "revisit" if revisit else "response",
                         "WARC-Record-ID": _record_id(row["page_id"]),
@@ -134,9 +142,12 @@ class WarcReader(DataSourceReader):
                 if any(str(record[c]) != v for c, v in self.wanted.items()):
                     source.skip(length + 4)
                     continue
-                if "payload" in self.columns:
-                    record["payload"] = source.take(length)
+                if not MEASURED.isdisjoint(self.columns):
+                    payload = record["payload"] = source.take(length)
                     source.skip(4)
+                    record["stored_bytes"] = len(payload)
+                    if "stored_digest" in self.columns:
+                        record["stored_digest"] = _base32(hashlib.sha1(payload).digest())
                 else:
                     source.skip(length + 4)
                 yield tuple(record[c] for c in self.columns)
@@ -178,14 +189,14 @@ class _Lines:
 
 
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; a schema without ``payload`` reads headers only."""
+    """``spark.read.format("warc").load(folder)``; a schema without ``payload`` and ``stored_`` columns reads headers only."""
 
     @classmethod
     def name(cls) -> str:
         return "warc"
 
     def schema(self) -> str:
-        return "record_type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
+        return "record_type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary, stored_bytes long, stored_digest string"
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options["path"], schema)
@@ -199,6 +210,21 @@ def read_archives(spark: SparkSession, path: str, columns: str | None = None) ->
     return (reader.schema(columns) if columns else reader).load(path)
 
 
+def page_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` for every record under ``path``.
+
+    Length and digest are those of the payload as read. A revisit has none of its own, so its headers give them.
+    """
+    columns = "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes long, stored_bytes long, stored_digest string"
+    revisit = F.col("record_type") == "revisit"
+    return read_archives(spark, path, columns).select(
+        page_number("record_id").alias("page_id"),
+        F.when(revisit, F.col("payload_bytes")).otherwise(F.col("stored_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.col("stored_digest")).alias("payload_digest"),
+        "record_type", page_number("refers_to").alias("refers_to"),
+    )
+
+
 def page_number(record_id: str) -> Column:
     """The page id in a record id column."""
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")

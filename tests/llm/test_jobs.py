@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import math
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -90,6 +93,23 @@ def test_archives_hold_equal_payloads_once(spark):
     assert {r.refers_to for r in records.where("record_type = 'revisit'").collect()} == {"<urn:page:2>", "<urn:page:4>"}
 
 
+def test_damaged_payloads_show_in_length_and_digest(spark, scratch):
+    pages = [(1, "u", "first page"), (2, "u", "first page"), (3, "u", "second page"), (4, "u", "é")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"file://{scratch}/a")
+    digest = lambda text: base64.b32encode(hashlib.sha1(text).digest()).decode()
+    read = lambda: {r.page_id: (r.payload_bytes, r.payload_digest, r.refers_to) for r in warc.page_records(spark, f"file://{scratch}/a").collect()}
+    whole = {1: (10, digest(b"first page"), 2), 2: (10, digest(b"first page"), None), 3: (11, digest(b"second page"), None), 4: (2, digest("é".encode()), None)}
+    assert read() == whole
+    # The archives are damaged on purpose, for the test: one payload is altered, what holds another ends within it.
+    for file in Path(scratch, "a").glob("*.warc"):
+        file.write_bytes(file.read_bytes().replace(b"second page", b"sec0nd page"))
+    assert read() == whole | {3: (11, digest(b"sec0nd page"), None)}
+    Path(scratch, "b").mkdir()
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:5>\r\nX-Payload-Length: 9\r\nContent-Length: 9\r\n\r\ncut o"
+    Path(scratch, "b", "part.warc").write_bytes(record)
+    assert [(r.payload_bytes, r.payload_digest) for r in warc.page_records(spark, f"file://{scratch}/b").collect()] == [(5, digest(b"cut o"))]
+
+
 def test_lattice_sums_over_all_segmentations(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(file, "rb") as f:
