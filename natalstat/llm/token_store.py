@@ -119,10 +119,12 @@ def _words(text: str) -> list[str]:
 
 
 def _dictionary(docs: DataFrame, encoder: Encoder) -> bytes:
-    """A dictionary from the id arrays of the documents that come first by hash."""
+    """A dictionary from the documents that come first by hash: the ids of a piece of each, from anywhere in its text."""
+    places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
     sample = (
         docs.where(F.length("text") > 0)
-        .select(F.xxhash64("doc_id").alias("draw"), F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        .select(F.xxhash64("doc_id").alias("draw"), F.substring("text", start, SAMPLE_CHARACTERS).alias("text"))
         .orderBy("draw", "text").limit(SAMPLE_DOCUMENTS).collect()
     )
     arrays = encoder.encode([r.text for r in sample])

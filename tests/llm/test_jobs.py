@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from natalstat.llm import decontaminate, lattice, mixing, simhash, token_store, warc
@@ -69,6 +70,14 @@ def test_tokens_are_read_back(spark):
     assert [r.token_ids for r in token_store.read_tokens(spark, path, [6]).collect()] == [rows[-1].token_ids]
 
 
+def test_dictionary_knows_what_stands_late_in_texts(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_store.Encoder(f.read())
+    docs = spark.createDataFrame([(k, "first " * 400 + "last " * 800) for k in range(3)], "doc_id long, text string")
+    docs = docs.withColumn("text", F.concat("text", F.col("doc_id").cast("string")))
+    assert encoder.encode([" last last last"])[0] in token_store._dictionary(docs, encoder)
+
+
 def test_mix_comes_within_a_document_of_each_target(spark):
     docs = [(k, "w " * (k % 7 + 1), None if k % 3 == 0 else f"s{k % 3}") for k in range(300)]
     rows = mixing.mixed(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
