@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalstat.llm import decontaminate, lattice, main_text, mixing, personal_data, repetition, simhash, token_store, toxicity, warc
+from natalstat.llm import decontaminate, lattice, main_text, minhash, mixing, personal_data, repetition, simhash, token_store, toxicity, warc
 from natalstat.llm.shared import new_folder
 
 END_ID = 2
@@ -77,3 +77,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_folder(spark, "warc")
     warc.write_archives(_table(spark, source_dir, "pages"), path)
     return warc.page_records(spark, path)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The least id of the documents whose five-word shingles largely agree with each document's."""
+    return minhash.similar_documents(_table(spark, source_dir, "documents"))
