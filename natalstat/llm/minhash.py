@@ -24,6 +24,7 @@ from natalstat.llm.batches import slices
 from natalstat.llm.components import connected_components
 from natalstat.llm.repetition import _BYTE_VALUE, _SPACE, _STEP, _mixed, _power_tables
 from natalstat.llm.shared import new_folder
+from natalstat.operators.sizing import broadcast_small
 
 BANDS, BAND_SIZE = 40, 6
 # Shingles compared in one task, unless a single document has more; clusters beyond it are divided.
@@ -114,8 +115,8 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _forest(sets: list[np.ndarray], buckets: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which chains of similar candidates connect; candidates share a bucket."""
+def _groups(sets: list[np.ndarray], buckets: np.ndarray, percent: int) -> list[int]:
+    """For each set, one that stands for all that chains of similar candidates connect it to; candidates share a bucket."""
     root = list(range(len(sets)))
 
     def find(x: int) -> int:
@@ -125,15 +126,15 @@ def _forest(sets: list[np.ndarray], buckets: np.ndarray, percent: int) -> Iterat
 
     apart: set[tuple[int, int]] = set()
 
-    def link(some: list[int], others: list[int]) -> tuple[int, int] | None:
+    def linked(some: list[int], others: list[int]) -> bool:
         for a in some:
             for b in others:
                 pair = (a, b) if a < b else (b, a)
                 if pair not in apart:
                     if _alike(sets[a], sets[b], percent):
-                        return pair
+                        return True
                     apart.add(pair)
-        return None
+        return False
 
     left = len(sets) - 1
     keys = buckets.ravel()
@@ -141,74 +142,82 @@ def _forest(sets: list[np.ndarray], buckets: np.ndarray, percent: int) -> Iterat
     cuts = np.flatnonzero(np.diff(keys[order])) + 1
     for run in np.split(order // buckets.shape[1], cuts):
         if not left:
-            return
-        if len(run) == 1:
-            continue
+            break
         groups: dict[int, list[int]] = {}
-        for x in run.tolist():
+        for x in run.tolist() if len(run) > 1 else ():
             groups.setdefault(find(x), []).append(x)
         seen: list[list[int]] = []
         for group in groups.values() if len(groups) > 1 else ():
             own = group
             for other in list(seen):
-                if pair := link(group, other):
-                    yield pair
-                    root[find(pair[0])] = find(pair[1])
+                if linked(group, other):
+                    root[find(other[0])] = find(group[0])
                     left -= 1
                     seen.remove(other)
                     own = own + other
             seen.append(own)
+    return [find(x) for x in range(len(sets))]
 
 
 def _links(cells: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between the sets of each cell (``root``, ``part``, ``cell``, ``set_id``, ``text``, ``buckets``)."""
+    """Links ``(node, root)`` between the sets of each cell (``cluster``, ``part``, ``cell``, ``set_id``, ``text``, ``buckets``)."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        key, held = None, {}
 
         def found() -> pa.RecordBatch:
-            # A set that belongs to both parts of a cell comes twice.
-            rows = list({i: (i, s, b) for i, s, b in held}.values())
-            pairs = list(_forest([s for _, s, _ in rows], np.array([b for _, _, b in rows]), percent)) if len(rows) > 1 else []
-            return pa.record_batch({"a": pa.array([rows[a][0] for a, _ in pairs], pa.int64()), "b": pa.array([rows[b][0] for _, b in pairs], pa.int64())})
+            ids = np.array(list(held), np.int64)
+            if len(ids) > 1:
+                roots = ids[_groups([s for s, _ in held.values()], np.array([b for _, b in held.values()]), percent)]
+                ids, roots = ids[ids != roots], roots[ids != roots]
+            else:
+                ids = roots = ids[:0]
+            return pa.record_batch({"node": pa.array(ids), "root": pa.array(roots)})
 
         for batch in batches:
             sets = [s for part in slices(batch["text"]) for s in shingle_sets(part, size)]
             buckets = batch["buckets"].flatten().to_numpy().reshape(-1, BANDS)
-            names = zip(*(batch[c].to_pylist() for c in ("root", "part", "cell")), strict=True)
+            names = zip(*(batch[c].to_pylist() for c in ("cluster", "part", "cell")), strict=True)
             for name, i, own, row in zip(names, batch["set_id"].to_pylist(), sets, buckets, strict=True):
                 if name != key:
                     yield found()
-                    key, held = name, []
-                held.append((i, own, row))
+                    key, held = name, {}
+                # A set that belongs to both sides of a cell comes twice.
+                held[i] = (own, row)
         yield found()
 
-    cell = ["root", "part", "cell"]
-    return cells.select(*cell, "set_id", "text", "buckets").repartition(*cell).sortWithinPartitions(*cell).mapInArrow(search, "a long, b long")
+    cell = ["cluster", "part", "cell"]
+    return cells.select(*cell, "set_id", "text", "buckets").repartition(*cell).sortWithinPartitions(*cell).mapInArrow(search, "node long, root long")
+
 
+def _confirmed(stored: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(node, root)``: what chains of links that hold on the full sets connect, within the clusters of ``members``.
 
-def _confirmed(stored: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between sets of the clusters ``(set_id, root)`` that hold on the full sets and connect all that are alike."""
-    texts = stored.join(clusters, "set_id").dropDuplicates(["set_id"])
-    blocks = texts.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = texts.join(blocks, "root").withColumn("block", block)
+    ``members`` has ``set_id``, ``cluster``, ``n_shingles`` and the ``row`` whose text stands for the set.
+    """
+    texts = stored.select("row", "text", "buckets")
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).checkpoint()
     # The first block of a cluster visits all others.
     visits = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    links = _links(dealt.withColumn("part", F.lit(0)).withColumn("cell", F.explode(visits)), size, percent).checkpoint()
-    large = blocks.where("blocks > 1").checkpoint()
+    cells = texts.join(broadcast_small(dealt), "row").withColumn("part", F.lit(0)).withColumn("cell", F.explode(visits))
+    links = _links(cells, size, percent).checkpoint()
+    large = dealt.where("blocks > 1")
     if large.isEmpty():
         return links
-    reached = connected_components(links).withColumnRenamed("node", "set_id").withColumnRenamed("root", "group")
-    grouped = dealt.join(large.select("root"), "root", "left_semi").join(reached, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    most = grouped.groupBy("root", "group").count().groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("most"))
-    apart = grouped.join(most, "root").where("group <> most").drop("most")
-    parts = apart.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+
+    edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    reached = connected_components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("group"))
+    grouped = large.join(reached, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
+    most = grouped.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("most"))
+    apart = grouped.join(most, "cluster").where("group <> most").drop("most")
     # Sets outside their cluster's largest group meet every block.
-    some = apart.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
-    some = some.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    all_ = grouped.join(parts, "root").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("cell", F.col("block"))
-    return links.unionByName(_links(some.unionByName(all_), size, percent))
+    parts = apart.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    some = apart.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")).withColumn("cell", every("blocks"))
+    others = grouped.join(parts, "cluster").withColumn("part", every("parts")).withColumn("cell", F.col("block"))
+    late = _links(texts.join(some.unionByName(others), "row"), size, percent)
+    return connected_components(edges.unionByName(late.toDF("a", "b")))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 85) -> DataFrame:
@@ -220,18 +229,19 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 85) -> Data
     like others; a component of such rows alone has no id, and all of them are kept.
     """
     path = new_folder(docs.sparkSession, "shingles")
-    docs.select("doc_id", "text", sketch(F.col("text"), size).alias("sketch")).select("doc_id", "text", "sketch.*").write.parquet(path)
+    sketched = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", sketch(F.col("text"), size).alias("sketch"))
+    sketched.select("row", "doc_id", "text", "sketch.*").write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
     worded = stored.where("n_shingles > 0")
+    sets = worded.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles")).checkpoint()
 
     keys = worded.select("set_id", "buckets").dropDuplicates(["set_id"]).select("set_id", F.explode("buckets").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a <> last").select("bucket", "a")
     candidates = keys.join(shared, "bucket").select("a", F.col("set_id").alias("b"))
-    clusters = connected_components(candidates).withColumnRenamed("node", "set_id").distinct().checkpoint()
+    clusters = connected_components(candidates).distinct().select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
-    roots = connected_components(_confirmed(worded, clusters, size, percent)).withColumnRenamed("node", "set_id")
-    firsts = worded.groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    rooted = firsts.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
+    roots = _confirmed(stored, sets.join(clusters, "set_id"), size, percent).distinct().withColumnRenamed("node", "set_id")
+    rooted = sets.select("set_id", "first").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = worded.select("doc_id", "n_shingles", "set_id").join(rooted.join(least, "root").select("set_id", "component_id"), "set_id")
     empty = stored.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
