@@ -98,3 +98,14 @@ EPISIOTOMY_LESIONS = (
 
 # Labour anaesthesia types that count as an intervention.
 ANAESTHESIA_TYPES = ("16388003", "241717009", "50697003", "67716003", "231249005", "68248001")
+
+# Findings and diagnoses that state a BMI band, with the band's place from the lowest: under 16.5, under 20,
+# 20 to 24, 25 to 29, 30 or more, 40 or more.
+BMI_BAND_CODES = {
+    "427090001": 1,
+    "310252000": 2,
+    "412768003": 3,
+    "162863004": 4,
+    "162864005": 5,
+    "408512008": 6,
+}

@@ -6,7 +6,7 @@ import calendar
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,18 @@ def lookback_window(rp: Period, back: int, length: int) -> Window:
     return Window(first, first.shift(length - 1))
 
 
+def spread_over_months(df: DataFrame, window: tuple[int, int], first: Period, last: Period) -> DataFrame:
+    """Each record once for every reporting ``month`` from ``first`` to ``last`` whose look-back window holds its ``RPStartDate``.
+
+    ``window`` is ``(back, length)`` as in :func:`lookback_window`. A record gets at most ``length`` rows,
+    so a series over many months is one pass over the records, not one query a month.
+    """
+    back, length = window
+    months = F.array(*[F.add_months("RPStartDate", k) for k in range(back - length + 1, back + 1)])
+    wanted = F.filter(months, lambda m: m.between(F.lit(first.start), F.lit(last.start)))
+    return df.withColumn("month", F.explode(wanted))
+
+
 def latest_period(spark: SparkSession, source_dir: str) -> Period:
     """Newest reporting month with a submission: the month a monthly run publishes.
 

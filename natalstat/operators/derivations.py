@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions import codes
-from natalstat.functions.periods import Period
+from natalstat.functions.periods import Period, spread_over_months
 from natalstat.sources.tables import Sources
 
 SMOKER, NON_SMOKER, UNKNOWN = "Smoker", "Non-Smoker / Ex-Smoker", "Unknown"
@@ -41,8 +41,8 @@ def _classify(smoker: Column, non_smoker: Column, unknown: Column, same_day: Col
     return F.when(same_day, on_day).when(near, off_day)
 
 
-def smoking_at_booking(src: Sources, rp: Period) -> DataFrame:
-    """Derived smoking status per booking row of the month (``MSD101_ID``).
+def smoking_at_booking(src: Sources, rp: Period, first: Period | None = None) -> DataFrame:
+    """Derived smoking status per booking row (``MSD101_ID``) of the month, or of all months from ``first``.
 
     Evidence: activities at contacts of this or the previous month within 3 days of
     the booking appointment. Smoker: a smoker finding, cigarettes per day > 0 or a CO
@@ -50,11 +50,12 @@ def smoking_at_booking(src: Sources, rp: Period) -> DataFrame:
     cigarettes = 0 or CO < 4. Unknown only from a contact off the booking day.
     Bookings without evidence get a null status.
     """
-    bookings = src.month("bookings", rp).select(
+    first = first or rp
+    bookings = src.months("bookings", first, rp).select(
         "MSD101_ID", *PREGNANCY, "OrgCodeProvider", "AntenatalAppDate", "RPStartDate", "UniqSubmissionID", "RecordNumber"
     )
-    contacts = src.months("contacts", rp.shift(-1), rp).select(*CONTACT_KEY, "CContactDate")
-    acts = src.months("contact_activities", rp.shift(-1), rp).where(
+    contacts = src.months("contacts", first.shift(-1), rp).select(*CONTACT_KEY, "CContactDate", F.col("RPStartDate").alias("evidence_month"))
+    acts = src.months("contact_activities", first.shift(-1), rp).where(
         F.col("FindingCode").isin(*codes.SMOKER_FINDINGS, *codes.NON_SMOKER_FINDINGS, codes.SMOKING_UNKNOWN_FINDING)
         | (F.col("ObsCode") == codes.NON_SMOKER_OBSERVATION)
         | F.col("CigarettesPerDay").isNotNull()
@@ -62,7 +63,8 @@ def smoking_at_booking(src: Sources, rp: Period) -> DataFrame:
     ).select(*CONTACT_KEY, "MSD202_ID", "FindingCode", "ObsCode", "CigarettesPerDay", "COMonReading")
     evidence = acts.join(contacts, CONTACT_KEY).drop("CareConID", "UniqSubmissionID")
     joined = bookings.join(evidence, PREGNANCY).where(
-        F.abs(F.datediff("CContactDate", "AntenatalAppDate")) <= 3
+        (F.abs(F.datediff("CContactDate", "AntenatalAppDate")) <= 3)
+        & F.col("evidence_month").between(F.add_months("RPStartDate", -1), F.col("RPStartDate"))
     )
     cigs, co = F.col("CigarettesPerDay").cast("double"), F.col("COMonReading")
     smoker = F.col("FindingCode").isin(*codes.SMOKER_FINDINGS) | (cigs > 0) | (co >= 4)
@@ -90,6 +92,7 @@ def _delivery_evidence(rows: DataFrame, date_col: str, id_col: str) -> DataFrame
     )
     return rows.select(
         *PREGNANCY,
+        "RPStartDate",
         F.col(date_col).alias("evidence_date"),
         F.col(id_col).alias("evidence_id"),
         F.coalesce(smoker, F.lit(False)).alias("_smoker"),
@@ -98,29 +101,39 @@ def _delivery_evidence(rows: DataFrame, date_col: str, id_col: str) -> DataFrame
     ).where(F.col("_smoker") | F.col("_non") | F.coalesce(F.col("_unknown"), F.lit(False)))
 
 
-def smoking_at_delivery(src: Sources, rp: Period) -> DataFrame:
-    """Derived smoking status at delivery per pregnancy with a labour record in the last three months.
+def smoking_at_delivery_by_month(src: Sources, first: Period, last: Period) -> DataFrame:
+    """Derived smoking status at delivery per reporting ``month`` and pregnancy with a labour record in its last three months.
 
     Anchors are labour onset and caesarean dates; evidence is contact activities
     (dated by their contact) and labour activities of the same three months, within
-    3 days of either anchor. Unknown is allowed on the day too.
+    3 days of either anchor. Unknown is allowed on the day too. Each record counts in
+    the three reporting months that look back on it.
     """
-    first = rp.shift(-2)
-    labours = src.months("labours", first, rp).select(*PREGNANCY, "OrgCodeProvider", "LabourOnsetDate", "CaesareanDate")
-    anchors = labours.select(*PREGNANCY, "LabourOnsetDate", "CaesareanDate").distinct()
-    contacts = src.months("contacts", first, rp).select(*CONTACT_KEY, "CContactDate")
-    ca = src.months("contact_activities", first, rp).join(contacts, CONTACT_KEY)
-    la = src.months("labour_activities", first, rp)
-    evidence = _delivery_evidence(ca, "CContactDate", "MSD202_ID").unionByName(
-        _delivery_evidence(la, "ClinInterDateMother", "MSD302_ID")
+    def spread(df: DataFrame) -> DataFrame:
+        return spread_over_months(df, (2, 3), first, last)
+
+    start = first.shift(-2)
+    labours = spread(src.months("labours", start, last).select(*PREGNANCY, "RPStartDate", "LabourOnsetDate", "CaesareanDate"))
+    keys = ["month", *PREGNANCY]
+    anchors = labours.select(*keys, "LabourOnsetDate", "CaesareanDate").distinct()
+    contacts = src.months("contacts", start, last).select(*CONTACT_KEY, "CContactDate")
+    ca = src.months("contact_activities", start, last).join(contacts, CONTACT_KEY)
+    la = src.months("labour_activities", start, last)
+    evidence = spread(
+        _delivery_evidence(ca, "CContactDate", "MSD202_ID").unionByName(_delivery_evidence(la, "ClinInterDateMother", "MSD302_ID"))
     )
-    joined = anchors.join(evidence, PREGNANCY)
+    joined = anchors.join(evidence, keys)
     d = F.col("evidence_date")
     same_day = (F.col("CaesareanDate") == d) | (F.col("LabourOnsetDate") == d)
     near = (F.abs(F.datediff("CaesareanDate", d)) <= 3) | (F.abs(F.datediff("LabourOnsetDate", d)) <= 3)
     same_day, near = F.coalesce(same_day, F.lit(False)), F.coalesce(near, F.lit(False))
     status = _classify(F.col("_smoker"), F.col("_non"), F.coalesce(F.col("_unknown"), F.lit(False)), same_day, near, unknown_same_day=True)
     classified = joined.withColumn("status", status).where(F.col("status").isNotNull())
-    w = Window.partitionBy(*PREGNANCY).orderBy(_priority(F.col("status"), same_day), F.col("evidence_id").desc())
-    chosen = classified.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*PREGNANCY, F.col("status").alias("smoking_status"))
-    return labours.select(*PREGNANCY).distinct().join(chosen, PREGNANCY, "left")
+    w = Window.partitionBy(*keys).orderBy(_priority(F.col("status"), same_day), F.col("evidence_id").desc())
+    chosen = classified.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*keys, F.col("status").alias("smoking_status"))
+    return labours.select(*keys).distinct().join(chosen, keys, "left")
+
+
+def smoking_at_delivery(src: Sources, rp: Period) -> DataFrame:
+    """Derived smoking status at delivery per pregnancy with a labour record in the last three months."""
+    return smoking_at_delivery_by_month(src, rp, rp).drop("month")

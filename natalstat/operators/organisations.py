@@ -66,6 +66,16 @@ def merger_edges(org_links: DataFrame, rp: Period, current_only: bool = False) -
     )
 
 
+def merger_links_by_month(org_links: DataFrame) -> DataFrame:
+    """All successor links with the dates between which they hold: ``predecessor, successor, opened, closed``."""
+    return org_links.where(F.col("REL_TYPE_CODE") == "P").select(
+        F.col("REL_TO_ORG_CODE").alias("predecessor"),
+        F.col("REL_FROM_ORG_CODE").alias("successor"),
+        F.col("REL_OPEN_DATE").alias("opened"),
+        F.col("REL_CLOSE_DATE").alias("closed"),
+    )
+
+
 def merged_provider_map(org_links: DataFrame, providers: DataFrame, rp: Period, column: str = "OrgCodeProvider") -> DataFrame:
     """Add ``merged_provider`` to rows of ``providers`` by one-hop merger remap."""
     edges = merger_edges(org_links, rp)

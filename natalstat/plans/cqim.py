@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,6 +158,16 @@ def _caesarean():
     return _method().isin(7, 8)
 
 
+def intervention():
+    """A labour activity that shows induction, episiotomy, anaesthesia or oxytocin."""
+    return (
+        _c("ProcedureCode").isin(*codes.INDUCTION_METHODS)
+        | _c("GenitalTractTraumaticLesion").isin(*codes.EPISIOTOMY_LESIONS)
+        | _c("LabourAnaesthesiaType").isin(*codes.ANAESTHESIA_TYPES)
+        | (F.upper(F.trim(_c("OxytocinAdministeredInd"))) == "Y")
+    )
+
+
 def _flag(name: str):
     return F.coalesce(_c(name), F.lit(False))
 
@@ -427,18 +438,13 @@ class Facts:
         tears = union_acts.groupBy("Person_ID_Mother", "RPStartDate").agg(
             F.max(F.col("GenitalTractTraumaticLesion").isin(*codes.SEVERE_TEARS)).alias("_severe_tear")
         )
-        intervened = (
-            F.col("ProcedureCode").isin(*codes.INDUCTION_METHODS)
-            | F.col("GenitalTractTraumaticLesion").isin(*codes.EPISIOTOMY_LESIONS)
-            | F.col("LabourAnaesthesiaType").isin(*codes.ANAESTHESIA_TYPES)
-            | (F.upper(F.trim(F.col("OxytocinAdministeredInd"))) == "Y")
-        )
-        intervention = union_acts.groupBy("UniqPregID").agg(
+        intervened = intervention()
+        interventions = union_acts.groupBy("UniqPregID").agg(
             *[F.max(F.when(months_of(w), intervened)).alias(f"_intervention{_suffix(w)}") for w in windows]
         )
         frames = {
             "singles": singles, "robson_labour": robson_labour, "by_record": by_record, "by_provider": by_provider,
-            "by_mother": by_mother, "pph": pph, "tears": tears, "intervention": intervention, "delivery": self.delivery_status(),
+            "by_mother": by_mother, "pph": pph, "tears": tears, "intervention": interventions, "delivery": self.delivery_status(),
         }
         if len(windows) > 1 and checkpoint_dir(src.spark) is not None:
             # Lookups with one column per window are pruned differently by each window's
@@ -485,43 +491,51 @@ class Facts:
         return acts.groupBy("UniqPregID", "RPStartDate").agg(F.max(F.col("ApgarScore").try_cast("double")).alias("ApgarScore"))
 
 
+def count_units(rows: DataFrame, specs: list[Spec], keys: list[str], within: Callable[[Spec], Column] | None = None) -> DataFrame:
+    """``keys, Indicator, numerator, denominator``: distinct units of each measure among ``rows``, in one aggregation.
+
+    Mothers and babies are counted together: each row stands once for every unit that some measure counts.
+    ``within`` tells which rows a measure covers (default: all). Measures with a flag as unit get 1 or 0.
+    """
+    units = sorted({s.unit for s in specs})
+    flags, names = [], []
+    for i, s in enumerate(specs):
+        covered = F.col("_unit")["kind"] == s.unit
+        if within is not None:
+            covered = covered & within(s)
+        for side, part in (("n", s.numerator), ("d", s.denominator)):
+            if callable(part):
+                names.append(f"_{side}{i}")
+                flags.append(F.coalesce(covered & part(), F.lit(False)).cast("int").alias(names[-1]))
+    ids = [F.struct(F.lit(u).alias("kind"), (F.lit(ONE) if u == ONE else F.col(u)).alias("id")) for u in units]
+    flagged = rows.withColumn("_unit", F.explode(F.array(*ids))).select(*keys, "_unit", *flags)
+    sums = flagged.groupBy(*keys, "_unit").agg(*[F.max(c).alias(c) for c in names]).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in names])
+    measures = F.array(*[
+        F.struct(
+            F.lit(s.name).alias("Indicator"),
+            F.col(f"_n{i}").cast("long").alias("numerator"),
+            (F.col(f"_d{i}") if callable(s.denominator) else F.lit(None)).cast("long").alias("denominator"),
+        )
+        for i, s in enumerate(specs)
+    ])
+    return sums.select(*keys, F.explode(measures).alias("_m")).select(*keys, "_m.*")
+
+
 def _count_specs(facts: Facts, specs: list[Spec]) -> DataFrame:
-    """``merged_provider, Indicator, numerator, denominator`` for specs, one aggregation per frame."""
+    """``merged_provider, Indicator, numerator, denominator`` for specs, one aggregation per frame.
+
+    The counts of a frame are a few rows per provider. They are stored before the next
+    frame is planned when a checkpoint folder is set, so that no plan holds them all.
+    """
+    from natalstat.session import checkpoint_dir
+
     groups: dict[tuple, list[Spec]] = {}
     for s in specs:
-        groups.setdefault((s.frame, s.back, s.length, s.unit), []).append(s)
-    parts = []
-    for (frame, back, length, unit), members in groups.items():
-        df = facts.frame(frame, back, length)
-        cols = []
-        for i, s in enumerate(members):
-            cols.append(F.coalesce(s.numerator(), F.lit(False)).cast("int").alias(f"_n{i}"))
-            den = s.denominator
-            if callable(den):
-                cols.append(F.coalesce(den(), F.lit(False)).cast("int").alias(f"_d{i}"))
-        names = [c for i, s in enumerate(members) for c in ([f"_n{i}"] + ([f"_d{i}"] if callable(s.denominator) else []))]
-        if unit == ONE:
-            summed = df.select("merged_provider", *cols).groupBy("merged_provider").agg(*[F.max(c).alias(c) for c in names])
-        else:
-            per_unit = df.select("merged_provider", unit, *cols).groupBy("merged_provider", unit).agg(*[F.max(c).alias(c) for c in names])
-            summed = per_unit.groupBy("merged_provider").agg(*[F.sum(c).alias(c) for c in names])
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(s.name).alias("Indicator"),
-                        F.col(f"_n{i}").cast("long").alias("numerator"),
-                        (F.col(f"_d{i}") if callable(s.denominator) else F.lit(None)).cast("long").alias("denominator"),
-                    )
-                    for i, s in enumerate(members)
-                ]
-            )
-        )
-        parts.append(summed.select("merged_provider", stacked.alias("_m")).select("merged_provider", "_m.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        groups.setdefault((s.frame, s.back, s.length), []).append(s)
+    stored = len(groups) > 1 and checkpoint_dir(facts.src.spark) is not None
+    parts = [count_units(facts.frame(*key), members, ["merged_provider"]) for key, members in groups.items() if not stored]
+    parts += [count_units(facts.frame(*key), members, ["merged_provider"]).checkpoint() for key, members in groups.items() if stored]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _expected_rows(facts: Facts, specs: list[Spec]) -> DataFrame | None:

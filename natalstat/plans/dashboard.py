@@ -1,15 +1,13 @@
 """Dashboard views over the clinical rates: monthly series, running rates, peer statistics, status, wide form.
 
-The monthly series counts, for every reporting month at once, the single-month
-clinical rates per merged provider: babies and their labours are grouped by month
-in one pass (the month is part of the grouping key), so a year of history costs one
-aggregation rather than one plan per month. Running rates are an expanding window
-over that series; peer statistics use exact percentiles over providers.
+The monthly series holds the twelve clinical rates of every reporting month, counted in
+one pass (see :mod:`natalstat.plans.series`). Running rates are an expanding window over
+it; peer statistics use exact percentiles over providers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
@@ -17,66 +15,16 @@ from natalstat.functions.rounding import rate, round5
 from natalstat.operators import organisations as orgs
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans import cqim
+from natalstat.plans.series import rate_series
 from natalstat.sources.tables import Sources
 
-# Single-month rates in the series: name, numerator and denominator over babies.
+# First month of the series unless the caller names another.
 SERIES_START = "2022-04-01"
 
 
-def _series_rates() -> dict[str, tuple[Column, Column]]:
-    feed = F.col("BabyFirstFeedIndCode")
-    live_single = (F.col("PregOutcome") == "01") & F.coalesce(F.col("_singleton"), F.lit(False))
-    gest = F.col("GestationLengthBirth")
-    return {
-        "CQIMBreastfeeding": (feed.isin("01", "02"), feed.isin("01", "02", "03")),
-        "CQIMPreterm": (live_single & gest.between(154, 258), live_single & gest.between(154, 315)),
-    }
-
-
-def monthly_series(src: Sources, first: Period, last: Period) -> DataFrame:
-    """Per month and merged provider: numerator and denominator of the single-month rates.
-
-    Babies count in the month of their record when born in that month, under the
-    provider's latest submission for the month, merged as at the last month.
-    """
-    subs = src.months("submissions", first, last)
-    latest = subs.groupBy("OrgCodeProvider", "RPStartDate").agg(F.max("UniqSubmissionID").alias("UniqSubmissionID"))
-    latest = orgs.merged_provider_map(src.org_links, latest, last)
-    babies = src.months("babies", first, last).where(
-        (F.year("PersonBirthDateBaby") == F.year("RPStartDate")) & (F.month("PersonBirthDateBaby") == F.month("RPStartDate"))
-    )
-    singles = src.months("labours", first, last).groupBy("UniqPregID", "RPStartDate").agg(
-        F.max(F.col("BirthsPerLabandDel") == 1).alias("_singleton")
-    )
-    rows = babies.join(broadcast_small(latest.select("UniqSubmissionID", "merged_provider")), "UniqSubmissionID").join(
-        singles, ["UniqPregID", "RPStartDate"], "left"
-    )
-    rates = _series_rates()
-    flags = []
-    for i, (num, den) in enumerate(rates.values()):
-        flags += [F.coalesce(num, F.lit(False)).cast("int").alias(f"_n{i}"), F.coalesce(den, F.lit(False)).cast("int").alias(f"_d{i}")]
-    names = [c for i in range(len(rates)) for c in (f"_n{i}", f"_d{i}")]
-    per_baby = rows.select("RPStartDate", "merged_provider", "Person_ID_Baby", *flags).groupBy(
-        "RPStartDate", "merged_provider", "Person_ID_Baby"
-    ).agg(*[F.max(c).alias(c) for c in names])
-    summed = per_baby.groupBy("RPStartDate", "merged_provider").agg(*[F.sum(c).alias(c) for c in names])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("Indicator"), F.col(f"_n{i}").cast("long").alias("numerator"), F.col(f"_d{i}").cast("long").alias("denominator"))
-        for i, n in enumerate(rates)
-    ]))
-    submitted = latest.select("RPStartDate", "merged_provider").distinct()
-    out = summed.select("RPStartDate", "merged_provider", stacked.alias("_s")).select("RPStartDate", "merged_provider", "_s.*")
-    grid = submitted.select("RPStartDate", "merged_provider", F.explode(F.array(*[F.lit(n) for n in rates])).alias("Indicator"))
-    return grid.join(out, ["RPStartDate", "merged_provider", "Indicator"], "left").select(
-        "RPStartDate", F.col("merged_provider").alias("Org_Code"), "Indicator",
-        F.coalesce("numerator", F.lit(0)).cast("long").alias("numerator"),
-        F.coalesce("denominator", F.lit(0)).cast("long").alias("denominator"),
-    )
-
-
 def running_rate_frame(src: Sources, rp: Period, since: Period) -> DataFrame:
     """100 x summed numerators over summed denominators per provider and indicator, expanding from ``since``."""
-    series = monthly_series(src, since, rp)
+    series = rate_series(src, since, rp)
     w = Window.partitionBy("Org_Code", "Indicator").orderBy("RPStartDate").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.select(
         "RPStartDate", "Org_Code", "Indicator", "numerator", "denominator",
@@ -92,7 +40,7 @@ def peer_statistics_frame(src: Sources, rp: Period, since: Period) -> DataFrame:
     positive numerators only, -1 when none is positive; 'k of n' counts providers
     with a positive denominator among those that submitted.
     """
-    series = monthly_series(src, since, rp)
+    series = rate_series(src, since, rp)
     peers = orgs.peer_group_asof(src.org_units, src.org_links, rp).select(
         F.col("trust_code").alias("Org_Code"), F.coalesce("peer_group_code", "peer_group_name").alias("peer_group")
     )

@@ -31,6 +31,7 @@ from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PRO
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans.common import code_int, in_month
 from natalstat.plans.readings import bmi_rows, co_reading_rows
+from natalstat.plans.risk import risk_factors
 from natalstat.sources.tables import Sources
 
 UNIT_PREGNANCY = ["Person_ID_Mother", "UniqPregID"]
@@ -491,14 +492,8 @@ def induction_frame(src: Sources, rp: Period) -> DataFrame:
     return publish_gated(src, rp, flagged, {"Induction_Of_Labour": induced}, UNIT_PREGNANCY)
 
 
-# Risk factors for aspirin in pregnancy that the tables carry, with their weights: no
-# previous births, mother 40 or older at the agreed due date, BMI of 35 or more within
-# six days of the first booking appointment. Each weighs one; a pregnancy qualifies
-# with a total of at least two.
+# A pregnancy qualifies for aspirin with a total weight of risk factors of at least two.
 ASPIRIN_MIN_SCORE = 2
-ASPIRIN_AGE_MONTHS = 480
-ASPIRIN_BMI = 35.0
-ASPIRIN_BMI_DAYS = 6
 
 
 def aspirin_cohort(src: Sources, rp: Period, day: int = 119) -> DataFrame:
@@ -518,38 +513,16 @@ def aspirin_cohort(src: Sources, rp: Period, day: int = 119) -> DataFrame:
 
 
 def aspirin_scores(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
-    """Risk score per cohort pregnancy from its booking history, mother and BMI readings to date.
-
-    Every history table is first restricted to the cohort's pregnancies (a semi join on
-    the pregnancy key), then reduced to one flag per pregnancy, so nothing multiplies.
-    """
+    """Risk score per cohort pregnancy: the weights of its risk factors, each counted once."""
+    factors = risk_factors(src, rp, cohort).groupBy(*UNIT_PREGNANCY).agg(F.sum("weight").alias("_score"))
     keys = cohort.select(*UNIT_PREGNANCY).distinct()
-    history = src.up_to("bookings", rp).join(keys, UNIT_PREGNANCY, "left_semi")
-    first_birth = history.where((F.col("PreviousLiveBirths") + F.col("PreviousStillBirths")) == 0).select(*UNIT_PREGNANCY).distinct()
-    mothers = src.up_to("mothers", rp).select("Person_ID_Mother", "UniqSubmissionID", "PersonBirthDateMother")
-    older = history.join(mothers, ["Person_ID_Mother", "UniqSubmissionID"]).where(
-        F.col("EDDAgreed") >= F.add_months(F.col("PersonBirthDateMother"), ASPIRIN_AGE_MONTHS)
-    ).select(*UNIT_PREGNANCY).distinct()
-    first_app = history.where(F.col("AntenatalAppDate").isNotNull()).groupBy(*UNIT_PREGNANCY).agg(
-        F.min("AntenatalAppDate").alias("_first_app")
-    )
-    contacts = src.up_to("contacts", rp).join(keys, UNIT_PREGNANCY, "left_semi").select(
-        "Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID", "CContactDate"
-    )
-    readings = bmi_rows(
-        src.up_to("contact_activities", rp).where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT)).join(
-            keys, UNIT_PREGNANCY, "left_semi"
-        )
-    ).where(F.col("bmi") >= ASPIRIN_BMI)
-    high_bmi = readings.join(contacts, ["Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID"]).join(
-        first_app, UNIT_PREGNANCY
-    ).where(F.abs(F.datediff("CContactDate", "_first_app")) <= ASPIRIN_BMI_DAYS).select(*UNIT_PREGNANCY).distinct()
-    score = F.lit(0)
-    out = keys
-    for name, flags in (("_first_birth", first_birth), ("_older", older), ("_high_bmi", high_bmi)):
-        out = out.join(flags.withColumn(name, F.lit(1)), UNIT_PREGNANCY, "left")
-        score = score + F.coalesce(F.col(name), F.lit(0))
-    return out.select(*UNIT_PREGNANCY, "_first_birth", "_older", "_high_bmi", score.alias("risk_score"))
+    return keys.join(factors, UNIT_PREGNANCY, "left").select(*UNIT_PREGNANCY, F.coalesce("_score", F.lit(0)).alias("risk_score"))
+
+
+def pre_eclampsia_risk_factors(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
+    """Every risk factor for pre-eclampsia of the pregnancies that reach 17 weeks in the month, with its weight."""
+    src, rp = Sources(spark, source_dir), resolve_period(spark, source_dir, rp)
+    return risk_factors(src, rp, aspirin_cohort(src, rp))
 
 
 def publish_gated(
@@ -598,23 +571,33 @@ def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
     return publish_gated(src, rp, scored, {"Aspirin_MeetCriteria": flag}, UNIT_PREGNANCY, remap=False)
 
 
-def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:
-    """BMI band per pregnancy of the day-``day`` cohort from readings dated by the milestone; the highest band wins."""
-    cohort = milestone_cohort(src, rp, day)
-    keys = cohort.select(*PREGNANCY)
-    contacts = src.up_to("contacts", rp).join(keys, list(PREGNANCY), "left_semi").select(
-        "Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID", "CContactDate"
-    )
-    measured = src.up_to("contact_activities", rp).where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT))
-    values = bmi_rows(measured.join(keys, list(PREGNANCY), "left_semi"))
-    dated = values.join(contacts, ["Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID"]).where(F.col("bmi").isNotNull())
+def bmi_evidence(src: Sources, rp: Period, keys: DataFrame) -> DataFrame:
+    """Dated BMI bands (ordinals from 1) of the pregnancies ``keys``, from readings, contact findings and diagnoses."""
     bmi = F.col("bmi")
     ordinal = F.lit(len(BMI_CUTS) + 1)
     for i in range(len(BMI_CUTS) - 1, -1, -1):
         ordinal = F.when(bmi < BMI_CUTS[i], i + 1).otherwise(ordinal)
-    evidence = cohort.select(*PREGNANCY, "milestone_date").join(dated, list(PREGNANCY)).where(
-        F.col("CContactDate") <= F.col("milestone_date")
-    ).groupBy(*PREGNANCY).agg(F.max(ordinal).alias("band_ordinal"))
+    coded = F.create_map(*[F.lit(x) for pair in codes.BMI_BAND_CODES.items() for x in pair])
+    contact = [*PREGNANCY, "CareConID", "UniqSubmissionID"]
+    of_keys = {t: src.up_to(t, rp).join(keys, list(PREGNANCY), "left_semi") for t in ("contacts", "contact_activities", "mother_records")}
+    readings = bmi_rows(of_keys["contact_activities"]).where(bmi.isNotNull()).select(*contact, ordinal.alias("band_ordinal"))
+    findings = of_keys["contact_activities"].select(*contact, coded[F.col("FindingCode")].alias("band_ordinal"))
+    dated = readings.unionByName(findings).where(F.col("band_ordinal").isNotNull()).join(of_keys["contacts"].select(*contact, "CContactDate"), contact)
+    diagnoses = of_keys["mother_records"].where(F.col("SourceTable") == "MSD106")
+    return dated.select(*PREGNANCY, F.col("CContactDate").alias("evidence_date"), "band_ordinal").unionByName(
+        diagnoses.select(*PREGNANCY, F.col("DiagDate").alias("evidence_date"), coded[F.col("Diag")].alias("band_ordinal"))
+    ).where(F.col("band_ordinal").isNotNull())
+
+
+def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:
+    """BMI band per pregnancy of the day-``day`` cohort from evidence dated by the milestone; the highest band wins.
+
+    Evidence is a reading at a contact, a contact's finding or a diagnosis.
+    """
+    cohort = milestone_cohort(src, rp, day)
+    evidence = cohort.select(*PREGNANCY, "milestone_date").join(bmi_evidence(src, rp, cohort.select(*PREGNANCY)), list(PREGNANCY)).where(
+        F.col("evidence_date") <= F.col("milestone_date")
+    ).groupBy(*PREGNANCY).agg(F.max("band_ordinal").alias("band_ordinal"))
     labels = F.create_map(*[x for i, name in enumerate(BMI_BAND_LABELS) for x in (F.lit(i + 1), F.lit(name))])
     return cohort.select("OrgCodeProvider", *PREGNANCY, "milestone_date").join(evidence, list(PREGNANCY), "left").withColumn(
         "bmi_band", labels[F.col("band_ordinal")]

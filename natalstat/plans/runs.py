@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,49 +33,63 @@ MEASURE_LEVEL_ORDER = [NATIONAL, SYSTEM_LEVEL, PEER_LEVEL, REGION_LEVEL, PROVIDE
 
 
 def _long(df: DataFrame, family: str) -> DataFrame:
-    """Unpivot a measure frame with rounded counts and a rate to Numerator, Denominator and Rate rows."""
-    values = F.array(
-        F.struct(F.lit("Numerator").alias("Currency"), F.col("numerator_rounded").cast("string").alias("Value")),
-        F.struct(F.lit("Denominator").alias("Currency"), F.col("denominator_rounded").cast("string").alias("Value")),
-        F.struct(F.lit("Rate").alias("Currency"), F.coalesce(F.col("rate").cast("string"), F.lit("0")).alias("Value")),
-    )
-    return df.select(F.lit(family).alias("IndicatorFamily"), "Indicator", "Org_Level", "Org_Code", F.explode(values).alias("_v")).select(
-        "IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "_v.Currency", "_v.Value"
-    )
+    """Numerator, Denominator, Rate and, where given, Result rows of a measure frame with rounded counts.
+
+    Families that mark rates ('Low DQ', 'DNS') have them in ``rate_text``, which is published instead of the number.
+    """
+    shown = F.coalesce(F.col("rate").cast("string"), F.lit("0"))
+    if "rate_text" in df.columns:
+        shown = F.coalesce("rate_text", shown)
+    pairs = {"Numerator": F.col("numerator_rounded").cast("string"), "Denominator": F.col("denominator_rounded").cast("string"), "Rate": shown}
+    if "Result" in df.columns:
+        pairs["Result"] = F.col("Result")
+    values = F.array(*[F.struct(F.lit(name).alias("Currency"), value.alias("Value")) for name, value in pairs.items()])
+    rows = df.select(F.lit(family).alias("IndicatorFamily"), "Indicator", "Org_Level", "Org_Code", F.explode(values).alias("_v"))
+    return rows.select("IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "_v.Currency", "_v.Value").where(F.col("Value").isNotNull())
+
+
+def _clinical_rows(src: Sources, rp: Period) -> DataFrame:
+    facts = cqim.Facts(src, rp)
+    dq = facts.dq()
+    return cqim.dq_rows(dq).unionByName(cqim.rate_rows(facts, cqim.rate_specs(), dq))
+
+
+# The measure families of the file: name (none if the rows are long already) and the job that counts them.
+FAMILIES = [
+    ("NMPA_Birth_Modes", births.birth_modes_frame),
+    ("SBL", births.sbl_preterm_births_frame),
+    ("SBL", readings.sbl_co_at_booking_frame),
+    ("SBL", readings.sbl_co_at_36_weeks_frame),
+    ("Spontaneous_Cephalic", measures.spontaneous_cephalic_frame),
+    ("Induction_Of_Labour", measures.induction_frame),
+    ("Birth_Settings", measures.birth_settings_frame),
+    ("Birth_Transfers", measures.birth_transfers_frame),
+    ("SBL", measures.small_fetus_frame),
+    ("SBL", measures.reduced_movement_frame),
+    ("Aspirin", measures.aspirin_frame),
+    ("Safeguarding", measures.safeguarding_frame),
+    ("Family_Nurse", measures.family_nurse_frame),
+    ("Smokefree_Pregnancy", measures.smokefree_frame),
+    ("BMI", measures.bmi_completeness_frame),
+    ("BMI", measures.bmi_distribution_frame),
+    (None, lambda src, rp: continuity.continuity_frame(src, rp).withColumn("IndicatorFamily", F.lit("CoC"))),
+    (None, lambda src, rp: continuity.care_plan_frame(src, rp).withColumn("IndicatorFamily", F.lit("PCP"))),
+    (None, _clinical_rows),
+]
 
 
 def month_measures(src: Sources, rp: Period) -> DataFrame:
-    """Every measure family's long rows for one month (without the period and status columns)."""
-    parts = [
-        _long(births.birth_modes_frame(src, rp), "NMPA_Birth_Modes"),
-        _long(births.sbl_preterm_births_frame(src, rp), "SBL"),
-        _long(readings.sbl_co_at_booking_frame(src, rp), "SBL"),
-        _long(readings.sbl_co_at_36_weeks_frame(src, rp), "SBL"),
-        _long(measures.spontaneous_cephalic_frame(src, rp), "Spontaneous_Cephalic"),
-        _long(measures.induction_frame(src, rp), "Induction_Of_Labour"),
-        _long(measures.birth_settings_frame(src, rp), "Birth_Settings"),
-        _long(measures.birth_transfers_frame(src, rp), "Birth_Transfers"),
-        _long(measures.small_fetus_frame(src, rp), "SBL"),
-        _long(measures.reduced_movement_frame(src, rp), "SBL"),
-        _long(measures.aspirin_frame(src, rp), "Aspirin"),
-        _long(measures.safeguarding_frame(src, rp), "Safeguarding"),
-        _long(measures.family_nurse_frame(src, rp), "Family_Nurse"),
-        _long(measures.smokefree_frame(src, rp), "Smokefree_Pregnancy"),
-        _long(measures.bmi_completeness_frame(src, rp), "BMI"),
-        _long(measures.bmi_distribution_frame(src, rp), "BMI"),
-        continuity.continuity_frame(src, rp).select(
-            F.lit("CoC").alias("IndicatorFamily"), "Indicator", "Org_Level", "Org_Code", "Currency", "Value"
-        ),
-        continuity.care_plan_frame(src, rp).select(
-            F.lit("PCP").alias("IndicatorFamily"), "Indicator", "Org_Level", "Org_Code", "Currency", "Value"
-        ),
-    ]
-    facts = cqim.Facts(src, rp)
-    dq = facts.dq()
-    parts.append(cqim.dq_rows(dq).unionByName(cqim.rate_rows(facts, cqim.rate_specs(), dq)).select(
-        "IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value"
-    ))
-    return reduce(DataFrame.unionByName, parts)
+    """Every measure family's long rows for one month (without the period and status columns).
+
+    A family's rows are written before the next family is planned: they are few, while the plans and broadcasts
+    of all families together would not fit in the driver's memory.
+    """
+    folder = stores.new_folder(src.spark, "families")
+    for number, (family, job) in enumerate(FAMILIES):
+        rows = job(src, rp)
+        rows = _long(rows, family) if family else rows.select("IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value")
+        rows.coalesce(1).write.parquet(f"{folder}/part={number}")
+    return src.spark.read.parquet(folder).drop("part")
 
 
 def measures_file_frame(src: Sources, rp: Period) -> DataFrame:

@@ -187,6 +187,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "mother_records": _record(
         "MotherRecord_ID",
         ("SourceTable", S),
+        ("OrgCodeGMPMother", S),
+        ("OrgIDSubICBLocGP", S),
+        ("StartDateGMPReg", D),
+        ("EndDateGMPReg", D),
+        ("CCGResponsibilityMother", S),
+        ("UltrasoundDate", D),
+        ("NoFetusesDatingUltrasound", I),
         ("CareActIDMother", S),
         ("CompDate", D),
         ("ToolTypeSNOMED", S),

@@ -68,3 +68,48 @@ def test_aspirin_scores_and_numerator(spark, scratch):
     assert got[("Provider", "R2")] == (0, 1, "Fail")
     # Roll-ups count passing providers only.
     assert got[("National", "ALL")][:2] == (2, 5)
+
+
+def test_every_kind_of_risk_factor_counts_once(spark, scratch):
+    # Made-up codes and pregnancies; D1 is listed as a diagnosis only, H1 as history only.
+    listed = [("D1", "Chronic disease", "MSD106", 2.0), ("D1", "Second area", "MSD106", 2.0), ("H1", "Hypertension before", "MSD107", 2.0), ("F1", "Family history", "MSD108", 1.0)]
+    lists = [dict(ListName="risk_factor_codes", Code=c, Item=i, Text=t, Number=n) for c, i, t, n in listed]
+    evidence = {
+        "P1": dict(SourceTable="MSD106", Diag="D1"),
+        "P2": dict(SourceTable="MSD107", PrevDiag="H1"),
+        "P3": dict(SourceTable="MSD108", Situation="F1"),
+        "P4": dict(SourceTable="MSD103", NoFetusesDatingUltrasound=2),
+        "P5": dict(SourceTable="MSD106", Diag="408512008", DiagDate=d("2023-05-26")),
+        "P6": dict(SourceTable="MSD107", PrevDiag="D1"),
+        "P7": dict(SourceTable="MSD106", Diag="408512008", DiagDate=d("2023-05-27")),
+        "P8": dict(SourceTable="MSD106", Diag="D1 "),
+    }
+    bookings = [_booking(i, f"M{p}", p, "2023-05-20", 100, PreviousLiveBirths=1, PreviousStillBirths=0) for i, p in enumerate(evidence, 1)]
+    records = [record("MotherRecord_ID", 10 * i + k, mother=f"M{p}", UniqPregID=p, **row) for i, (p, row) in enumerate(evidence.items()) for k in (0, 1)]
+    contact = record("MSD201_ID", 1, mother="MP8", UniqPregID="P8", CareConID="C", CContactDate=d("2023-05-14"))
+    finding = record("MSD202_ID", 1, mother="MP8", UniqPregID="P8", CareConID="C", CareActIDMother="A", FindingCode="408512008")
+    tables = {"submissions": [submission(1)], "bookings": bookings, "mother_records": records, "reference_lists": lists, "contacts": [contact], "contact_activities": [finding]}
+    folder = write_tables(spark, scratch, tables)
+    rows = measures.pre_eclampsia_risk_factors(spark, folder, RP).collect()
+    assert sorted((r.UniqPregID, r.factor, r.weight) for r in rows) == [
+        ("P1", "Chronic disease", 2), ("P1", "Second area", 2), ("P2", "Hypertension before", 2), ("P3", "Family history", 1),
+        ("P4", "Multiple pregnancy", 1), ("P5", "BMI 35 or over", 1), ("P8", "BMI 35 or over", 1),
+    ]
+    src = Sources(spark, folder)
+    scores = {r.UniqPregID: r.risk_score for r in measures.aspirin_scores(src, PERIOD, measures.aspirin_cohort(src, PERIOD)).collect()}
+    assert scores == {"P1": 4, "P2": 2, "P3": 1, "P4": 1, "P5": 1, "P6": 0, "P7": 0, "P8": 1}
+
+
+def test_highest_bmi_band_of_any_evidence_wins(spark, scratch):
+    # Made-up pregnancies that reach day 105 on 15 June: a reading of 27, a finding and a diagnosis.
+    bookings = [_booking(i, f"M{i}", f"P{i}", "2023-05-21", 80) for i in range(1, 6)]
+    contacts, activities = zip(*(_bmi_contact(i, f"M{i}", f"P{i}", "2023-06-10", "27") for i in range(1, 5)), strict=True)
+    late = record("MSD201_ID", 9, mother="M3", UniqPregID="P3", CareConID="C9", CContactDate=d("2023-06-20"))
+    findings = [
+        record("MSD202_ID", 20 + i, mother=f"M{i}", UniqPregID=f"P{i}", CareConID=c, CareActIDMother=f"B{i}", FindingCode=code)
+        for i, c, code in ((1, "C1", "162864005"), (2, "C2", "412768003"), (3, "C9", "408512008"))
+    ]
+    diagnosis = record("MotherRecord_ID", 1, mother="M4", UniqPregID="P4", SourceTable="MSD106", Diag="408512008", DiagDate=d("2023-06-01"))
+    tables = {"submissions": [submission(1)], "bookings": bookings, "contacts": [*contacts, late], "contact_activities": [*activities, *findings], "mother_records": [diagnosis]}
+    bands = measures.bmi_band_frame(Sources(spark, write_tables(spark, scratch, tables)), PERIOD).collect()
+    assert {r.UniqPregID: r.bmi_band for r in bands} == {"P1": "30 to 39.9", "P2": "25 to 29.9", "P3": "25 to 29.9", "P4": "40 or more", "P5": None}
