@@ -119,3 +119,23 @@ def apgar_five_minutes(activities: DataFrame, babies: DataFrame) -> DataFrame:
             F.expr("try_cast(ApgarScore as double)").alias("ApgarScore"),
         )
     )
+
+
+def weight_and_apgar(babies: DataFrame, activities: DataFrame) -> DataFrame:
+    """Adds ``birthweight_grams`` and ``ApgarScore`` (at five minutes) to ``babies`` from the activities of the same submission.
+
+    A usable weight is a number of 0 or more in g or kg, recorded as birth weight or as weight on the birth date;
+    the newest activity's counts, then the heaviest. Of the scores, that of the lowest activity id counts, whether or
+    not it is a possible one.
+    """
+    key = ["UniqSubmissionID", "Person_ID_Baby"]
+    value, unit = F.col("ObsValue").try_cast("double"), F.upper("UCUMUnit")
+    grams = F.when(unit == "G", F.round(value)).when(unit.isin("KG", "KILOGRAMS"), F.round(value * 1000))
+    on_birth_date = F.col("ObsCode").isin(*BODY_WEIGHT_CODES) & (F.col("ClinInterDateBaby") == F.col("PersonBirthDateBaby"))
+    weighed = activities.where(F.col("ObsCode").isin(*BIRTH_WEIGHT_CODES, *BODY_WEIGHT_CODES)).join(
+        babies.select(*key, "PersonBirthDateBaby").distinct(), key
+    ).where((F.col("ObsCode").isin(*BIRTH_WEIGHT_CODES) | on_birth_date) & (value >= 0) & grams.isNotNull())
+    weights = pick_latest(weighed.select(*key, "MSD405_ID", grams.alias("birthweight_grams")), key, [F.desc("MSD405_ID"), F.desc("birthweight_grams")])
+    scored = activities.where(F.col("MasterSnomedCTObsCode") == APGAR_5_MINUTES).withColumn("ApgarScore", F.col("ApgarScore").try_cast("double"))
+    scores = pick_latest(scored, key, ["CareActIDBaby", F.desc("MSD405_ID"), F.asc_nulls_last("ApgarScore")])
+    return babies.join(weights.select(*key, "birthweight_grams"), key, "left").join(scores.select(*key, "ApgarScore"), key, "left")

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
 from natalstat.functions.rounding import round5
+from natalstat.operators import commissioners
 from natalstat.operators import deliveries as delivery_ops
 from natalstat.operators import derivations as smoking
 from natalstat.operators import organisations as orgs
+from natalstat.operators.babies import weight_and_apgar
 from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL
 from natalstat.operators.sizing import broadcast_small
-from natalstat.operators.versions import latest_submission_ids
+from natalstat.operators.versions import latest_submission_ids, pick_latest
 from natalstat.plans.common import in_month, upper_trim
 from natalstat.plans.submissions import CARE_PLAN_TYPES
 from natalstat.sources.tables import Sources
@@ -115,7 +117,7 @@ def mother_locality_frame(src: Sources, rp: Period) -> DataFrame:
 
     The local authority comes from the mother's demographic row in the submission,
     the booking site from her latest booking row, the delivery site from her latest
-    baby row. The tables carry no GP registration, so the commissioner is 'Unknown'.
+    baby row, the commissioner from her newest current practice registration.
     Codes without a value are labelled 'Unknown'.
     """
     mothers = _latest(src, "mothers", rp)
@@ -137,9 +139,13 @@ def mother_locality_frame(src: Sources, rp: Period) -> DataFrame:
         _latest(src, "babies", rp).withColumn("_n", F.row_number().over(wd)).where("_n = 1")
         .select("UniqSubmissionID", "Person_ID_Mother", F.upper(F.trim("OrgSiteIDActualDelivery")).alias("delivery_site_code"))
     )
+    pair = ["UniqSubmissionID", "Person_ID_Mother"]
+    registered = commissioners.registrations(_latest(src, "mother_records", rp))
+    registered = pick_latest(registered, pair, [F.desc_nulls_last("started"), F.desc("row")])
+    registered = commissioners.with_names(registered, src.reference_lists).select(*pair, "commissioner", "commissioner_name")
     names = org_name_lookup(src, rp)
     out = (
-        la.join(booking_site, ["UniqSubmissionID", "Person_ID_Mother"], "left")
+        la.join(registered, pair, "left").join(booking_site, ["UniqSubmissionID", "Person_ID_Mother"], "left")
         .join(delivery_site, ["UniqSubmissionID", "Person_ID_Mother"], "left")
         .join(broadcast_small(names.withColumnRenamed("org_code", "booking_site_code").withColumnRenamed("org_name", "booking_site_name")),
               "booking_site_code", "left")
@@ -151,8 +157,8 @@ def mother_locality_frame(src: Sources, rp: Period) -> DataFrame:
         "UniqSubmissionID",
         "OrgCodeProvider",
         "Person_ID_Mother",
-        unknown.alias("commissioner_code"),
-        unknown.alias("commissioner_name"),
+        F.coalesce("commissioner", unknown).alias("commissioner_code"),
+        F.coalesce("commissioner_name", unknown).alias("commissioner_name"),
         F.coalesce(F.nullif("la_code", F.lit("")), unknown).alias("la_code"),
         F.coalesce(F.nullif("la_code", F.lit("")), unknown).alias("la_name"),
         F.coalesce("booking_site_code", unknown).alias("booking_site_code"),
@@ -169,15 +175,7 @@ def booking_base(src: Sources, rp: Period) -> DataFrame:
     mothers = _latest(src, "mothers", rp).select(
         "UniqSubmissionID", "Person_ID_Mother", "EthnicCategoryMother", "Rank_IMD_Decile_2015", "LSOAMother2011", "PostcodeDistrictMother"
     ).dropDuplicates(["UniqSubmissionID", "Person_ID_Mother", "EthnicCategoryMother", "Rank_IMD_Decile_2015", "LSOAMother2011", "PostcodeDistrictMother"])
-    contact_key = ["UniqSubmissionID", "UniqPregID", "CareConID"]
-    co = (
-        src.month("contacts", rp).select(*contact_key, "CContactDate")
-        .join(src.month("contact_activities", rp).where(F.col("COMonReading").isNotNull()).select(*contact_key, "COMonReading"), contact_key)
-        .select("UniqSubmissionID", "UniqPregID", F.col("CContactDate").alias("AntenatalAppDate"), "COMonReading")
-    )
-    rows = bookings.join(mothers, ["UniqSubmissionID", "Person_ID_Mother"]).join(
-        co, ["UniqSubmissionID", "UniqPregID", "AntenatalAppDate"], "left"
-    )
+    rows = bookings.join(mothers, ["UniqSubmissionID", "Person_ID_Mother"])
     age = F.col("AgeAtBookingMother")
     plb, psb, pcs = F.col("PreviousLiveBirths"), F.col("PreviousStillBirths"), F.col("PreviousCaesareanSections")
     imd = F.trim("Rank_IMD_Decile_2015")
@@ -205,35 +203,41 @@ def booking_base(src: Sources, rp: Period) -> DataFrame:
     return _with_geography(src, rp, rows, "Person_ID_Mother", "OrgSiteIDBooking", dims, mean_col=age)
 
 
-def birth_base(src: Sources, rp: Period, birth_weights: DataFrame | None = None, apgar: DataFrame | None = None) -> DataFrame:
-    """Babies born in the month in the latest submissions, banded.
+# Bands of birth weight in grams.
+WEIGHT_BANDS = [(1, 1499, "Under 1500g"), (1500, 1999, "1500g to 1999g"), (2000, 2499, "2000g to 2499g"),
+                (2500, 2999, "2500g to 2999g"), (3000, 3499, "3000g to 3499g"), (3500, 3999, "3500g to 3999g"),
+                (4000, 4999, "4000g to 4999g"), (5000, 9998, "5000g and over")]
+APGAR_BANDS = [(0, 6, "0 to 6"), (7, 10, "7 to 10")]
+TERM = (259, 315)
 
-    Birth weight and five-minute Apgar come from baby activities when supplied
-    (``Person_ID_Baby, UniqSubmissionID`` with ``birthweight_grams`` / ``ApgarScore``);
-    without them those dimensions are 'Missing'.
-    """
+
+def births_in_month(src: Sources, rp: Period) -> DataFrame:
+    """Babies of the latest submissions born in the month, with their weight and five-minute Apgar score."""
     babies = _latest(src, "babies", rp).where(in_month("PersonBirthDateBaby", rp))
-    if birth_weights is not None:
-        babies = babies.join(birth_weights.select("UniqSubmissionID", "Person_ID_Baby", "birthweight_grams"), ["UniqSubmissionID", "Person_ID_Baby"], "left")
-    else:
-        babies = babies.withColumn("birthweight_grams", F.lit(None).cast("long"))
-    if apgar is not None:
-        babies = babies.join(apgar.select("UniqSubmissionID", "Person_ID_Baby", "ApgarScore"), ["UniqSubmissionID", "Person_ID_Baby"], "left")
-    else:
-        babies = babies.withColumn("ApgarScore", F.lit(None).cast("double"))
+    return weight_and_apgar(babies, _latest(src, "baby_activities", rp))
+
+
+def term_birth_bands(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
+    """Weight and five-minute Apgar band of every baby born at term in the month, one row per baby."""
+    births = births_in_month(*_src_rp(spark, source_dir, rp)).where(F.col("GestationLengthBirth").between(*TERM))
+    births = pick_latest(births, ["Person_ID_Baby"], [F.desc("UniqSubmissionID"), F.desc("MSD401_ID")])
+    return births.select(
+        "Person_ID_Baby", _band(F.col("birthweight_grams"), WEIGHT_BANDS).alias("weight_band"), _band(F.col("ApgarScore"), APGAR_BANDS).alias("apgar_band")
+    )
+
+
+def birth_base(src: Sources, rp: Period) -> DataFrame:
+    """Babies born in the month in the latest submissions, banded; weight and Apgar bands are of term births only."""
+    babies = births_in_month(src, rp)
     gest = F.col("GestationLengthBirth")
-    term = gest.between(259, 315)
+    term = gest.between(*TERM)
     weight = F.col("birthweight_grams")
-    weight_bands = [(1, 1499, "Under 1500g"), (1500, 1999, "1500g to 1999g"), (2000, 2499, "2000g to 2499g"),
-                    (2500, 2999, "2500g to 2999g"), (3000, 3499, "3000g to 3499g"), (3500, 3999, "3500g to 3999g"),
-                    (4000, 4999, "4000g to 4999g"), (5000, 9998, "5000g and over")]
     dims = {
         "TotalBabies": F.lit("Total"),
-        "ApgarScore5TermGroup7": F.when(term & F.col("ApgarScore").between(0, 6), "0 to 6")
-        .when(term & F.col("ApgarScore").between(7, 10), "7 to 10").otherwise(MISSING),
+        "ApgarScore5TermGroup7": F.when(term, _band(F.col("ApgarScore"), APGAR_BANDS)).otherwise(MISSING),
         "BabyFirstFeedBreastMilkStatus": F.when(F.col("BabyFirstFeedIndCode").isin("01", "02"), "Maternal or Donor Breast Milk")
         .when(F.col("BabyFirstFeedIndCode") == "03", "Not Breast Milk").otherwise(MISSING),
-        "BirthweightTermGroup": F.when(term, _band(weight, weight_bands)).otherwise(MISSING),
+        "BirthweightTermGroup": F.when(term, _band(weight, WEIGHT_BANDS)).otherwise(MISSING),
         "BirthWeightTermGroup2500": F.when(term & weight.between(1, 2499), "Under 2500g")
         .when(term & weight.between(2500, 9998), "2500g and over").otherwise(MISSING),
         "GestationLengthBirth": _band(gest, BIRTH_GESTATION_BANDS),
@@ -455,6 +459,20 @@ def delivery_counts(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
     return delivery_counts_frame(*_src_rp(spark, source_dir, rp))
 
 
+def bookings_by_commissioner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Women booked in every month by the commissioner responsible for them; one registered with several counts under each."""
+    src = Sources(spark, source_dir)
+    latest = src.submissions.groupBy("OrgCodeProvider", "RPStartDate").agg(F.max("UniqSubmissionID").alias("UniqSubmissionID"))
+    latest = broadcast_small(latest.select("UniqSubmissionID"))
+    booked = src.bookings.join(latest, "UniqSubmissionID", "left_semi").where(
+        F.col("AntenatalAppDate").between(F.col("RPStartDate"), F.last_day("RPStartDate"))
+    ).select("RPStartDate", "UniqSubmissionID", "RecordNumber", "Person_ID_Mother")
+    registered = commissioners.registrations(src.mother_records).select("UniqSubmissionID", "RecordNumber", "commissioner")
+    rows = booked.join(registered, ["UniqSubmissionID", "RecordNumber"], "left").withColumn("commissioner", F.coalesce("commissioner", F.lit(UNKNOWN)))
+    women = rows.groupBy("RPStartDate", "commissioner").agg(round5(F.count_distinct("Person_ID_Mother")).alias("women"))
+    return commissioners.with_names(women, src.reference_lists).select("RPStartDate", "commissioner", F.col("commissioner_name").alias("name"), "women")
+
+
 def monthly_counts_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
     """The monthly counts file, rounded and ordered; counts before rounding stay inside."""
     return monthly_counts_frame(*_src_rp(spark, source_dir, rp)).drop("Value")

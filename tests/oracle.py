@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = (
     "org_units", "org_links", "annual_deliveries", "submissions", "mothers", "bookings",
     "care_plans", "contacts", "contact_activities", "labours", "labour_activities", "babies",
+    "baby_activities", "mother_records", "reference_lists", "validation_log",
 )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from natalstat.plans import births, organisations, pregnancies, readings, submissions
+from natalstat.plans import births, counts, measures, organisations, pregnancies, readings, submissions
 from natalstat.plans.common import reference_sql
 from tests.oracle import assert_same, run_sql
 
@@ -32,6 +32,9 @@ PLANS = {
     "sbl_co_at_booking": readings.sbl_co_at_booking,
     "sbl_co_at_36_weeks": readings.sbl_co_at_36_weeks,
     "bmi_at_contact": readings.bmi_at_contact,
+    "bookings_by_commissioner": counts.bookings_by_commissioner,
+    "term_birth_bands": counts.term_birth_bands,
+    "pre_eclampsia_risk_factors": measures.pre_eclampsia_risk_factors,
 }
 
 
