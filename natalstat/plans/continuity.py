@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
-from natalstat.functions.rounding import format_number, rate, round5
+from natalstat.functions.rounding import format_number
 from natalstat.operators import organisations as orgs
 from natalstat.operators.cohorts import PREGNANCY, milestone_cohort, plan_asof
-from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL, level_counts
-from natalstat.operators.sizing import broadcast_small
+from natalstat.operators.gates import FAIL, PASS, provider_gate
+from natalstat.operators.publish import PROVIDER, level_counts, with_rounding
+from natalstat.operators.rollups import DEPRIVATION_CATEGORIES, add_up, equity_counts, parents
+from natalstat.operators.versions import pick_latest
 from natalstat.plans.pregnancies import ethnic_group, latest_mother_rows
 from natalstat.sources.tables import Sources
 
@@ -88,6 +90,18 @@ def _merged(src: Sources, rp: Period, df: DataFrame) -> DataFrame:
     return orgs.merged_provider_map(src.org_links, df, rp)
 
 
+def with_demographics(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
+    """Adds ``ethnic_group`` and ``deprivation`` from the mother's latest demographic row at the merged provider."""
+    latest = _merged(src, rp, latest_mother_rows(src, rp).join(cohort.select("Person_ID_Mother").distinct(), "Person_ID_Mother", "left_semi"))
+    key = ["Person_ID_Mother", "merged_provider"]
+    one = pick_latest(latest, key, [F.desc("RPStartDate"), F.desc("RecordNumber"), F.desc("MSD001_ID")])
+    decile = F.expr("try_cast(trim(Rank_IMD_Decile_2015) as int)")
+    label = F.when(decile.between(1, 10), F.array(*map(F.lit, DEPRIVATION_CATEGORIES))[decile - 1])
+    known = one.select(*key, ethnic_group().alias("ethnic_group"), label.alias("deprivation"))
+    unknown = F.lit("Missing_Unknown")
+    return cohort.join(known, key, "left").withColumns({c: F.coalesce(c, unknown) for c in ("ethnic_group", "deprivation")})
+
+
 def _materialise(df: DataFrame) -> DataFrame:
     """Checkpoint a small per-pregnancy frame that several counts read, when a checkpoint folder is set."""
     from natalstat.session import checkpoint_dir
@@ -95,25 +109,8 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) is not None else df
 
 
-def _geo(src: Sources, rp: Period) -> DataFrame:
-    return orgs.trust_geography(src.org_units, src.org_links, rp).select(
-        F.col("trust_code").alias("merged_provider"), "system_code", "region_code",
-        F.coalesce("peer_group_code", "peer_group_name").alias("peer_group"),
-    )
-
-
-def _levels() -> list[tuple[str, Column]]:
-    return [
-        (PROVIDER, F.col("merged_provider")),
-        (SYSTEM_LEVEL, F.col("system_code")),
-        (REGION_LEVEL, F.col("region_code")),
-        (PEER_LEVEL, F.col("peer_group")),
-        (NATIONAL, F.lit(NATIONAL_CODE)),
-    ]
-
-
-def continuity_counts(src: Sources, rp: Period) -> DataFrame:
-    """Provider counts of the six continuity DQ measures and the two continuity rates."""
+def continuity_counts(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame]:
+    """Provider counts of the six continuity DQ measures and the two continuity rates, and the rates' pregnancies."""
     current = _materialise(_merged(src, rp, placed_cohort(src, rp)))
     lagged = _materialise(_merged(src, rp, placed_cohort(src, rp, LAG_MONTHS)))
     discharge = latest_discharge(src, rp, lagged)
@@ -168,99 +165,72 @@ def continuity_counts(src: Sources, rp: Period) -> DataFrame:
         for name, (den, num) in measures.items():
             counted = level_counts(frame, list(PREGNANCY), [(PROVIDER, F.col("merged_provider"))], {name: num}, den)
             parts.append(counted)
-    contact_rows = episode.drop("OrgCodeProvider").join(lagged.select(*PREGNANCY, "merged_provider"), list(PREGNANCY))
+    # An attended contact counts if a professional is named at one of its activities.
+    staffed = acts.where(F.col("CareProfLID").isNotNull()).select("UniqPregID", "CareConID").distinct().withColumn("_staffed", F.lit(True))
+    contact_rows = episode.drop("OrgCodeProvider").join(lagged.select(*PREGNANCY, "merged_provider"), list(PREGNANCY)).join(
+        staffed, ["UniqPregID", "CareConID"], "left"
+    )
     dq08 = contact_rows.groupBy("merged_provider").agg(
-        F.count_if(F.trim("AttendCode").isin(*ATTENDED)).alias("numerator"), F.count(F.lit(1)).alias("denominator")
+        F.count_if(F.trim("AttendCode").isin(*ATTENDED) & F.col("_staffed")).alias("numerator"), F.count(F.lit(1)).alias("denominator")
     ).select(F.lit(PROVIDER).alias("Org_Level"), F.col("merged_provider").alias("Org_Code"), F.lit("COCDQ08").alias("Indicator"),
              F.col("numerator").cast("long"), F.col("denominator").cast("long"))
     parts.append(dq08)
-    return reduce(DataFrame.unionByName, parts)
+    pregnancies = current.select(F.lit("COC_by_28weeks").alias("Indicator"), "merged_provider", *PREGNANCY, placed.alias("yes")).unionByName(
+        lag_rows.select(F.lit("COC_Receiving_Ongoing").alias("Indicator"), "merged_provider", *PREGNANCY, F.coalesce(ongoing, F.lit(False)).alias("yes"))
+    )
+    return reduce(DataFrame.unionByName, parts), pregnancies
 
 
 DQ_GATES = {"COC_by_28weeks": ("COCDQ04", "COCDQ05"), "COC_Receiving_Ongoing": ("COCDQ06", "COCDQ07", "COCDQ08", "COCDQ09")}
 
 
-def continuity_frame(src: Sources, rp: Period) -> DataFrame:
-    """Continuity-of-carer measures in long publication form.
+def _long_rows(df: DataFrame, withheld: Column | None = None) -> DataFrame:
+    """Numerator, Denominator, Rate and (where ``Result`` is given) Result rows; withheld ones show 0, 0 and 'Low DQ'."""
+    df = with_rounding(df)
+    hidden = F.lit(False) if withheld is None else withheld
+    shown = {
+        "Numerator": F.when(hidden, "0").otherwise(format_number("numerator_rounded")),
+        "Denominator": F.when(hidden, "0").otherwise(format_number("denominator_rounded")),
+        "Rate": F.when(hidden, "Low DQ").otherwise(format_number(F.coalesce("rate", F.lit(0.0)))),
+    }
+    if "Result" in df.columns:
+        shown["Result"] = F.col("Result")
+    values = F.array(*[F.struct(F.lit(name).alias("Currency"), value.alias("Value")) for name, value in shown.items()])
+    rows = df.select("Org_Level", "Org_Code", "Indicator", F.explode(values).alias("_c"))
+    return rows.select("Org_Level", "Org_Code", "Indicator", "_c.Currency", "_c.Value").where(F.col("Value").isNotNull())
+
 
-    DQ measures pass with a rounded rate above 5 and show their values with Pass or
-    Fail. A rate is published for a provider only when all its DQ measures are
-    present and passed; failed providers show 0, 0 and 'Low DQ' and leave the
-    roll-ups, which add passing providers' counts to system, region, peer group and
-    national level. Rates also appear by ethnic group of the mother.
+def continuity_parts(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Long rows of the DQ measures, of the two rates, and of the rates by ethnic group and deprivation.
+
+    DQ measures pass with a rounded rate above 5 and show their values with Pass or Fail; a provider that lacks one fails
+    it with zeros. A rate is published for a provider only when all its DQ measures passed; other providers show 0, 0 and
+    'Low DQ', in the breakdowns too, and leave the roll-ups, which add up the passing providers' counts.
     """
-    counts = _materialise(continuity_counts(src, rp)).withColumn("numerator_rounded", round5("numerator")).withColumn(
-        "denominator_rounded", round5("denominator")
-    ).withColumn("rate", rate("numerator_rounded", "denominator_rounded", 100, 1))
-    dq = counts.where(F.col("Indicator").startswith("COCDQ")).withColumn("Result", F.when(F.col("rate") > 5, "Pass").otherwise("Fail"))
-    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("Rate"), F.lit(m).alias("Indicator")) for r, ms in DQ_GATES.items() for m in ms]))
-    providers = counts.select("Org_Code").distinct()
-    need = providers.select("Org_Code", pairs.alias("_p")).select("Org_Code", "_p.Rate", "_p.Indicator")
-    gates = need.join(dq.select("Org_Code", "Indicator", "Result"), ["Org_Code", "Indicator"], "left").groupBy("Org_Code", "Rate").agg(
-        F.bool_and(F.coalesce(F.col("Result") == "Pass", F.lit(False))).alias("gate_pass")
-    ).withColumnRenamed("Rate", "Indicator")
-    rates = counts.where(~F.col("Indicator").startswith("COCDQ")).join(gates, ["Org_Code", "Indicator"], "left")
-    geo = _geo(src, rp).withColumnRenamed("merged_provider", "Org_Code")
-    passing = rates.where("gate_pass").join(broadcast_small(geo), "Org_Code", "left")
-    lv = [(SYSTEM_LEVEL, F.col("system_code")), (REGION_LEVEL, F.col("region_code")), (PEER_LEVEL, F.col("peer_group")), (NATIONAL, F.lit(NATIONAL_CODE))]
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("l"), c.cast("string").alias("c")) for n, c in lv]))
-    rolled = (
-        passing.select("Indicator", "numerator", "denominator", stacked.alias("_l"))
-        .select("Indicator", "numerator", "denominator", F.col("_l.l").alias("Org_Level"), F.col("_l.c").alias("Org_Code"))
-        .where(F.col("Org_Code").isNotNull())
-        .groupBy("Org_Level", "Org_Code", "Indicator").agg(F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"))
-        .withColumn("numerator_rounded", round5("numerator")).withColumn("denominator_rounded", round5("denominator"))
-        .withColumn("rate", rate("numerator_rounded", "denominator_rounded", 100, 1))
-        .withColumn("gate_pass", F.lit(True))
-    )
-    low = ~F.coalesce("gate_pass", F.lit(False))
-    rate_rows = rates.select("Org_Level", "Org_Code", "Indicator", "numerator_rounded", "denominator_rounded", "rate", "gate_pass").unionByName(
-        rolled.select("Org_Level", "Org_Code", "Indicator", "numerator_rounded", "denominator_rounded", "rate", "gate_pass")
-    )
-    rate_long = rate_rows.select(
-        "Org_Level", "Org_Code", "Indicator",
-        F.explode(F.array(
-            F.struct(F.lit("Numerator").alias("Currency"), F.when(low, "0").otherwise(format_number(F.col("numerator_rounded"))).alias("Value")),
-            F.struct(F.lit("Denominator").alias("Currency"), F.when(low, "0").otherwise(format_number(F.col("denominator_rounded"))).alias("Value")),
-            F.struct(F.lit("Rate").alias("Currency"), F.when(low, "Low DQ").otherwise(format_number(F.coalesce("rate", F.lit(0.0)))).alias("Value")),
-        )).alias("_c"),
-    ).select("Org_Level", "Org_Code", "Indicator", "_c.Currency", "_c.Value")
-    dq_long = dq.select(
-        "Org_Level", "Org_Code", "Indicator",
-        F.explode(F.array(
-            F.struct(F.lit("Numerator").alias("Currency"), format_number(F.col("numerator_rounded")).alias("Value")),
-            F.struct(F.lit("Denominator").alias("Currency"), format_number(F.col("denominator_rounded")).alias("Value")),
-            F.struct(F.lit("Rate").alias("Currency"), format_number(F.coalesce("rate", F.lit(0.0))).alias("Value")),
-            F.struct(F.lit("Result").alias("Currency"), F.col("Result").alias("Value")),
-        )).alias("_c"),
-    ).select("Org_Level", "Org_Code", "Indicator", "_c.Currency", "_c.Value")
-    return dq_long.unionByName(rate_long).unionByName(_continuity_by_ethnicity(src, rp, gates)).select(
-        F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", "Indicator", "Currency", "Value"
-    )
+    found, pregnancies = continuity_counts(src, rp)
+    counts = _materialise(found)
+    measures = [m for needed in DQ_GATES.values() for m in needed]
+    every = counts.select("Org_Level", "Org_Code").distinct().withColumn("Indicator", F.explode(F.array(*map(F.lit, measures))))
+    dq = with_rounding(every.join(counts, ["Org_Level", "Org_Code", "Indicator"], "left").fillna(0, ["numerator", "denominator"]))
+    dq = dq.withColumn("Result", F.when(F.col("rate") > 5, PASS).otherwise(FAIL))
+    gates = provider_gate(dq, DQ_GATES).withColumnRenamed("Rate", "Indicator")
+    passing = _materialise(gates.where("gate_pass").drop("gate_pass"))
+    bridge = parents(src, rp)
+    failed = (F.col("Org_Level") == PROVIDER) & F.col("_passed").isNull()
+    passed = passing.withColumn("_passed", F.lit(True))
+
+    rates = counts.where(F.col("Indicator").isin(*DQ_GATES))
+    rolled = add_up(rates.join(passing, ["Org_Code", "Indicator"], "left_semi"), bridge, ["Indicator"], ["numerator", "denominator"])
+    rate_rows = _long_rows(rates.unionByName(rolled).join(passed, ["Org_Code", "Indicator"], "left"), failed)
+    by_group = equity_counts(with_demographics(src, rp, pregnancies), bridge, passing, PREGNANCY)
+    by_group = by_group.join(passed.withColumnRenamed("Indicator", "measure"), ["Org_Code", "measure"], "left")
+    return _long_rows(dq), rate_rows, _long_rows(by_group, failed)
 
 
-def _continuity_by_ethnicity(src: Sources, rp: Period, gates: DataFrame) -> DataFrame:
-    """Placement by 28 weeks by the mother's ethnic group, for passing providers, at every level."""
-    current = _merged(src, rp, placed_cohort(src, rp))
-    groups = latest_mother_rows(src, rp).select("Person_ID_Mother", "OrgCodeProvider", ethnic_group().alias("_eth"))
-    passing = gates.where((F.col("Indicator") == "COC_by_28weeks") & F.col("gate_pass")).select(F.col("Org_Code").alias("merged_provider"))
-    rows = current.join(groups, ["Person_ID_Mother", "OrgCodeProvider"], "left").join(passing, "merged_provider", "left_semi").join(
-        broadcast_small(_geo(src, rp)), "merged_provider", "left"
-    ).withColumn("_eth", F.coalesce("_eth", F.lit("Missing_Unknown")))
-    parts = []
-    for eth in ("White", "BAME", "Other", "Missing_Unknown"):
-        cohort = rows.where(F.col("_eth") == eth)
-        parts.append(level_counts(cohort, list(PREGNANCY), _levels(), {f"COC_by_28weeks_Ethnicity_{eth}": F.col("placed")}))
-    counted = reduce(DataFrame.unionByName, parts)
-    counted = counted.withColumn("nr", round5("numerator")).withColumn("dr", round5("denominator")).withColumn("rate", rate("nr", "dr", 100, 1))
-    return counted.select(
-        "Org_Level", "Org_Code", "Indicator",
-        F.explode(F.array(
-            F.struct(F.lit("Numerator").alias("Currency"), format_number(F.col("nr")).alias("Value")),
-            F.struct(F.lit("Denominator").alias("Currency"), format_number(F.col("dr")).alias("Value")),
-            F.struct(F.lit("Rate").alias("Currency"), format_number(F.coalesce("rate", F.lit(0.0))).alias("Value")),
-        )).alias("_c"),
-    ).select("Org_Level", "Org_Code", "Indicator", "_c.Currency", "_c.Value")
+def continuity_frame(src: Sources, rp: Period) -> DataFrame:
+    """Continuity-of-carer measures in long publication form: DQ measures, rates and their equity breakdowns."""
+    rows = reduce(DataFrame.unionByName, continuity_parts(src, rp))
+    return rows.select(F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", "Indicator", "Currency", "Value")
 
 
 def care_plan_milestone_rows(src: Sources, rp: Period) -> DataFrame:
@@ -287,41 +257,24 @@ def care_plan_milestone_rows(src: Sources, rp: Period) -> DataFrame:
 
 
 def care_plan_frame(src: Sources, rp: Period) -> DataFrame:
-    """Personalised care plan measures with roll-ups of passing providers and an ethnicity breakdown of all three.
+    """Personalised care plan measures, and that of all three plans by ethnic group and deprivation, in long form.
 
-    A provider passes a measure when its rounded rate is at least 5; passing providers
-    are added up to system, region, peer group and national level.
+    A provider passes a measure when its rounded rate is at least 5; the counts of passing providers are added up to
+    system, region, peer group and national level.
     """
-    rows = _merged(src, rp, care_plan_milestone_rows(src, rp)).join(broadcast_small(_geo(src, rp)), "merged_provider", "left")
-    groups = latest_mother_rows(src, rp).select("Person_ID_Mother", "OrgCodeProvider", ethnic_group().alias("_eth"))
-    rows = rows.join(groups, ["Person_ID_Mother", "OrgCodeProvider"], "left").withColumn("_eth", F.coalesce("_eth", F.lit("Missing_Unknown")))
-    rows = _materialise(rows)
-    parts = []
-    for ind in [f"PCP_{n}" for n in PCP_MILESTONES] + ["PCP_All_Three"]:
-        cohort = rows.where(F.col("Indicator") == ind)
-        prov = level_counts(cohort, list(PREGNANCY), [(PROVIDER, F.col("merged_provider"))], {ind: F.col("_yes")})
-        prov = prov.withColumn("nr", round5("numerator")).withColumn("dr", round5("denominator")).withColumn("rate", rate("nr", "dr", 100, 1))
-        prov = prov.withColumn("Result", F.when(F.col("rate") >= 5, "Pass").otherwise("Fail"))
-        passing = prov.where(F.col("Result") == "Pass").select(F.col("Org_Code").alias("merged_provider"))
-        kept = cohort.join(passing, "merged_provider", "left_semi")
-        rolled = level_counts(kept, list(PREGNANCY), _levels()[1:], {ind: F.col("_yes")})
-        if ind == "PCP_All_Three":
-            for eth in ("White", "BAME", "Other", "Missing_Unknown"):
-                rolled = rolled.unionByName(level_counts(kept.where(F.col("_eth") == eth), list(PREGNANCY), _levels(), {f"{ind}_Ethnicity_{eth}": F.col("_yes")}))
-        rolled = rolled.withColumn("nr", round5("numerator")).withColumn("dr", round5("denominator")).withColumn("rate", rate("nr", "dr", 100, 1)).withColumn(
-            "Result", F.lit(None).cast("string")
-        )
-        parts += [prov, rolled]
-    out = reduce(DataFrame.unionByName, parts)
-    currencies = F.array(
-        F.struct(F.lit("Numerator").alias("Currency"), format_number(F.col("nr")).alias("Value")),
-        F.struct(F.lit("Denominator").alias("Currency"), format_number(F.col("dr")).alias("Value")),
-        F.struct(F.lit("Rate").alias("Currency"), format_number(F.coalesce("rate", F.lit(0.0))).alias("Value")),
-        F.struct(F.lit("Result").alias("Currency"), F.col("Result").alias("Value")),
+    rows = _materialise(_merged(src, rp, care_plan_milestone_rows(src, rp)).withColumn("yes", F.coalesce("_yes", F.lit(False))))
+    units = rows.groupBy("Indicator", F.col("merged_provider").alias("Org_Code"), *PREGNANCY).agg(F.max("yes").alias("yes"))
+    counts = units.groupBy("Indicator", "Org_Code").agg(F.count_if("yes").alias("numerator"), F.count("*").alias("denominator"))
+    counts = with_rounding(counts).withColumn("Result", F.when(F.col("rate") >= 5, PASS).otherwise(FAIL))
+    counts = _materialise(counts.select(F.lit(PROVIDER).alias("Org_Level"), "Org_Code", "Indicator", "numerator", "denominator", "Result"))
+    passing = counts.where(F.col("Result") == PASS)
+    bridge = parents(src, rp)
+    rolled = add_up(passing, bridge, ["Indicator"], ["numerator", "denominator"]).withColumn("Result", F.lit(None).cast("string"))
+    all_three = with_demographics(src, rp, rows.where(F.col("Indicator") == "PCP_All_Three"))
+    by_group = equity_counts(all_three, bridge, passing.select("Org_Code", "Indicator"), PREGNANCY)
+    return _long_rows(counts.unionByName(rolled)).unionByName(_long_rows(by_group)).select(
+        F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", "Indicator", "Currency", "Value"
     )
-    return out.select(F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", "Indicator", F.explode(currencies).alias("_c")).select(
-        "RPStartDate", "Org_Level", "Org_Code", "Indicator", "_c.Currency", "_c.Value"
-    ).where(F.col("Value").isNotNull())
 
 
 def continuity_of_carer_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
@@ -332,3 +285,10 @@ def continuity_of_carer_publication(spark: SparkSession, source_dir: str, rp=Non
 def personalised_care_plan_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
     """Personalised care plan measures at three milestones and for all three plans, in long form."""
     return care_plan_frame(Sources(spark, source_dir), resolve_period(spark, source_dir, rp))
+
+
+def continuity_equity(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:
+    """Both continuity rates by ethnic group and deprivation decile at every level, empty categories included."""
+    rp = resolve_period(spark, source_dir, rp)
+    rows = continuity_parts(Sources(spark, source_dir), rp)[2]
+    return rows.select(F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", "Indicator", "Currency", "Value")
