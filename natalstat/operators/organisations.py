@@ -270,19 +270,11 @@ def org_names(org_units: DataFrame, codes: DataFrame, rp: Period, code_col: str
 
 
 def trust_geography(org_units: DataFrame, org_links: DataFrame, rp: Period) -> DataFrame:
-    """One row per trust with its system, region and peer group for measure roll-ups.
+    """Systems, regions and peer group of every trust at the period end, one row for each system it belongs to.
 
-    A trust with two open system links is placed in one of them (the lowest system
-    code), so its counts are not added twice at system and region level.
+    For counts of distinct units: a unit counts in each of its trust's systems and once elsewhere. To add up
+    provider counts, use :mod:`natalstat.operators.rollups`.
     """
     h = org_hierarchy(org_units, org_links, rp).where(F.col("trust_code").isNotNull())
-    w = Window.partitionBy("trust_code").orderBy(F.col("system_code").asc_nulls_last(), F.col("region_code").asc_nulls_last())
-    one = (
-        h.select("trust_code", "trust_name", "system_code", "system_name", "region_code", "region_name")
-        .distinct()
-        .withColumn("_n", F.row_number().over(w))
-        .where("_n = 1")
-        .drop("_n")
-    )
-    peers = peer_group_asof(org_units, org_links, rp)
-    return one.join(peers, "trust_code", "left")
+    places = h.select("trust_code", "trust_name", "system_code", "system_name", "region_code", "region_name").distinct()
+    return places.join(peer_group_asof(org_units, org_links, rp), "trust_code", "left")

@@ -92,7 +92,7 @@ BIRTH_SETTINGS = {
 
 
 def geography_lookup(src: Sources, rp: Period) -> DataFrame:
-    """Trust -> region, peer group and system codes at the period end (one row per trust)."""
+    """Trust -> region, peer group and system codes at the period end (a row for each system of a trust)."""
     return orgs.trust_geography(src.org_units, src.org_links, rp).select(
         F.col("trust_code").alias("OrgCodeProvider"),
         "region_code",
@@ -284,9 +284,11 @@ def _with_geography(src: Sources, rp: Period, rows: DataFrame, unit: str, site_c
     """Attach level codes and unpivot dimensions: ``unit, Dimension, Measure, level codes[, _mean]``."""
     geo = geography_lookup(src, rp)
     loc = mother_locality_frame(src, rp).select("UniqSubmissionID", "Person_ID_Mother", "commissioner_code", "la_code")
+    # A row of a trust in two systems stands twice from here on; its number keeps it from weighing twice in a mean.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
     with_geo = rows.join(broadcast_small(geo), "OrgCodeProvider", "left").join(loc, ["UniqSubmissionID", "Person_ID_Mother"], "left")
     stacked = F.explode(F.array(*[F.struct(F.lit(k).alias("Dimension"), v.cast("string").alias("Measure")) for k, v in dims.items()]))
-    extra = [mean_col.cast("double").alias("_mean")] if mean_col is not None else []
+    extra = [mean_col.cast("double").alias("_mean"), F.col("_row")] if mean_col is not None else []
     return with_geo.select(
         F.col(unit).alias("unit"),
         "OrgCodeProvider",
@@ -322,14 +324,16 @@ def geography_cube(base: DataFrame, count_of: str, mean_dimension: str | None =
     per base row), and rounded to a whole number.
     """
     lv = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("Org_Code")) for n, c in _levels()]))
-    cols = ["unit", "Dimension", "Measure"] + (["_mean"] if "_mean" in base.columns else [])
+    cols = ["unit", "Dimension", "Measure", *(c for c in ("_mean", "_row") if c in base.columns)]
     rows = base.select(*cols, lv.alias("_lv")).select(*cols, "_lv.Org_Level", "_lv.Org_Code").where(F.col("Org_Code").isNotNull())
     counts = rows.groupBy("Dimension", "Measure", "Org_Level", "Org_Code").agg(F.count_distinct("unit").alias("Value"))
     out = counts.select(F.lit(count_of).alias("Count_Of"), "Dimension", "Org_Level", "Org_Code", "Measure", F.col("Value").cast("double"))
     if mean_dimension and "_mean" in base.columns:
+        averaged = rows.where(F.col("Dimension") == F.lit(total_dimension))
+        if "_row" in base.columns:
+            averaged = averaged.select("Org_Level", "Org_Code", "_row", "_mean").distinct()
         mean = (
-            rows.where(F.col("Dimension") == F.lit(total_dimension))
-            .groupBy("Org_Level", "Org_Code")
+            averaged.groupBy("Org_Level", "Org_Code")
             .agg(F.avg("_mean").alias("Value"))
             .select(F.lit(count_of).alias("Count_Of"), F.lit(mean_dimension).alias("Dimension"), "Org_Level", "Org_Code",
                     F.lit("Mean").alias("Measure"), F.round("Value", 0).alias("Value"))

@@ -29,7 +29,8 @@ from natalstat.functions.rounding import format_number, rate, round5, round5_or_
 from natalstat.operators import derivations as smoking
 from natalstat.operators import organisations as orgs
 from natalstat.operators.gates import FAIL, PASS, Bounds, ratio_3dp, threshold_pass_columns
-from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL
+from natalstat.operators.publish import NATIONAL, PROVIDER
+from natalstat.operators.rollups import add_up, parents
 from natalstat.operators.sizing import broadcast_small
 from natalstat.operators.versions import latest_submissions
 from natalstat.plans.common import code_int
@@ -637,12 +638,6 @@ def provider_gates(dq: DataFrame) -> DataFrame:
     )
 
 
-def _geography(facts: Facts) -> DataFrame:
-    return orgs.trust_geography(facts.src.org_units, facts.src.org_links, facts.rp).select(
-        F.col("trust_code").alias("Org_Code"), "system_code", "region_code", F.coalesce("peer_group_code", "peer_group_name").alias("peer_group")
-    )
-
-
 def rate_rows(facts: Facts, rates: list[Rate], dq: DataFrame) -> DataFrame:
     """Long publication rows (Numerator, Denominator, Rate or Rate per Thousand, Result) of gated rates.
 
@@ -678,29 +673,10 @@ def rate_rows(facts: Facts, rates: list[Rate], dq: DataFrame) -> DataFrame:
         F.lit(PROVIDER).alias("Org_Level"), "Org_Code", "Indicator", "numerator", "denominator",
         round5("numerator").alias("num_r"), round5("denominator").alias("den_r"), "gate_pass", "_dns", "_per_thousand",
     )
-    geo = _geography(facts)
-    passing = prov.where("gate_pass").join(broadcast_small(geo), "Org_Code", "left")
-    levels = [
-        (NATIONAL, F.lit(NATIONAL_CODE)),
-        (REGION_LEVEL, F.col("region_code")),
-        (SYSTEM_LEVEL, F.col("system_code")),
-        (PEER_LEVEL, F.col("peer_group")),
-    ]
-    lv = F.explode(F.array(*[F.struct(F.lit(n).alias("Org_Level"), c.cast("string").alias("_code")) for n, c in levels]))
-    rolled = (
-        passing.select("Indicator", "numerator", "denominator", "_per_thousand", lv.alias("_lv"))
-        .select("Indicator", "numerator", "denominator", "_per_thousand", "_lv.Org_Level", F.col("_lv._code").alias("Org_Code"))
-        .where(F.col("Org_Code").isNotNull())
-        .groupBy("Org_Level", "Org_Code", "Indicator", "_per_thousand")
-        .agg(
-            F.sum("numerator").alias("numerator"),
-            F.sum("denominator").alias("denominator"),
-            F.sum(round5_or_zero("numerator")).alias("num_r"),
-            F.sum(round5_or_zero("denominator")).alias("den_r"),
-        )
-        .select("Org_Level", "Org_Code", "Indicator", "numerator", "denominator", "num_r", "den_r",
-                F.lit(True).alias("gate_pass"), F.lit(False).alias("_dns"), "_per_thousand")
-    )
+    added = prov.where("gate_pass").withColumns({"num_r": round5_or_zero("numerator"), "den_r": round5_or_zero("denominator")})
+    rolled = add_up(
+        added, parents(facts.src, facts.rp), ["Indicator", "_per_thousand"], ["numerator", "denominator", "num_r", "den_r"]
+    ).withColumns({"gate_pass": F.lit(True), "_dns": F.lit(False)})
     allrows = prov_rows.unionByName(rolled)
     raw_level = F.col("Org_Level").isin(PROVIDER, NATIONAL)
     per_k = F.when(raw_level, rate("numerator", "denominator", 1000, 0)).otherwise(rate("num_r", "den_r", 1000, 0))

@@ -28,6 +28,7 @@ from natalstat.functions.rounding import rate, round5
 from natalstat.operators import organisations as orgs
 from natalstat.operators.cohorts import PREGNANCY, latest_booking, milestone_cohort
 from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL, level_counts
+from natalstat.operators.rollups import add_up, parents
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans.common import code_int, in_month
 from natalstat.plans.readings import bmi_rows, co_reading_rows
@@ -311,18 +312,7 @@ def birth_settings_frame(src: Sources, rp: Period, gate: float = 0.8) -> DataFra
         "Org_Code", ((F.col("numerator") / F.col("denominator")) > gate).alias("_pass")
     )
     prov = per_provider.join(recorded, "Org_Code", "left")
-    geo = _geography(src, rp).withColumnRenamed("_provider", "Org_Code")
-    passing = prov.where("_pass").join(broadcast_small(geo), "Org_Code", "left")
-    lv = [(SYSTEM_LEVEL, F.col("system_code")), (REGION_LEVEL, F.col("region_code")), (PEER_LEVEL, F.col("peer_group")),
-          (NATIONAL, F.lit(NATIONAL_CODE))]
-    stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("_lvl"), c.cast("string").alias("_code")) for n, c in lv]))
-    rolled = (
-        passing.select("Indicator", "numerator", "denominator", stacked.alias("_l"))
-        .select("Indicator", "numerator", "denominator", F.col("_l._lvl").alias("Org_Level"), F.col("_l._code").alias("Org_Code"))
-        .where(F.col("Org_Code").isNotNull())
-        .groupBy("Org_Level", "Org_Code", "Indicator").agg(F.sum("numerator").alias("numerator"), F.sum("denominator").alias("denominator"))
-        .withColumn("_pass", F.lit(True))
-    )
+    rolled = add_up(prov.where("_pass"), parents(src, rp), ["Indicator"], ["numerator", "denominator"]).withColumn("_pass", F.lit(True))
     rows = prov.select("Org_Level", "Org_Code", "Indicator", "numerator", "denominator", F.coalesce("_pass", F.lit(False)).alias("_pass")).unionByName(
         rolled.select("Org_Level", "Org_Code", "Indicator", "numerator", "denominator", "_pass")
     )
