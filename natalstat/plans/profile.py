@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period, resolve_period
@@ -63,14 +63,21 @@ def profile_frame(src: Sources, rp: Period) -> DataFrame:
     )
 
 
+def band_rank(band: Column) -> Column:
+    """Sort key of a profile's bands, read from their labels: yes, no, then by leading digits, others last."""
+    answer = F.upper(band)
+    digits = F.regexp_extract(band, r"^[0-9]{1,2}", 0)
+    return F.when(answer.isin("Y", "YES"), 1).when(answer.isin("N", "NO"), 2).when(digits != "", digits.cast("int")).otherwise(999)
+
+
 def provider_profile_frame(src: Sources, rp: Period) -> DataFrame:
-    """The ten profile indicators with the BMI distribution of passing providers appended."""
+    """The ten profile indicators with the BMI distribution of passing providers appended, bands in reading order."""
     bmi = measures.bmi_distribution_frame(src, rp).where(F.col("Org_Level").isin(PROVIDER, PEER_LEVEL, NATIONAL)).select(
         F.lit(rp.start).alias("RPStartDate"), "Org_Level", "Org_Code", F.lit("BMI_At_Booking").alias("Indicator"),
         F.col("Indicator").alias("Band"), "numerator_rounded", "denominator_rounded",
         F.coalesce(F.bround(F.try_divide(F.col("numerator_rounded") * 100.0, F.col("denominator_rounded")), 0).cast("long"), F.lit(0)).alias("percent"),
     )
-    return profile_frame(src, rp).unionByName(bmi)
+    return profile_frame(src, rp).unionByName(bmi).orderBy("Org_Level", "Org_Code", "Indicator", band_rank(F.col("Band")), "Band")
 
 
 def provider_profile_extract(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:

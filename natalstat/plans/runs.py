@@ -1,10 +1,9 @@
 """Monthly runs and their stores: provisional and final passes, backfills, run log and the measures file.
 
-Results go to month-partitioned Parquet stores under the store folder (the
-``spark.natalstat.storeDir`` setting, or a folder inside the cluster's shared
-checkpoint folder). A month's slice is replaced as a whole, so reruns — including
-reruns after a lost executor — leave the same stores; the run log is append-only
-and a run without an end time is a run that did not finish.
+Results go to stores under the store folder (the ``spark.natalstat.storeDir`` setting, or a
+folder inside the cluster's shared checkpoint folder). A month's slice is replaced as a whole once
+it is written, so a failed run leaves the month as it was; the run log is append-only and a run
+without an end time is a run that did not finish.
 """
 
 from __future__ import annotations
@@ -121,7 +120,7 @@ def run_month(spark: SparkSession, source_dir: str, rp: Period, store: str, stat
     status = status or _status(spark, source_dir, rp)
     path = os.path.join(store, "measures")
     stores.period_overwrite(measures_file_frame(src, rp).withColumn("Status", F.lit(status)), path, rp)
-    return stores.read_period(spark, path, rp)
+    return stores.read_periods(spark, path, rp)
 
 
 def provisional_and_final(spark: SparkSession, source_dir: str, rp=None, store: str | None = None) -> DataFrame:
@@ -137,8 +136,7 @@ def provisional_and_final(spark: SparkSession, source_dir: str, rp=None, store:
         stores.append_run(spark, log, rp, "failed", start, None)
         raise
     stores.append_run(spark, log, rp, "success", start, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    path = os.path.join(store, "measures")
-    return spark.read.parquet(path).where(F.col("RPStartDate").isin(rp.shift(-1).start, rp.start))
+    return stores.read_periods(spark, os.path.join(store, "measures"), rp.shift(-1), rp)
 
 
 def provisional_and_final_run(spark: SparkSession, source_dir: str, rp=None) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Stores the monthly jobs write: month-partitioned history, snapshots, run log, CSV files.
+"""Stores the monthly jobs write: versioned month slices, series, run log, CSV files.
 
-Writes are idempotent: a month's slice is replaced as a whole, so a rerun or a
-restart after a lost executor leaves the same stored tables. Only the partition of
-the month being written is touched (its partition folder), so other months
-stay as they are, and an empty result clears the month.
+A month's slice is written to a folder of its own and then published by one row in the store's
+manifest, which readers follow. Until that row is there, readers see the month as it was, so a run
+that fails or loses its executors midway changes nothing. Earlier versions stay in place.
 """
 
 from __future__ import annotations
@@ -65,27 +64,31 @@ def store_months(df: DataFrame, path: str, partition_col: str = PERIOD_COLUMN) -
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
-def period_overwrite(df: DataFrame, path: str, rp: Period, partition_col: str = PERIOD_COLUMN) -> None:
-    """Replace one month's slice of a month-partitioned Parquet store.
+MANIFEST_SCHEMA = "RPStartDate date, written timestamp, folder string"
 
-    The slice is written in overwrite mode straight to the month's partition folder,
-    so only that month is replaced and an empty result leaves the month empty.
-    Spark's commit protocol makes the write all-or-nothing, so a rerun after a
-    failure gives the same store.
-    """
-    target = f"{path.rstrip('/')}/{partition_col}={rp.start.isoformat()}"
-    out = df.drop(partition_col) if partition_col in df.columns else df
-    out.write.mode("overwrite").parquet(target)
 
+def period_overwrite(df: DataFrame, path: str, rp: Period) -> None:
+    """Replace one month of a store by ``df``; an empty result leaves the month empty."""
+    written = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    folder = f"slices/{rp.start.isoformat()}/{written:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.withColumn(PERIOD_COLUMN, F.lit(rp.start)).write.parquet(f"{path.rstrip('/')}/{folder}")
+    entry = df.sparkSession.createDataFrame([(rp.start, written, folder)], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/manifest")
 
-def read_period(spark: SparkSession, path: str, rp: Period, partition_col: str = PERIOD_COLUMN) -> DataFrame:
-    """One month of a month-partitioned store (partition pruning keeps the read to that folder)."""
-    return spark.read.parquet(path).where(F.col(partition_col) == F.lit(rp.start))
 
+def read_periods(spark: SparkSession, path: str, *periods: Period) -> DataFrame:
+    """The published slices of the months given, or of all months.
 
-def snapshot_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole result table."""
-    df.write.mode("overwrite").parquet(path)
+    The manifest has a row for each write, so the newest folder of each month is picked on the driver.
+    """
+    path = path.rstrip("/")
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    if periods:
+        manifest = manifest.where(F.col("RPStartDate").isin(*[p.start for p in periods]))
+    newest = manifest.groupBy("RPStartDate").agg(F.max_by("folder", F.struct("written", "folder")).alias("folder")).collect()
+    if not newest:
+        raise ValueError(f"no such month is stored under {path}")
+    return spark.read.option("mergeSchema", True).parquet(*[f"{path}/{row.folder}" for row in newest])
 
 
 RUN_LOG_SCHEMA = T.StructType(
