@@ -26,6 +26,10 @@ EQUITY_CATEGORIES = [*(f"Ethnicity_{c}" for c in ETHNIC_CATEGORIES), *(f"IMD_{c}
 
 def parents(src: Sources, rp: Period) -> DataFrame:
     """``provider, Org_Level, Org_Code``: every system, region and peer group that a provider counts in at the period end."""
+    return src.once("parents", rp, lambda: _parents(src, rp))
+
+
+def _parents(src: Sources, rp: Period) -> DataFrame:
     h = orgs.org_hierarchy(src.org_units, src.org_links, rp).where(F.col("trust_code").isNotNull())
     groups = orgs.peer_group_asof(src.org_units, src.org_links, rp)
     pairs = [

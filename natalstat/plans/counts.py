@@ -93,12 +93,12 @@ BIRTH_SETTINGS = {
 
 def geography_lookup(src: Sources, rp: Period) -> DataFrame:
     """Trust -> region, peer group and system codes at the period end (a row for each system of a trust)."""
-    return orgs.trust_geography(src.org_units, src.org_links, rp).select(
+    return src.once("geography", rp, lambda: orgs.trust_geography(src.org_units, src.org_links, rp).select(
         F.col("trust_code").alias("OrgCodeProvider"),
         "region_code",
         F.coalesce("peer_group_code", "peer_group_name").alias("peer_group"),
         "system_code",
-    )
+    ))
 
 
 def org_name_lookup(src: Sources, rp: Period) -> DataFrame:

@@ -70,17 +70,14 @@ def _closure_map(src: Sources, rp: Period) -> DataFrame:
     The closure iterates (and checkpoints) over the organisation links, so measures
     published together from one ``Sources`` share one resolved map.
     """
-    cache = src.__dict__.setdefault("_closures", {})
-    if rp not in cache:
-        cache[rp] = orgs.successor_closure(src.spark, src.org_links, rp)
-    return cache[rp]
+    return src.once("closure", rp, lambda: orgs.successor_closure(src.spark, src.org_links, rp))
 
 
 def _geography(src: Sources, rp: Period) -> DataFrame:
-    return orgs.trust_geography(src.org_units, src.org_links, rp).select(
+    return src.once("trusts", rp, lambda: orgs.trust_geography(src.org_units, src.org_links, rp).select(
         F.col("trust_code").alias("_provider"), "system_code", "region_code",
         F.coalesce("peer_group_code", "peer_group_name").alias("peer_group"),
-    )
+    ))
 
 
 def publish_measure(
@@ -108,14 +105,6 @@ def publish_measure(
     )
 
 
-def _provider_geography(src: Sources, rp: Period) -> DataFrame:
-    """The month's trust geography, hinted for broadcast once per source handle."""
-    cache = src.__dict__.setdefault("_geographies", {})
-    if rp not in cache:
-        cache[rp] = broadcast_small(_geography(src, rp))
-    return cache[rp]
-
-
 def publish_flags(
     src: Sources,
     rp: Period,
@@ -143,7 +132,7 @@ def publish_flags(
     mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
         "_provider", F.coalesce("final_successor", "OrgCodeProvider")
     ).drop("predecessor", "final_successor")
-    geo = _provider_geography(src, rp)
+    geo = broadcast_small(_geography(src, rp))
     mapped = mapped.join(geo, "_provider", "left")
     lv = levels or _five_levels()
     counted = level_counts(mapped, unit, lv, dict(flags))
@@ -193,7 +182,7 @@ def publish_breakdown(
     """
     unit = list(unit)
     closure = broadcast_small(_closure_map(src, rp))
-    geo = _provider_geography(src, rp)
+    geo = broadcast_small(_geography(src, rp))
     mapped = cohort.join(closure, cohort.OrgCodeProvider == closure.predecessor, "left").withColumn(
         "_provider", F.coalesce("final_successor", "OrgCodeProvider")
     ).drop("predecessor", "final_successor").join(geo, "_provider", "left")

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,17 +79,27 @@ FAMILIES = [
 ]
 
 
+# Families counted at the same time; most of a family's time is spent on planning and on small tasks.
+FAMILIES_AT_ONCE = 4
+
+
 def month_measures(src: Sources, rp: Period) -> DataFrame:
     """Every measure family's long rows for one month (without the period and status columns).
 
-    A family's rows are written before the next family is planned: they are few, while the plans and broadcasts
-    of all families together would not fit in the driver's memory.
+    A family's rows are written as soon as they are counted: they are few, while the plans and broadcasts of all
+    families together would not fit in the driver's memory.
     """
     folder = stores.new_folder(src.spark, "families")
-    for number, (family, job) in enumerate(FAMILIES):
+
+    def write(number: int) -> None:
+        family, job = FAMILIES[number]
         rows = job(src, rp)
         rows = _long(rows, family) if family else rows.select("IndicatorFamily", "Indicator", "Org_Level", "Org_Code", "Currency", "Value")
         rows.coalesce(1).write.parquet(f"{folder}/part={number}")
+
+    # The longest family stands last in the file's list and starts first.
+    with ThreadPoolExecutor(FAMILIES_AT_ONCE) as pool:
+        list(pool.map(inheritable_thread_target(src.spark)(write), reversed(range(len(FAMILIES)))))
     return src.spark.read.parquet(folder).drop("part")
 
 

@@ -9,12 +9,15 @@ whole partitions when a store is partitioned by month.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from natalstat.session import checkpoint_dir
+
 S, L, I, D, TS, DBL = (
     T.StringType(),
     T.LongType(),
@@ -253,6 +256,14 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
 
+    def once(self, name: str, rp, build: Callable[[], DataFrame]) -> DataFrame:
+        """A small frame of one month that many jobs read: built once per handle, and stored when a checkpoint folder is set."""
+        held = self.__dict__.setdefault("_held", {})
+        if (name, rp) not in held:
+            frame = build()
+            held[name, rp] = frame.checkpoint() if checkpoint_dir(self.spark) is not None else frame
+        return held[name, rp]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_table(self.spark, self.source_dir, name)
