@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period
+from natalstat.operators.versions import pick_latest
 from natalstat.sources.tables import Sources
 
 PREGNANCY = ("Person_ID_Mother", "UniqPregID")
@@ -33,6 +34,19 @@ def latest_booking(bookings: DataFrame, order_extra: Sequence[str] = ("RecordNum
     return bookings.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
+def milestone_cohorts(src: Sources, months: Sequence[Period], day: int) -> DataFrame:
+    """The :func:`milestone_cohort` of each of ``months`` in one plan; ``RPStartDate`` tells them apart."""
+    rows = src.months("bookings", min(months), max(months)).where(
+        F.col("RPStartDate").isin(*[m.start for m in months]) & (F.col("GestAgeBooking") > 0) & F.col("AntenatalAppDate").isNotNull()
+    )
+    order = [F.col(c).desc_nulls_last() for c in ("AntenatalAppDate", "RecordNumber", "MSD101_ID")]
+    milestone = F.date_add(F.col("AntenatalAppDate"), F.lit(day) - F.col("GestAgeBooking"))
+    return pick_latest(rows, ["RPStartDate", *PREGNANCY], order).withColumn("milestone_date", milestone).where(
+        F.col("milestone_date").between(F.col("RPStartDate"), F.last_day("RPStartDate"))
+        & (F.col("DischargeDateMatService").isNull() | (F.col("DischargeDateMatService") > F.col("milestone_date")))
+    )
+
+
 def milestone_cohort(src: Sources, rp: Period, day: int, lag: int = 0) -> DataFrame:
     """Pregnancies reaching gestation ``day`` in month L = ``rp`` minus ``lag`` months.
 
@@ -41,16 +55,7 @@ def milestone_cohort(src: Sources, rp: Period, day: int, lag: int = 0) -> DataFr
     pregnancy was not discharged on or before the milestone. Choosing before testing
     means a newer booking can move a pregnancy out of the cohort.
     """
-    month = rp.shift(-lag)
-    rows = src.month("bookings", month).where(
-        (F.col("GestAgeBooking") > 0) & F.col("AntenatalAppDate").isNotNull()
-    )
-    chosen = latest_booking(rows)
-    milestone = F.date_add(F.col("AntenatalAppDate"), F.lit(day) - F.col("GestAgeBooking"))
-    return chosen.withColumn("milestone_date", milestone).where(
-        F.col("milestone_date").between(F.lit(month.start), F.lit(month.end))
-        & (F.col("DischargeDateMatService").isNull() | (F.col("DischargeDateMatService") > F.col("milestone_date")))
-    )
+    return milestone_cohorts(src, [rp.shift(-lag)], day)
 
 
 def plan_asof(

@@ -26,13 +26,15 @@ from natalstat.functions import observations as obs
 from natalstat.functions.periods import Period, resolve_period
 from natalstat.functions.rounding import rate, round5
 from natalstat.operators import organisations as orgs
-from natalstat.operators.cohorts import PREGNANCY, latest_booking, milestone_cohort
-from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL, level_counts
+from natalstat.operators import timeline
+from natalstat.operators.cohorts import PREGNANCY, latest_booking, milestone_cohort, milestone_cohorts
+from natalstat.operators.publish import NATIONAL, NATIONAL_CODE, PEER_LEVEL, PROVIDER, REGION_LEVEL, SYSTEM_LEVEL, level_counts, with_rounding
 from natalstat.operators.rollups import add_up, parents
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans.common import code_int, in_month
 from natalstat.plans.readings import bmi_rows, co_reading_rows
 from natalstat.plans.risk import risk_factors
+from natalstat.session import checkpoint_dir
 from natalstat.sources.tables import Sources
 
 UNIT_PREGNANCY = ["Person_ID_Mother", "UniqPregID"]
@@ -550,37 +552,80 @@ def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
     return publish_gated(src, rp, scored, {"Aspirin_MeetCriteria": flag}, UNIT_PREGNANCY, remap=False)
 
 
-def bmi_evidence(src: Sources, rp: Period, keys: DataFrame) -> DataFrame:
-    """Dated BMI bands (ordinals from 1) of the pregnancies ``keys``, from readings, contact findings and diagnoses."""
+def bmi_evidence(src: Sources, last: Period, keys: DataFrame) -> DataFrame:
+    """BMI bands (ordinals from 1) of the pregnancies ``keys`` with their date and reporting month, up to ``last``.
+
+    Evidence is a reading at a contact, a contact's finding or a diagnosis.
+    """
     bmi = F.col("bmi")
     ordinal = F.lit(len(BMI_CUTS) + 1)
     for i in range(len(BMI_CUTS) - 1, -1, -1):
         ordinal = F.when(bmi < BMI_CUTS[i], i + 1).otherwise(ordinal)
     coded = F.create_map(*[F.lit(x) for pair in codes.BMI_BAND_CODES.items() for x in pair])
     contact = [*PREGNANCY, "CareConID", "UniqSubmissionID"]
-    of_keys = {t: src.up_to(t, rp).join(keys, list(PREGNANCY), "left_semi") for t in ("contacts", "contact_activities", "mother_records")}
+    of_keys = {t: src.up_to(t, last).join(keys, list(PREGNANCY), "left_semi") for t in ("contacts", "contact_activities", "mother_records")}
     readings = bmi_rows(of_keys["contact_activities"]).where(bmi.isNotNull()).select(*contact, ordinal.alias("band_ordinal"))
     findings = of_keys["contact_activities"].select(*contact, coded[F.col("FindingCode")].alias("band_ordinal"))
-    dated = readings.unionByName(findings).where(F.col("band_ordinal").isNotNull()).join(of_keys["contacts"].select(*contact, "CContactDate"), contact)
-    diagnoses = of_keys["mother_records"].where(F.col("SourceTable") == "MSD106")
-    return dated.select(*PREGNANCY, F.col("CContactDate").alias("evidence_date"), "band_ordinal").unionByName(
-        diagnoses.select(*PREGNANCY, F.col("DiagDate").alias("evidence_date"), coded[F.col("Diag")].alias("band_ordinal"))
-    ).where(F.col("band_ordinal").isNotNull())
+    contacts = of_keys["contacts"].select(*contact, F.col("CContactDate").alias("evidence_date"), F.col("RPStartDate").alias("evidence_month"))
+    dated = readings.unionByName(findings).where(F.col("band_ordinal").isNotNull()).join(contacts, contact).drop("CareConID", "UniqSubmissionID")
+    diagnoses = of_keys["mother_records"].where(F.col("SourceTable") == "MSD106").select(
+        *PREGNANCY, F.col("DiagDate").alias("evidence_date"), F.col("RPStartDate").alias("evidence_month"), coded[F.col("Diag")].alias("band_ordinal")
+    )
+    return dated.unionByName(diagnoses.where(F.col("band_ordinal").isNotNull()))
 
 
-def bmi_band_frame(src: Sources, rp: Period, day: int = 105) -> DataFrame:
-    """BMI band per pregnancy of the day-``day`` cohort from evidence dated by the milestone; the highest band wins.
+def bmi_bands(src: Sources, months: Sequence[Period], day: int = 105) -> DataFrame:
+    """BMI band per month and pregnancy of the day-``day`` cohorts, from evidence submitted by then and dated by the milestone.
 
-    Evidence is a reading at a contact, a contact's finding or a diagnosis.
+    The highest band wins.
     """
-    cohort = milestone_cohort(src, rp, day)
-    evidence = cohort.select(*PREGNANCY, "milestone_date").join(bmi_evidence(src, rp, cohort.select(*PREGNANCY)), list(PREGNANCY)).where(
-        F.col("evidence_date") <= F.col("milestone_date")
-    ).groupBy(*PREGNANCY).agg(F.max("band_ordinal").alias("band_ordinal"))
+    cohort = milestone_cohorts(src, months, day)
+    key = ["RPStartDate", *PREGNANCY]
+    evidence = bmi_evidence(src, max(months), cohort.select(*PREGNANCY).distinct())
+    highest = cohort.select(*key, "milestone_date").join(evidence, list(PREGNANCY)).where(
+        (F.col("evidence_date") <= F.col("milestone_date")) & (F.col("evidence_month") <= F.col("RPStartDate"))
+    ).groupBy(*key).agg(F.max("band_ordinal").alias("band_ordinal"))
     labels = F.create_map(*[x for i, name in enumerate(BMI_BAND_LABELS) for x in (F.lit(i + 1), F.lit(name))])
-    return cohort.select("OrgCodeProvider", *PREGNANCY, "milestone_date").join(evidence, list(PREGNANCY), "left").withColumn(
-        "bmi_band", labels[F.col("band_ordinal")]
-    )
+    return cohort.select(*key, "OrgCodeProvider", "milestone_date").join(highest, key, "left").withColumn("bmi_band", labels[F.col("band_ordinal")])
+
+
+def bmi_band_frame(src: Sources, rp: Period) -> DataFrame:
+    """BMI band per pregnancy of the month's day-105 cohort from readings, findings and diagnoses; the highest band wins."""
+    return bmi_bands(src, [rp]).select("OrgCodeProvider", *PREGNANCY, "milestone_date", "band_ordinal", "bmi_band")
+
+
+def bmi_series(src: Sources, months: Sequence[Period]) -> DataFrame:
+    """BMI completeness and distribution of several months in one plan, each month with its own mergers and hierarchy.
+
+    The figures equal those of :func:`bmi_completeness_frame` and :func:`bmi_distribution_frame` for each month.
+    """
+    final = timeline.final_providers(src, months)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        links = broadcast_small(final.withColumnRenamed("predecessor", "OrgCodeProvider"))
+        return rows.join(links, ["RPStartDate", "OrgCodeProvider"], "left").withColumn("provider", F.coalesce("final_successor", "OrgCodeProvider"))
+
+    place = ["RPStartDate", "Org_Level", "Org_Code"]
+    banded = merged(bmi_bands(src, months))
+    banded = banded.select("RPStartDate", "provider", *PREGNANCY, "bmi_band")
+    banded = banded.checkpoint() if checkpoint_dir(src.spark) is not None else banded
+    submitted = merged(src.submissions.where(F.col("RPStartDate").isin(*[m.start for m in months]))).select("RPStartDate", "provider").distinct()
+    places = broadcast_small(timeline.places(src, months, submitted.union(banded.select("RPStartDate", "provider")).distinct()))
+
+    def counted(rows: DataFrame, flags: dict[str, Column]) -> DataFrame:
+        numbered = {f"_{i}": flag for i, flag in enumerate(flags.values())}
+        units = rows.join(places, ["RPStartDate", "provider"]).groupBy(*place, *PREGNANCY).agg(*[F.max(f).alias(n) for n, f in numbered.items()])
+        sums = units.groupBy(*place).agg(F.count("*").alias("denominator"), *[F.count_if(n).alias(n) for n in numbered])
+        pairs = F.array(*[F.struct(F.lit(name).alias("Indicator"), F.col(n).alias("numerator")) for name, n in zip(flags, numbered, strict=True)])
+        return sums.select(*place, "denominator", F.explode(pairs).alias("_p")).select(*place, "_p.Indicator", "_p.numerator", "denominator")
+
+    expected = places.join(submitted, ["RPStartDate", "provider"], "left_semi").select(*place, F.lit("BMI_Recorded").alias("Indicator")).distinct()
+    complete = expected.join(counted(banded, {"BMI_Recorded": F.col("bmi_band").isNotNull()}), [*place, "Indicator"], "full")
+    complete = with_rounding(complete.fillna(0, ["numerator", "denominator"])).withColumn("Result", F.when(F.col("rate") >= 90, "Pass").otherwise("Fail"))
+    passing = complete.where((F.col("Org_Level") == PROVIDER) & (F.col("Result") == "Pass")).select("RPStartDate", F.col("Org_Code").alias("provider"))
+    flags = {name: F.coalesce(F.col("bmi_band") == name, F.lit(False)) for name in BMI_BAND_LABELS} | {"Not_Recorded": F.col("bmi_band").isNull()}
+    spread = with_rounding(counted(banded.join(passing, ["RPStartDate", "provider"], "left_semi"), flags)).withColumn("Result", F.lit(None).cast("string"))
+    return complete.unionByName(spread)
 
 
 def bmi_completeness_frame(src: Sources, rp: Period) -> DataFrame:

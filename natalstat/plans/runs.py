@@ -184,16 +184,16 @@ def run_log_latest_success(spark: SparkSession, source_dir: str, rp=None) -> Dat
 
 
 def bmi_backfill(spark: SparkSession, source_dir: str, months: list[Period], store: str) -> DataFrame:
-    """Recompute BMI completeness for each month (each with its own geography), replacing each stored slice."""
-    src = Sources(spark, source_dir)
+    """Recompute BMI completeness and distribution for all ``months`` in one plan, then replace each month's stored slice."""
     path = os.path.join(store, "bmi_series")
+    rows = measures.bmi_series(Sources(spark, source_dir), months).checkpoint()
     for rp in months:
-        stores.period_overwrite(measures.bmi_completeness_frame(src, rp), path, rp)
-    return spark.read.parquet(path).where(F.col("RPStartDate").isin(*[m.start for m in months]))
+        stores.period_overwrite(rows.where(F.col("RPStartDate") == F.lit(rp.start)).coalesce(1), path, rp)
+    return stores.read_periods(spark, path, *months)
 
 
 def bmi_backfill_series(spark: SparkSession, source_dir: str, rp=None, months: int = 6) -> DataFrame:
-    """Backfill the BMI measure for the ``months`` months up to the reporting month."""
+    """Backfill the BMI measures for the ``months`` months up to the reporting month."""
     rp = resolve_period(spark, source_dir, rp)
     return bmi_backfill(spark, source_dir, [rp.shift(-k) for k in range(months - 1, -1, -1)], stores.store_root(spark))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from natalstat.functions.periods import Period
 from natalstat.operators import rollups
-from natalstat.plans import continuity, counts, cqim, dashboard, series
+from natalstat.plans import continuity, counts, cqim, dashboard, measures, series
 from natalstat.sources.tables import Sources
 from tests.tables import RP, d, record, submission, write_tables
 
@@ -88,3 +88,15 @@ def test_running_rate_expands_over_all_indicators(spark, sf001):
         own = sorted((r for r in rows if r.Indicator == name), key=lambda r: r.RPStartDate)
         assert [r.running_numerator for r in own] == [sum(x.numerator for x in own[: k + 1]) for k in range(len(own))]
     assert len(rows) == 3 * 12
+
+
+def test_bmi_series_equals_the_months_alone(spark, sf001):
+    src, months = Sources(spark, sf001), [Period.of("2022-11-01"), Period.of("2023-12-01")]
+    columns = ["Org_Level", "Org_Code", "Indicator", "numerator", "denominator"]
+    rows = measures.bmi_series(src, months).collect()
+    assert {r.RPStartDate for r in rows} == {m.start for m in months}
+    for month in months:
+        alone = measures.bmi_completeness_frame(src, month).select(*columns, "Result").collect()
+        spread = measures.bmi_distribution_frame(src, month).select(*columns).where("Org_Code is not null").collect()
+        want = {tuple(r) for r in alone if r.Org_Code} | {(*r, None) for r in spread}
+        assert {tuple(r[c] for c in [*columns, "Result"]) for r in rows if r.RPStartDate == month.start} == want
