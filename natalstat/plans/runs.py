@@ -79,8 +79,15 @@ FAMILIES = [
 ]
 
 
-# Families counted at the same time; most of a family's time is spent on planning and on small tasks.
+# Most families counted at the same time: much of a family's time is spent on planning and on small tasks.
+# Each needs up to this much of the driver's memory for its plans and broadcasts.
 FAMILIES_AT_ONCE = 4
+FAMILY_BYTES = 1 << 30
+
+
+def _families_at_once(spark: SparkSession) -> int:
+    memory = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return max(1, min(FAMILIES_AT_ONCE, memory // FAMILY_BYTES))
 
 
 def month_measures(src: Sources, rp: Period) -> DataFrame:
@@ -98,7 +105,7 @@ def month_measures(src: Sources, rp: Period) -> DataFrame:
         rows.coalesce(1).write.parquet(f"{folder}/part={number}")
 
     # The longest family stands last in the file's list and starts first.
-    with ThreadPoolExecutor(FAMILIES_AT_ONCE) as pool:
+    with ThreadPoolExecutor(_families_at_once(src.spark)) as pool:
         list(pool.map(inheritable_thread_target(src.spark)(write), reversed(range(len(FAMILIES)))))
     return src.spark.read.parquet(folder).drop("part")
 
