@@ -63,17 +63,6 @@ def threshold_pass_columns(numerator: Column, denominator: Column, minimum: Colu
     return in_range | F.coalesce(extra, F.lit(False))
 
 
-def threshold_results(counts: DataFrame, rules: Mapping[str, Bounds], measure_col: str = "Indicator") -> DataFrame:
-    """Add ``Result`` (Pass/Fail) from rounded counts using each measure's bounds."""
-    expr = None
-    for name, b in rules.items():
-        ok = threshold_pass(F.col("numerator_rounded"), F.col("denominator_rounded"), b)
-        cond = F.col(measure_col) == name
-        expr = F.when(cond, ok) if expr is None else expr.when(cond, ok)
-    result = F.when(F.coalesce(expr, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
-    return counts.withColumn("Result", result)
-
-
 def provider_gate(results: DataFrame, prerequisites: Mapping[str, Sequence[str]], org_col: str = "Org_Code") -> DataFrame:
     """Per organisation and rate: passes when every prerequisite measure is present and passed.
 
