@@ -1,15 +1,18 @@
 """Mixing sources to target weights by entropy balancing.
 
-A document's rate says how often the mix takes it. Among all rates that give each source its target
-number of words, entropy balancing picks those closest to one in relative entropy, counted by word.
-The solution tilts every document exponentially: its rate is ``exp`` of its source's multiplier. The
-multipliers solve a convex dual problem, one equation a source, by Newton steps on the word counts
-that one distributed aggregation has summed.
-
-Rates become whole copies: every document of a source gets the rate's whole part, and one copy more
-goes to documents in the order of a hash until the source's words come nearest to its target. The
-place where that stops is found from sums over ever finer ranges of the hash, so no source, however
-large, is sorted or gathered in one task. Only DataFrame functions are used.
+A document's rate says how often the mix takes it. Among all rates up to the largest allowed that give
+each source its target number of words, entropy balancing picks those closest to one in relative entropy,
+summed over documents. The solution tilts every document exponentially: its rate is ``exp`` of its
+source's multiplier times its words, so a source that is to shrink gives up long documents first, and one
+that is to grow repeats them first. The multipliers solve a convex dual problem, one equation a source, by
+Newton steps, each of which sums words and slopes over all documents. Documents of equal length in a source
+have equal terms, so the sums run over the numbers of documents by length.
+
+Rates become whole copies: every document gets its rate's whole part, and what is left of the rate is its
+chance of one copy more. These copies go to documents in the order of a hash divided by that chance, until
+the source's words come nearest to its target. The place where that stops is found from sums over ever
+finer ranges, so no source, however large, is sorted or gathered in one task. Only DataFrame functions
+are used.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from natalstat.operators.sizing import broadcast_small
 MAX_COPIES = 3
 _DRAW_BITS, _RANGE_BITS = 42, 14
 _NEWTON_STEPS = 60
+# Share of a target by which the rates' words may miss it; the last copies make up for that.
+_TOLERANCE = 1e-6
 
 
 def word_count(text: Column) -> Column:
@@ -59,18 +64,73 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3), mos
     )
 
 
-def _multiplier(size: Column, target: Column) -> Column:
-    """The root of ``size * exp(x) = target`` by Newton steps on the dual from zero."""
-    step = lambda x, _: x - 1 + target / (size * F.exp(x))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), F.lit(0.0), step)
+def multipliers(sizes: DataFrame, sources: DataFrame, most: int = MAX_COPIES) -> DataFrame:
+    """Adds ``multiplier`` to ``sources`` (``source, source_size, target``); null where nothing is to be taken.
+
+    ``sizes`` has a row a document with ``source`` and ``size``. The root lies between zero and the
+    logarithm of the target's ratio to the source's size, which is the answer for documents of one word.
+    A Newton step that leaves the bounds known so far gives way to their middle.
+    """
+    lengths = sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint()
+    edge = F.log(F.least(F.col("target") / F.col("source_size"), F.lit(float(most))))
+    full = F.col("target") >= F.col("source_size") * most
+    state = sources.where("source_size > 0 and target > 0").select(
+        F.col("source").alias("name"), "target",
+        F.least(edge, F.lit(0.0)).alias("low"), F.greatest(edge, F.lit(0.0)).alias("high"),
+        F.when(full, edge).otherwise(0.0).alias("x"), full.alias("done"),
+    ).checkpoint()
+    # Decimals add up to the same sum in any order, so reruns agree.
+    exact = lambda value: F.sum(value.cast("decimal(28,4)")).cast("double")
+    words = F.col("documents") * F.col("size") * F.least(F.exp(F.col("x") * F.col("size")), F.lit(float(most)))
+    free = F.col("x") * F.col("size") < F.log(F.lit(float(most)))
+    x, low, high, newton = (F.col(c) for c in ("x", "low", "high", "newton"))
+    for _ in range(_NEWTON_STEPS):
+        if state.where("not done").isEmpty():
+            break
+        state = (
+            lengths.join(broadcast_small(state), F.col("source").eqNullSafe(F.col("name")))
+            .groupBy("name", "target", "low", "high", "x", "done")
+            .agg(exact(words).alias("words"), exact(F.when(free, words * F.col("size")).otherwise(0.0)).alias("slope"))
+            .withColumn("low", F.when(F.col("words") <= F.col("target"), x).otherwise(low))
+            .withColumn("high", F.when(F.col("words") >= F.col("target"), x).otherwise(high))
+            .withColumn("done", F.col("done") | (F.abs(F.col("words") - F.col("target")) <= _TOLERANCE * F.col("target")))
+            .withColumn("newton", F.when(F.col("slope") > 0, x + F.log(F.col("target") / F.col("words")) * F.col("words") / F.col("slope")))
+            .select("name", "target", "low", "high",
+                    F.when(F.col("done"), x).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2).alias("x"), "done")
+            .checkpoint()
+        )
+    found = state.select("name", F.col("x").alias("multiplier"))
+    return sources.join(broadcast_small(found), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+
+
+def _rate(size: Column, multiplier: Column, most: int) -> Column:
+    return F.least(F.coalesce(F.exp(multiplier * size), F.lit(0.0)), F.lit(float(most)))
+
+
+def _whole(rate: Column) -> Column:
+    # A rate that rounding errors leave just below a whole number counts as that number.
+    return F.floor(rate + 1e-9)
+
+
+def _place(rate: Column, hashed: Column) -> Column:
+    """Where a document stands in line for one copy more, below 2**42; null if its rate is whole."""
+    chance = rate - _whole(rate)
+    ratio = hashed / F.lit(float(1 << _DRAW_BITS)) / chance
+    return F.when(chance > 1e-9, F.floor(ratio / (ratio + 1) * (1 << _DRAW_BITS)))
+
+
+def _copies(size: Column, hashed: Column, rule: str, most: int) -> Column:
+    rate = _rate(size, F.col(f"{rule}multiplier"), most)
+    more = F.coalesce(_place(rate, hashed) < F.col(f"{rule}below"), F.lit(False))
+    return (_whole(rate) + more.cast("int")).cast("int")
 
 
 def copy_rules(docs: DataFrame, targets: DataFrame | None = None, most: int = MAX_COPIES) -> tuple[DataFrame, DataFrame]:
     """The rules of a mix, one row a source, and the sizes that they come from.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; ``targets`` has ``source`` and ``target`` in
-    words, by default those of :func:`source_targets`. A document is copied ``copies`` times, and
-    once more if its draw is below ``below``.
+    words, by default those of :func:`source_targets`. A document's rate follows from its source's
+    ``multiplier``; it gets one copy more than the rate's whole part if its place is before ``below``.
     """
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw(F.col("doc_id"), F.col("text")).alias("draw")).checkpoint()
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -79,34 +139,38 @@ def copy_rules(docs: DataFrame, targets: DataFrame | None = None, most: int = MA
     else:
         wanted = targets.select(F.col("source").alias("name"), "target")
         sources = sources.join(wanted, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").fillna(0.0, ["target"])
-    size, target = F.col("source_size"), F.col("target")
-    rate = F.when((size > 0) & (target > 0), F.exp(_multiplier(size, target))).otherwise(0.0)
-    # A rate that rounding errors leave just below a whole number counts as that number.
-    copies = F.least(F.floor(rate + 1e-9), F.lit(most)).cast("int")
+    rules = multipliers(sizes, sources.checkpoint(), most).checkpoint()
+    rule = rules.select(F.col("source").alias("name"), "multiplier")
+    rate = _rate(F.col("size"), F.col("multiplier"), most)
+    line = sizes.where("size > 0").join(broadcast_small(rule), F.col("source").eqNullSafe(F.col("name"))).select(
+        "source", "size", (F.col("size") * _whole(rate)).alias("given"), _place(rate, F.col("draw")).alias("place")
+    ).checkpoint()
+    given = line.groupBy(F.col("source").alias("name")).agg(F.sum("given").alias("given"))
     rules = (
-        sources.withColumn("copies", copies)
-        .withColumn("missing", F.when(F.col("copies") < most, F.greatest(target - F.col("copies") * size, F.lit(0.0))).otherwise(0.0))
+        rules.join(broadcast_small(given), F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
+        .withColumn("missing", F.greatest(F.col("target") - F.coalesce("given", F.lit(0)), F.lit(0.0)))
         .withColumn("below", F.lit(0).cast("long"))
         .checkpoint()
     )
+    line = line.where("place is not null")
     for bits in range(_DRAW_BITS - _RANGE_BITS, -1, -_RANGE_BITS):
-        rules = _narrowed(sizes, rules, bits)
-    return rules.select("source", "source_size", "target", "copies", "below"), sizes
+        rules = _narrowed(line, rules, bits)
+    return rules.select("source", "source_size", "target", "multiplier", "below"), sizes
 
 
-def _narrowed(sizes: DataFrame, rules: DataFrame, bits: int) -> DataFrame:
-    """Moves ``below`` on by whole ranges of ``2**bits`` draws while their words are still missing."""
+def _narrowed(line: DataFrame, rules: DataFrame, bits: int) -> DataFrame:
+    """Moves ``below`` on by whole ranges of ``2**bits`` places while their words are still missing."""
     rule = rules.select(F.col("source").alias("name"), "missing", "below")
     width = 1 << (bits + _RANGE_BITS)
     last = Window.partitionBy("name").orderBy("range")
     words = (
-        sizes.where("size > 0").join(broadcast_small(rule), F.col("source").eqNullSafe(F.col("name")))
-        .where((F.col("draw") >= F.col("below")) & (F.col("draw") < F.col("below") + width))
-        .groupBy("name", "missing", F.shiftright(F.col("draw"), bits).alias("range"))
+        line.join(broadcast_small(rule), F.col("source").eqNullSafe(F.col("name")))
+        .where((F.col("place") >= F.col("below")) & (F.col("place") < F.col("below") + width))
+        .groupBy("name", "missing", F.shiftright(F.col("place"), bits).alias("range"))
         .agg(F.sum("size").alias("words"))
         .withColumn("sum", F.sum("words").over(last))
     )
-    # At the last level a range is one draw, which is taken if that brings the sum nearer.
+    # At the last level a range is one place, which is taken if that brings the sum nearer.
     fits = F.col("sum") <= F.col("missing") if bits else F.col("sum") - F.col("words") / 2 <= F.col("missing")
     reached = words.groupBy("name").agg(
         F.max(F.when(fits, F.col("sum"))).alias("got"),
@@ -115,7 +179,7 @@ def _narrowed(sizes: DataFrame, rules: DataFrame, bits: int) -> DataFrame:
     moved = F.shiftleft(F.col("range"), bits)
     return (
         rules.join(reached, F.col("source").eqNullSafe(F.col("name")), "left")
-        .select("source", "source_size", "target", "copies", (F.col("missing") - F.coalesce("got", F.lit(0))).alias("missing"), F.coalesce(moved, "below").alias("below"))
+        .select("source", "source_size", "target", "multiplier", (F.col("missing") - F.coalesce("got", F.lit(0))).alias("missing"), F.coalesce(moved, "below").alias("below"))
         .checkpoint()
     )
 
@@ -124,25 +188,22 @@ def mixed(docs: DataFrame, targets: DataFrame | None = None, most: int = MAX_COP
     """``(doc_id, size, source_size, target, taken)`` for every row of ``docs``.
 
     ``taken`` is the number of words the mix takes from the document, repeats counted: its size times
-    its copies. A source's sum is off its target by half a document at most. Null is a source of its
-    own; documents without words take part and give none.
+    its copies. A source's sum is off its target by half of what stands at one place at most: a document,
+    or all rows that share id and text, which are taken alike. Null is a source of its own, documents
+    without an id take part as others do, and those without words give none.
     """
     rules, sizes = copy_rules(docs, targets, most)
     rules = rules.withColumnRenamed("source", "name")
     return sizes.join(broadcast_small(rules), F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * _copies(F.col("size"), F.col("draw"), "", most)).alias("taken")
     )
 
 
-def _copies(place: Column | None = None) -> Column:
-    return F.col("copies") + ((F.col("draw") if place is None else place) < F.col("below")).cast("int")
-
-
 def repeated(docs: DataFrame, targets: DataFrame | None = None, most: int = MAX_COPIES) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with their own columns."""
     rules, _ = copy_rules(docs, targets, most)
-    rules = rules.select(F.struct("source", "copies", "below").alias("_rule"))
-    copies = F.col("_rule.copies") + (draw(docs["doc_id"], docs["text"]) < F.col("_rule.below")).cast("int")
+    rules = rules.select(F.struct("source", "multiplier", "below").alias("_rule"))
+    copies = _copies(word_count(docs["text"]), draw(docs["doc_id"], docs["text"]), "_rule.", most)
     return docs.join(broadcast_small(rules), docs["source"].eqNullSafe(F.col("_rule.source"))).select(
         *(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(0), copies)).alias("_copy")
     ).where("_copy > 0").drop("_copy")
