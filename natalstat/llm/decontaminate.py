@@ -7,6 +7,8 @@ the bits they may differ in, so any two within that radius agree on a whole bloc
 join key, and no such pair is missed. What the index returns is verified by the similarity of the
 two weighted shingle sets, a shingle's weight being its number of occurrences.
 
+A text of fewer words than a shingle is one shingle, so a short item matches documents that consist of its words.
+
 Only DataFrame functions are used. Words are runs of letters and digits, in lower case.
 """
 
@@ -25,12 +27,12 @@ RADIUS = 20
 
 
 def word_shingles(text: Column, size: int) -> Column:
-    """Hashes of a text's word shingles in order; null if it has fewer words than a shingle."""
+    """Hashes of a text's word shingles in order: one of all its words if they are fewer than a shingle has, null without words."""
     words = F.transform(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
     shingles = lambda h: F.when(
         F.size(h) >= size,
         F.transform(F.sequence(F.lit(0), F.size(h) - size), lambda k: F.xxhash64(*(h[k + j] for j in range(size)))),
-    )
+    ).when(F.size(h) > 0, F.array(F.xxhash64(h)))
     # An array of one gives the word hashes a name inside the expression, so they are made once.
     return F.transform(F.array(words), shingles)[0]
 
@@ -48,7 +50,7 @@ def _simhash(shingles: Column) -> Column:
 def _blocks(fp: Column, radius: int) -> Column:
     """The fingerprint's bits in ``radius + 1`` runs of nearly equal length."""
     edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*(F.shiftrightunsigned(fp, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:], strict=False)))
+    return F.array(*(F.shiftrightunsigned(fp, a).bitwiseAND(F.lit(-1 if b - a == 64 else (1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:], strict=False)))
 
 
 def _similarity(a: Column, b: Column) -> Column:
@@ -69,8 +71,11 @@ def contaminated(
     """``(doc_id, item_id, first_word, similarity)``: the best window of each document for each item it contains.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Texts that are
-    null or shorter than a shingle match nothing. Rows that share an id count as one document.
+    null or hold no word match nothing. Rows that share an id count as one document; those without an id
+    count as one where their texts are equal.
     """
+    no_id = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(0)
+    docs = docs.select(F.struct("doc_id", no_id.alias("no_id")).alias("doc"), "text")
     items = (
         benchmark.where("item_id is not null")
         .select("item_id", word_shingles(F.col("text"), shingle).alias("item"))
@@ -81,37 +86,37 @@ def contaminated(
     )
     places = items.select("item_id", "n", F.posexplode("item").alias("place", "h"))
     seeds = (
-        docs.where("doc_id is not null")
-        .select("doc_id", F.posexplode_outer(word_shingles(F.col("text"), shingle)).alias("at", "h"))
+        docs.select("doc", F.posexplode_outer(word_shingles(F.col("text"), shingle)).alias("at", "h"))
         .join(broadcast_small(places), "h")
-        .select("doc_id", "item_id", "n", (F.col("at") - F.col("place")).alias("start"))
+        .select("doc", "item_id", "n", (F.col("at") - F.col("place")).alias("start"))
         .distinct()
         .checkpoint()
     )
-    seeded = docs.join(broadcast_small(seeds.select("doc_id").distinct()), "doc_id", "left_semi")
+    seeded = docs.join(broadcast_small(seeds.select("doc").distinct()), "doc", "left_semi")
     last = F.size("shingles") - F.col("n")
     windows = (
-        seeded.select("doc_id", word_shingles(F.col("text"), shingle).alias("shingles"))
-        .join(seeds, "doc_id")
+        seeded.select("doc", word_shingles(F.col("text"), shingle).alias("shingles"))
+        .join(seeds, "doc")
         .withColumn("start", F.greatest(F.lit(0), F.least("start", last)))
-        .select("doc_id", "item_id", "start", F.slice("shingles", F.col("start") + 1, F.col("n")).alias("window"))
+        .select("doc", "item_id", "start", F.slice("shingles", F.col("start") + 1, F.col("n")).alias("window"))
         .distinct()
         .withColumn("fp", _simhash(F.col("window")))
         .checkpoint()
     )
     key = ["item_id", "block", "bits"]
     near = (
-        windows.select("doc_id", "item_id", "start", "fp", F.posexplode(_blocks(F.col("fp"), radius)).alias("block", "bits"))
+        windows.select("doc", "item_id", "start", "fp", F.posexplode(_blocks(F.col("fp"), radius)).alias("block", "bits"))
         .join(items.select("item_id", "item_fp", F.posexplode(_blocks(F.col("item_fp"), radius)).alias("block", "bits")), key)
         .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("item_fp"))) <= radius)
-        .select("doc_id", "item_id", "start")
+        .select("doc", "item_id", "start")
         .distinct()
     )
     return (
-        windows.join(near, ["doc_id", "item_id", "start"])
+        windows.join(near, ["doc", "item_id", "start"])
         .join(items, "item_id")
-        .select("doc_id", "item_id", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
+        .select("doc", "item_id", "start", _similarity(F.col("window"), F.col("item")).alias("similarity"))
         .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc", "item_id")
         .agg(F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word"), F.max("similarity").alias("similarity"))
+        .select("doc.doc_id", "item_id", "first_word", "similarity")
     )

@@ -86,12 +86,75 @@ def test_mix_comes_within_a_document_of_each_target(spark):
     assert all(r.taken <= 3 * r["size"] for r in rows) and math.isclose(sum({r.target for r in rows}), sum(r["size"] for r in rows))
 
 
+def test_rates_tilt_by_length_as_a_plain_search_finds(spark):
+    rng = np.random.default_rng(4)
+    docs = [(k, "w " * int(rng.integers(1, 200)), "small" if k % 4 else None) for k in range(400)]
+    wanted = {"small": 9_000.0, None: 22_000.0}
+    table = spark.createDataFrame([(k, t, s, "x") for k, t, s in docs], "doc_id long, text string, source string, size string")
+    targets = spark.createDataFrame(list(wanted.items()), "source string, target double")
+    rules, _ = mixing.copy_rules(table, targets)
+    found = {r.source: r.multiplier for r in rules.collect()}
+    taken = {r.doc_id: r.taken / r["size"] for r in mixing.mixed(table, targets).collect()}
+    for source, target in wanted.items():
+        sizes = {k: len(t.split()) for k, t, s in docs if s == source}
+        low, high = -2.0, 2.0
+        for _ in range(100):
+            x = (low + high) / 2
+            low, high = (x, high) if sum(n * min(3, math.exp(x * n)) for n in sizes.values()) < target else (low, x)
+        assert math.isclose(found[source], x, rel_tol=1e-4)
+        assert all(math.floor(r) <= taken[k] <= math.floor(r) + 1 for k, n in sizes.items() for r in [min(3, math.exp(x * n))])
+        assert abs(sum(taken[k] * n for k, n in sizes.items()) - target) <= 100
+
+
+def test_mix_of_odd_sources(spark):
+    assert mixing.mixed(_docs(spark).limit(0)).count() == 0
+    rows = mixing.mixed(_docs(spark), spark.createDataFrame([("a", 0.0), ("b", 1e9)], "source string, target double")).collect()
+    # No source gives more than three times its size; one without a target gives nothing.
+    assert {(r.doc_id, r.taken) for r in rows} == {(1, 180), (2, 0), (3, 0), (4, 0), (5, 6), (6, 0)}
+
+
 def test_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(7, " ".join(WORDS[10:40])), (8, None), (9, "too short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.first_word) for r in decontaminate.contaminated(_docs(spark), items).collect()}
     assert got == {(1, 7, 10), (2, 7, 10), (6, 7, 5)}
 
 
+def test_leaks_without_an_id_and_of_few_words_count_too(spark):
+    text = " ".join(WORDS)
+    rows = [(1, text), (None, text), (None, text + " more"), (None, "nothing of it"), (None, None), (2, "Yes, it is."), (3, "yes it is so, and so on"), (4, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
+    items = spark.createDataFrame([(7, " ".join(WORDS[10:40])), (8, "yes it is"), (9, "")], "item_id long, text string")
+    got = [(r.doc_id, r.item_id, r.first_word) for r in decontaminate.contaminated(docs, items).collect()]
+    assert sorted(got, key=str) == sorted([(1, 7, 10), (None, 7, 10), (None, 7, 10), (2, 8, 0)], key=str)
+    assert decontaminate.contaminated(docs.limit(0), items).count() == decontaminate.contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_leaks_match_a_plain_search_of_all_windows(spark):
+    rng = np.random.default_rng(3)
+    items = {k: [f"i{w}" for w in rng.integers(0, 9 if k == 2 else 500, 30)] for k in range(6)}
+    docs = {}
+    for k in range(60):
+        passage = items[k % 6].copy()
+        for at in rng.choice(30, k % 4, replace=False):
+            passage[at] = "changed"
+        docs[k] = [*(f"a{w}" for w in rng.integers(0, 99, k % 13)), *passage[k % 3 :], *(f"b{w}" for w in rng.integers(0, 99, k % 7))]
+    grams = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    def best(doc: list[str], item: list[str]) -> float:
+        of_item, of_doc = grams(item), grams(doc)
+        windows = [Counter(of_doc[i : i + len(of_item)]) for i in range(max(1, len(of_doc) - len(of_item) + 1))]
+        return max((w & Counter(of_item)).total() / (w | Counter(of_item)).total() for w in windows)
+
+    expected = {(d, i): best(doc, item) for d, doc in docs.items() for i, item in items.items()}
+    frame = lambda texts, name: spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], f"{name} long, text string")
+    found = decontaminate.contaminated(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    got = {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found}
+    assert got == {pair: round(s, 9) for pair, s in expected.items() if s >= 0.8} and len(got) >= 15
+    # The fingerprint index decides which windows are compared at all: with no bit to differ in, only equal ones are.
+    exact = decontaminate.contaminated(frame(docs, "doc_id"), frame(items, "item_id"), radius=0).collect()
+    assert {(r.doc_id, r.item_id) for r in exact} == {pair for pair, s in expected.items() if s == 1}
+
+
 def test_archives_hold_equal_payloads_once(spark):
     pages = [(1, "u", "<a>é"), (2, "u", "<a>é"), (3, None, None), (4, "x\r\ny", ""), (5, "z", "q\r\n\r\nWARC/1.1\r\n")]
     path = new_folder(spark, "warc")
@@ -119,6 +182,14 @@ def test_damaged_payloads_show_in_length_and_digest(spark, scratch):
     assert [(r.payload_bytes, r.payload_digest) for r in warc.page_records(spark, f"file://{scratch}/b").collect()] == [(5, digest(b"cut o"))]
 
 
+def test_frequent_words_fit_the_limit(spark):
+    words = spark.createDataFrame([(k, 1 + 1000 // (k + 1)) for k in range(500)], "word long, uses long").checkpoint()
+    for most in (0, 1, 7, 100, 499, 500):
+        held = words.where(words["uses"] >= lattice._least_uses(words, most)).count()
+        assert held <= most and (held >= most // 2 or most == 499)
+    assert lattice._least_uses(words.limit(0), 5) > 0
+
+
 def test_lattice_sums_over_all_segmentations(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(file, "rb") as f:
@@ -137,6 +208,9 @@ def test_lattice_sums_over_all_segmentations(spark):
     words = ["the", "thtionble", "a", "éeuxment", "😀ab", '"quoted"']
     assert np.allclose(lattice.Lattice(pieces, counts).log10(words), [plain("▁" + w) for w in words])
     rows = lattice.document_scores(_docs(spark), file, frequent=5).collect()
+    looked_up = lattice.document_scores(_docs(spark), file, frequent=50).collect()
+    key = lambda r: (r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6), round(r.score, 6))
+    assert sorted(map(key, rows)) == sorted(map(key, looked_up))
     scores = {r.doc_id: r for r in rows}
     uses = Counter(w for t in [" ".join(WORDS)] * 2 for w in t.split())
     assert sorted(r.doc_id for r in rows) == [1, 2, 3, 4, 5, 5, 6] and len(set(rows)) == 6
