@@ -19,8 +19,10 @@ from natalstat.llm.batches import slices
 
 MIN_WORDS = 10
 MAX_REPEAT_WORD_PERCENT = 20
-# Largest share of a text's word characters inside repeated n-grams, by n-gram length in words.
-NGRAM_LIMITS = {5: 0.25, 8: 0.22, 12: 0.20}
+# Largest share of a text's word characters inside repeated n-grams, by n-gram length in words. Prose as long as a
+# book repeats many of its three- and four-word runs, hence their higher limits; stuttering texts ("so so so so so it it
+# it it it") repeat nearly all of them and yet no longer run.
+NGRAM_LIMITS = {3: 0.50, 4: 0.30, 5: 0.25, 8: 0.22, 12: 0.20}
 # Largest share of a text's characters in lines equal to an earlier line.
 LINE_LIMIT = 0.30
 

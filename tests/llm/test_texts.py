@@ -29,6 +29,27 @@ def test_repetition_counts():
     assert [tuple(int(found[n][k]) for n in names) for k in range(len(TEXTS))] == list(map(_plain_counts, TEXTS))
 
 
+def test_shares_of_repeated_runs_and_symbols():
+    found = repetition.measure([t.encode() for t in [*TEXTS, "#a $b a|b ## é<"]], (2, 4))
+    for k, text in enumerate([*TEXTS, "#a $b a|b ## é<"]):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        assert found["n_symbols"][k] == len(re.findall(r"[#*$%&|<>]", text))
+        for n in (2, 4):
+            grams = Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+            covered = {i + j for i in range(len(words) - n + 1) if grams[tuple(words[i : i + n])] > 1 for j in range(n)}
+            assert found[f"repeat_chars_{n}"][k] == sum(len(words[i]) for i in covered)
+
+
+def test_stuttering_texts_are_rejected_by_their_short_runs(spark):
+    prose = " ".join(f"word{k % 97} and{k % 89}" for k in range(300))
+    stutter = " ".join(w for k in range(8) for w in [f"word{k}"] * 5)
+    docs = spark.createDataFrame([(1, prose, 0), (2, stutter, 0), (3, None, 0)], "doc_id long, text string, kept int")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in repetition.repetition_report(docs).collect()}
+    assert got == {1: (False, True), 2: (False, False), 3: (True, False)}
+    without = docs.select("doc_id", repetition.repetition_rules(docs["text"], {}).alias("r")).where("r.kept").collect()
+    assert {r.doc_id for r in without} == {1, 2}
+
+
 def test_words_are_encoded_as_in_whole_texts():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(file, encoding="utf-8") as f:
