@@ -119,12 +119,18 @@ def _words(text: str) -> list[str]:
 
 
 def _dictionary(docs: DataFrame, encoder: Encoder) -> bytes:
-    """A dictionary from the documents that come first by hash: the ids of a piece of each, from anywhere in its text."""
+    """A dictionary from the documents that come first by hash: the ids of a piece of each, from anywhere in its text.
+
+    Only hashes low enough for about twice the sample are sorted, so what tasks send does not grow with their number.
+    """
     places = F.greatest(F.length("text") - SAMPLE_CHARACTERS + 1, F.lit(1))
     start = (F.pmod(F.xxhash64("text"), places) + 1).cast("int")
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(1, docs.count()))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.length("text")), 1)
     sample = (
-        docs.where(F.length("text") > 0)
-        .select(F.xxhash64("doc_id").alias("draw"), F.substring("text", start, SAMPLE_CHARACTERS).alias("text"))
+        docs.where((F.length("text") > 0) & (draw <= min(int(share * 2**63), 2**63 - 1)))
+        .select(draw.alias("draw"), F.substring("text", start, SAMPLE_CHARACTERS).alias("text"))
+        .distinct()  # copies that share an id would all pass
         .orderBy("draw", "text").limit(SAMPLE_DOCUMENTS).collect()
     )
     arrays = encoder.encode([r.text for r in sample])
