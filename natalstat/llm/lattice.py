@@ -168,6 +168,19 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _least_uses(words: DataFrame, most: int) -> int:
+    """The least number of uses that at most ``most`` words reach, from the numbers of words in each sixteenth of an octave."""
+    step = F.floor(F.log2("uses") * 16).alias("step")
+    held, least = 0, 2**63 - 1
+    # A count below 2**63 has under 16 * 63 steps.
+    for row in words.groupBy(step).agg(F.count("*").alias("words"), F.min("uses").alias("uses")).orderBy(F.desc("step")).collect():
+        held += row["words"]
+        if held > most:
+            break
+        least = row["uses"]
+    return least
+
+
 def document_scores(docs: DataFrame, vocabulary_file: str, frequent: int = FREQUENT_WORDS, rounds: int = 1) -> DataFrame:
     """Scores of ``docs`` (``doc_id``, ``text``) under word unigrams and under the subword lattice.
 
@@ -211,7 +224,7 @@ def document_scores(docs: DataFrame, vocabulary_file: str, frequent: int = FREQU
             yield pa.record_batch(columns, ["word", "uses", *values])
 
     scores = words.mapInArrow(weighed, "word string, uses long, known boolean, base double, score double").checkpoint()
-    top = scores.orderBy(F.desc("uses"), "word").limit(frequent).select("word", "known", "base", "score").toArrow()
+    top = scores.where(F.col("uses") >= _least_uses(scores, frequent)).select("word", "known", "base", "score").toArrow()
     shipped = spark.sparkContext.broadcast((top["word"].cast(pa.binary()).to_pylist(), *(top[c].to_numpy() for c in ("known", "base", "score"))))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
