@@ -29,7 +29,7 @@ BLOCKS = _tags(
     "blockquote pre figure figcaption address details summary header footer nav aside center hr"
 )
 # What never is text to read. A head needs no place here: all that may stand in it does.
-SILENT = _tags("title script style noscript template iframe object svg math canvas audio video form button select option textarea input label fieldset dialog")
+SILENT = _tags("title script style noscript template iframe object svg annotation annotation-xml canvas audio video form button select option textarea input label fieldset dialog")
 CLOSES_PARAGRAPH = BLOCKS - _tags("td th tr tbody thead tfoot caption html body summary")
 SAME_CLOSES = {"li": _tags("ul ol"), "dt": _tags("dl"), "dd": _tags("dl"), "tr": _tags("table"), "td": _tags("tr"), "th": _tags("tr")}
 ASIDE = _tags(
@@ -74,6 +74,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.node = Node("html", None)
         self.links = 0
+        self.opened: Counter[str] = Counter()  # blocks around what comes next, by name
         self._forget()
 
     def _forget(self) -> None:
@@ -140,21 +141,20 @@ class TreeBuilder(HTMLParser):
         self.links = 0
         if tag not in VOID:
             self.node = node
+            self.opened[tag] += 1
 
     def _close(self, tag: str, within: frozenset[str]) -> None:
         """Ends the nearest open ``tag``, unless one of ``within`` stands between."""
-        node = self.node
-        while node.parent and node.tag != tag and node.tag not in within:
-            node = node.parent
-        if node.parent and node.tag == tag:
-            self.node = node.parent
-
-    def _within(self, tag: str) -> bool:
-        """Whether a block ``tag`` is open."""
-        node = self.node
-        while node.parent and node.tag != tag:
+        if not self.opened[tag]:
+            return
+        node, ended = self.node, [tag]
+        while node.tag != tag:
+            if node.tag in within:
+                return
+            ended.append(node.tag)
             node = node.parent
-        return node.parent is not None
+        self.node = node.parent
+        self.opened.subtract(ended)
 
     def handle_endtag(self, tag: str) -> None:
         if self.aside:
@@ -168,7 +168,7 @@ class TreeBuilder(HTMLParser):
                 if not self.open:
                     self._forget()
                 return
-            if tag not in BLOCKS or not self._within(tag):
+            if tag not in BLOCKS or not self.opened[tag]:
                 self.aside.append(("end", tag, None))
                 return
             self._resume()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,21 @@ def test_main_text_needs_no_end_tags_of_what_is_silent(page):
     assert main_text.extract([page], main_text.trained_trees()) == [expected]
 
 
+def test_formulas_stay_in_the_article():
+    page = ARTICLE.replace("First words", "Where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> first words")
+    assert "Where x=2 first words of it" in main_text.extract([page], main_text.trained_trees())[0]
+
+
+def test_end_tags_without_a_start_do_not_search_deep_pages():
+    page = "<div>" * 20_000 + "</section></p>" * 20_000 + "deep" + "</div>" * 20_000 + "<p>out</p>"
+    builder = main_text.TreeBuilder()
+    started = time.process_time()
+    builder.feed(page)
+    builder.close()
+    assert time.process_time() - started < 5
+    assert [child.tag for child in builder.root.children] == ["div", "p"]
+
+
 def test_kept_blocks_lie_in_kept_blocks():
     nodes = main_text.tree("<div><p>a</p><p>b</p></div><div><p>c</p></div>")
     kept = main_text.decode(nodes, np.array([1.0, -5, 2, 2, -1, 3]))
