@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from natalstat.functions import codes
 from natalstat.functions.periods import Period, spread_over_months
+from natalstat.operators.sizing import by_shuffle
 from natalstat.sources.tables import Sources
 
 SMOKER, NON_SMOKER, UNKNOWN = "Smoker", "Non-Smoker / Ex-Smoker", "Unknown"
@@ -61,8 +62,8 @@ def smoking_at_booking(src: Sources, rp: Period, first: Period | None = None) ->
         | F.col("CigarettesPerDay").isNotNull()
         | F.col("COMonReading").isNotNull()
     ).select(*CONTACT_KEY, "MSD202_ID", "FindingCode", "ObsCode", "CigarettesPerDay", "COMonReading")
-    evidence = acts.join(contacts, CONTACT_KEY).drop("CareConID", "UniqSubmissionID")
-    joined = bookings.join(evidence, PREGNANCY).where(
+    evidence = acts.join(by_shuffle(contacts), CONTACT_KEY).drop("CareConID", "UniqSubmissionID")
+    joined = bookings.join(by_shuffle(evidence), PREGNANCY).where(
         (F.abs(F.datediff("CContactDate", "AntenatalAppDate")) <= 3)
         & F.col("evidence_month").between(F.add_months("RPStartDate", -1), F.col("RPStartDate"))
     )
@@ -75,7 +76,7 @@ def smoking_at_booking(src: Sources, rp: Period, first: Period | None = None) ->
     classified = joined.withColumn("status", status).where(F.col("status").isNotNull())
     w = Window.partitionBy("MSD101_ID").orderBy(_priority(F.col("status"), same_day), F.col("MSD202_ID").desc())
     chosen = classified.withColumn("_n", F.row_number().over(w)).where("_n = 1").select("MSD101_ID", F.col("status").alias("smoking_status"))
-    return bookings.join(chosen, "MSD101_ID", "left")
+    return bookings.join(by_shuffle(chosen), "MSD101_ID", "left")
 
 
 def _delivery_evidence(rows: DataFrame, date_col: str, id_col: str) -> DataFrame:
@@ -117,12 +118,12 @@ def smoking_at_delivery_by_month(src: Sources, first: Period, last: Period) -> D
     keys = ["month", *PREGNANCY]
     anchors = labours.select(*keys, "LabourOnsetDate", "CaesareanDate").distinct()
     contacts = src.months("contacts", start, last).select(*CONTACT_KEY, "CContactDate")
-    ca = src.months("contact_activities", start, last).join(contacts, CONTACT_KEY)
+    ca = src.months("contact_activities", start, last).join(by_shuffle(contacts), CONTACT_KEY)
     la = src.months("labour_activities", start, last)
     evidence = spread(
         _delivery_evidence(ca, "CContactDate", "MSD202_ID").unionByName(_delivery_evidence(la, "ClinInterDateMother", "MSD302_ID"))
     )
-    joined = anchors.join(evidence, keys)
+    joined = anchors.join(by_shuffle(evidence), keys)
     d = F.col("evidence_date")
     same_day = (F.col("CaesareanDate") == d) | (F.col("LabourOnsetDate") == d)
     near = (F.abs(F.datediff("CaesareanDate", d)) <= 3) | (F.abs(F.datediff("LabourOnsetDate", d)) <= 3)
@@ -131,7 +132,7 @@ def smoking_at_delivery_by_month(src: Sources, first: Period, last: Period) -> D
     classified = joined.withColumn("status", status).where(F.col("status").isNotNull())
     w = Window.partitionBy(*keys).orderBy(_priority(F.col("status"), same_day), F.col("evidence_id").desc())
     chosen = classified.withColumn("_n", F.row_number().over(w)).where("_n = 1").select(*keys, F.col("status").alias("smoking_status"))
-    return labours.select(*keys).distinct().join(chosen, keys, "left")
+    return labours.select(*keys).distinct().join(by_shuffle(chosen), keys, "left")
 
 
 def smoking_at_delivery(src: Sources, rp: Period) -> DataFrame:

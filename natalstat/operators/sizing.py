@@ -1,4 +1,4 @@
-"""Broadcast hints behind a size check.
+"""Join hints: broadcasts behind a size check, shuffles for frames of records.
 
 The jobs broadcast only frames derived from reference data: organisations and their
 links, the per-month submission header, rule tables. Their rows are bounded by the
@@ -9,6 +9,10 @@ are products of their inputs, and local rows have no estimate) its rows are coun
 reading no more than the row limit plus one, and it is hinted only within that limit;
 the wider its rows, the fewer it may have.
 A frame over both limits is joined without a hint, so Spark picks a shuffle join.
+
+Frames that grow with the records are hinted to be shuffled. Left alone, Spark would
+broadcast some of them: it estimates a frame from the size of its compressed files, which
+can be a fiftieth of what its rows take in the driver's memory.
 """
 
 from __future__ import annotations
@@ -46,3 +50,8 @@ def broadcast_small(df: DataFrame, limit_bytes: int | None = None, limit_rows: i
     if estimated_bytes(df) <= limit_bytes or within_rows(df, min(limit_rows, limit_bytes // row_bytes)):
         return F.broadcast(df)
     return df
+
+
+def by_shuffle(df: DataFrame) -> DataFrame:
+    """``df``, whose rows grow with the records, with a hint that keeps it out of broadcasts."""
+    return df.hint("merge")

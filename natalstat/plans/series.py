@@ -14,7 +14,7 @@ from natalstat.functions import codes
 from natalstat.functions.periods import Period, spread_over_months
 from natalstat.operators import derivations as smoking
 from natalstat.operators.organisations import merger_links_by_month
-from natalstat.operators.sizing import broadcast_small
+from natalstat.operators.sizing import broadcast_small, by_shuffle
 from natalstat.plans import cqim
 from natalstat.plans.common import code_int
 from natalstat.sources.tables import Sources
@@ -55,7 +55,7 @@ def _births(src: Sources, first: Period, last: Period) -> DataFrame:
         F.max(onset.isin(2, 3, 4, 5) | (caesarean.isNotNull() & began.isNull())).alias("_robson2_onset"),
         F.lit(True).alias("_labour_in_window"),
     )
-    history = src.up_to("bookings", last).join(babies.select("UniqPregID").distinct(), "UniqPregID", "left_semi")
+    history = src.up_to("bookings", last).join(by_shuffle(babies.select("UniqPregID").distinct()), "UniqPregID", "left_semi")
     live, still, sections = F.col("PreviousLiveBirths"), F.col("PreviousStillBirths"), F.col("PreviousCaesareanSections")
     none = [(c == 0) | c.isNull() for c in (live, still, sections)]
     by_record = history.groupBy("UniqPregID", "RecordNumber").agg(
@@ -78,16 +78,16 @@ def _births(src: Sources, first: Period, last: Period) -> DataFrame:
         F.when(F.max(status == smoking.SMOKER), smoking.SMOKER).when(F.max(status == smoking.NON_SMOKER), smoking.NON_SMOKER).alias("delivery_status")
     )
     return (
-        babies.join(singles, ["UniqPregID", "RPStartDate"], "left")
-        .join(apgar, ["UniqPregID", "RPStartDate"], "left")
-        .join(intervened, ["UniqPregID", "RPStartDate"], "left")
-        .join(delivery, ["month", "UniqPregID"], "left")
-        .join(by_record, ["UniqPregID", "RecordNumber"], "left")
-        .join(booked, ["UniqPregID", "OrgCodeProvider"], "left")
-        .join(one_before, ["month", "UniqPregID", "OrgCodeProvider"], "left")
-        .join(bled, ["month", "UniqPregID", "Person_ID_Mother", "OrgCodeProvider"], "left")
-        .join(onsets, ["month", "LabourDeliveryID", "UniqPregID"], "left")
-        .join(tears, ["Person_ID_Mother", "RPStartDate"], "left")
+        babies.join(by_shuffle(singles), ["UniqPregID", "RPStartDate"], "left")
+        .join(by_shuffle(apgar), ["UniqPregID", "RPStartDate"], "left")
+        .join(by_shuffle(intervened), ["UniqPregID", "RPStartDate"], "left")
+        .join(by_shuffle(delivery), ["month", "UniqPregID"], "left")
+        .join(by_shuffle(by_record), ["UniqPregID", "RecordNumber"], "left")
+        .join(by_shuffle(booked), ["UniqPregID", "OrgCodeProvider"], "left")
+        .join(by_shuffle(one_before), ["month", "UniqPregID", "OrgCodeProvider"], "left")
+        .join(by_shuffle(bled), ["month", "UniqPregID", "Person_ID_Mother", "OrgCodeProvider"], "left")
+        .join(by_shuffle(onsets), ["month", "LabourDeliveryID", "UniqPregID"], "left")
+        .join(by_shuffle(tears), ["Person_ID_Mother", "RPStartDate"], "left")
         .withColumn("_booked", F.col("_booked_in") <= F.col("month"))
     )
 

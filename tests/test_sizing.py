@@ -1,8 +1,12 @@
-"""The guarded broadcast hint: small frames are hinted, frames over the limits are left to Spark."""
+"""Join hints: small frames are broadcast, frames over the limits are left to Spark, records are shuffled."""
 
 from __future__ import annotations
 
+import re
+
 from natalstat.operators.sizing import broadcast_small, estimated_bytes, within_rows
+from natalstat.plans import dashboard
+from tests.tables import RP, submission, write_tables
 
 
 def _plan(df) -> str:
@@ -25,3 +29,14 @@ def test_hint_follows_the_size_check(spark):
         assert big.join(over, "k").count() == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _broadcast_keys(df) -> str:
+    return " ".join(re.findall(r"BroadcastHashJoin \[(.*?)\]", _plan(df)))
+
+
+def test_running_rates_broadcast_no_records(spark, scratch):
+    folder = write_tables(spark, scratch, {"submissions": [submission(1)]})
+    keys = _broadcast_keys(dashboard.running_rate_since(spark, folder, RP))
+    assert "OrgCodeProvider" in keys
+    assert not re.search("UniqPregID|Person_ID|MSD", keys)
