@@ -40,3 +40,10 @@ def test_running_rates_broadcast_no_records(spark, scratch):
     keys = _broadcast_keys(dashboard.running_rate_since(spark, folder, RP))
     assert "OrgCodeProvider" in keys
     assert not re.search("UniqPregID|Person_ID|MSD", keys)
+
+
+def test_peer_statistics_broadcast_no_records(spark, scratch):
+    folder = write_tables(spark, scratch, {"submissions": [submission(1)]})
+    keys = _broadcast_keys(dashboard.peer_group_statistics(spark, folder, RP))
+    assert "Org_Code" in keys
+    assert not re.search("UniqPregID|Person_ID|MSD", keys)
