@@ -421,12 +421,12 @@ def smokefree_frame(src: Sources, rp: Period, days: int = 7) -> DataFrame:
     first_booking = src.up_to("bookings", rp).join(cohort.select(*PREGNANCY), list(PREGNANCY), "left_semi").groupBy(*PREGNANCY).agg(
         F.min("AntenatalAppDate").alias("_first")
     )
-    den = cohort.join(first_booking, list(PREGNANCY), "left").where(
+    den = src.once("smokefree_cohort", rp, lambda: cohort.join(first_booking, list(PREGNANCY), "left").where(
         F.col("_first").isNull() | (F.col("_first") <= F.col("milestone_date"))
-    ).select("OrgCodeProvider", *PREGNANCY, "AntenatalAppDate", "milestone_date")
+    ).select("OrgCodeProvider", *PREGNANCY, "AntenatalAppDate", "milestone_date"))
     keys = den.select(*PREGNANCY).distinct()
     of_cohort = {t: src.up_to(t, rp).join(keys, list(PREGNANCY), "left_semi") for t in ("contact_activities", "labour_activities")}
-    readings = co_reading_rows(src, **of_cohort).select(*PREGNANCY, "reading_date", "co_ppm")
+    readings = src.once("smokefree_readings", rp, lambda: co_reading_rows(src, **of_cohort).select(*PREGNANCY, "reading_date", "co_ppm"))
 
     def chosen(anchor: str, tag: str) -> DataFrame:
         near = den.select(*PREGNANCY, F.col(anchor).alias("_anchor")).join(readings, list(PREGNANCY)).where(
@@ -546,8 +546,8 @@ def aspirin_frame(src: Sources, rp: Period) -> DataFrame:
     Providers are counted under their own codes (no merger remap) and pass when the
     rounded rate is above 5; roll-ups add up the pregnancies of passing providers only.
     """
-    cohort = aspirin_cohort(src, rp)
-    scored = cohort.join(aspirin_scores(src, rp, cohort), UNIT_PREGNANCY, "left")
+    cohort = src.once("aspirin_cohort", rp, lambda: aspirin_cohort(src, rp))
+    scored = src.once("aspirin_scored", rp, lambda: cohort.join(aspirin_scores(src, rp, cohort), UNIT_PREGNANCY, "left"))
     flag = (F.col("GestAgeBooking") <= 112) & (F.coalesce("risk_score", F.lit(0)) >= ASPIRIN_MIN_SCORE)
     return publish_gated(src, rp, scored, {"Aspirin_MeetCriteria": flag}, UNIT_PREGNANCY, remap=False)
 
@@ -594,6 +594,10 @@ def bmi_band_frame(src: Sources, rp: Period) -> DataFrame:
     return bmi_bands(src, [rp]).select("OrgCodeProvider", *PREGNANCY, "milestone_date", "band_ordinal", "bmi_band")
 
 
+def _stored_bands(src: Sources, rp: Period) -> DataFrame:
+    return src.once("bmi_bands", rp, lambda: bmi_band_frame(src, rp))
+
+
 def bmi_series(src: Sources, months: Sequence[Period]) -> DataFrame:
     """BMI completeness and distribution of several months in one plan, each month with its own mergers and hierarchy.
 
@@ -630,14 +634,14 @@ def bmi_series(src: Sources, months: Sequence[Period]) -> DataFrame:
 
 def bmi_completeness_frame(src: Sources, rp: Period) -> DataFrame:
     """Day-105 cohort pregnancies with a BMI band, with pass (rounded rate at least 90) or fail."""
-    bands = bmi_band_frame(src, rp)
+    bands = _stored_bands(src, rp)
     out = publish_measure(src, rp, "BMI_Recorded", bands, bands.where(F.col("bmi_band").isNotNull()), UNIT_PREGNANCY)
     return out.withColumn("Result", F.when(F.col("rate") >= 90, "Pass").otherwise("Fail"))
 
 
 def bmi_distribution_frame(src: Sources, rp: Period) -> DataFrame:
     """Day-105 cohort over six BMI bands and not recorded, for providers passing completeness only."""
-    bands = bmi_band_frame(src, rp)
+    bands = _stored_bands(src, rp)
     completeness = bmi_completeness_frame(src, rp).where((F.col("Org_Level") == PROVIDER) & (F.col("Result") == "Pass")).select(
         F.col("Org_Code").alias("_provider")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,9 +260,11 @@ class Sources:
     def once(self, name: str, rp, build: Callable[[], DataFrame]) -> DataFrame:
         """A small frame of one month that many jobs read: built once per handle, and stored when a checkpoint folder is set."""
         held = self.__dict__.setdefault("_held", {})
-        if (name, rp) not in held:
-            frame = build()
-            held[name, rp] = frame.checkpoint() if checkpoint_dir(self.spark) is not None else frame
+        # Jobs that run side by side wait for a frame instead of each building it.
+        with self.__dict__.setdefault("_locks", {}).setdefault((name, rp), RLock()):
+            if (name, rp) not in held:
+                frame = build()
+                held[name, rp] = frame.checkpoint() if checkpoint_dir(self.spark) is not None else frame
         return held[name, rp]
 
     def __getattr__(self, name: str) -> DataFrame:
