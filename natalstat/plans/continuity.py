@@ -103,7 +103,7 @@ def with_demographics(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint a small per-pregnancy frame that several counts read, when a checkpoint folder is set."""
+    """Checkpoint a frame of one month's pregnancies that several counts read, when a checkpoint folder is set."""
     from natalstat.session import checkpoint_dir
 
     return df.checkpoint(eager=True) if checkpoint_dir(df.sparkSession) is not None else df
@@ -114,10 +114,10 @@ def continuity_counts(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame]:
     current = _materialise(_merged(src, rp, placed_cohort(src, rp)))
     lagged = _materialise(_merged(src, rp, placed_cohort(src, rp, LAG_MONTHS)))
     discharge = latest_discharge(src, rp, lagged)
-    episode = episode_contacts(src, rp, lagged)
-    acts = src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID").join(
+    episode = _materialise(episode_contacts(src, rp, lagged))
+    acts = _materialise(src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID").join(
         lagged.where("placed").select("UniqPregID"), "UniqPregID", "left_semi"
-    )
+    ))
     with_named = episode.join(acts, ["UniqPregID", "CareConID"], "left").groupBy(*PREGNANCY, "CareConID", "AttendCode").agg(
         F.max((F.col("CareProfLID") == F.col("named_carer")) | (F.col("TeamLocalID") == F.col("named_team"))).alias("_with_named")
     )
@@ -139,7 +139,7 @@ def continuity_counts(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame]:
         "_named_at_labour", F.lit(True)
     )
     professional_at_labour = labour_acts.where(F.col("CareProfLID").isNotNull()).select("UniqPregID").distinct().withColumn("_prof", F.lit(True))
-    lag_rows = (
+    lag_rows = _materialise(
         lagged.join(discharge, list(PREGNANCY), "left")
         .join(per_preg, list(PREGNANCY), "left")
         .join(has_labour, "UniqPregID", "left")

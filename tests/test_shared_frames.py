@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from natalstat.functions.periods import Period
-from natalstat.plans import measures
+from natalstat.plans import continuity, measures
 from natalstat.sources.tables import Sources
 from tests.tables import RP, submission, write_tables
 
@@ -23,3 +23,7 @@ def src(spark, scratch):
 def test_measures_do_not_read_the_evidence_again(src):
     for frame in (measures.aspirin_frame, measures.bmi_completeness_frame, measures.bmi_distribution_frame):
         assert _scans_of_records(frame(src, Period(RP))) == 0
+
+
+def test_continuity_breakdowns_do_not_read_the_contacts_again(src):
+    assert _scans_of_records(continuity.continuity_counts(src, Period(RP))[1]) == 0
