@@ -92,7 +92,7 @@ def _merged(src: Sources, rp: Period, df: DataFrame) -> DataFrame:
 
 def with_demographics(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
     """Adds ``ethnic_group`` and ``deprivation`` from the mother's latest demographic row at the merged provider."""
-    latest = _merged(src, rp, latest_mother_rows(src, rp).join(cohort.select("Person_ID_Mother").distinct(), "Person_ID_Mother", "left_semi"))
+    latest = _merged(src, rp, latest_mother_rows(src, rp, cohort))
     key = ["Person_ID_Mother", "merged_provider"]
     one = pick_latest(latest, key, [F.desc("RPStartDate"), F.desc("RecordNumber"), F.desc("MSD001_ID")])
     decile = F.expr("try_cast(trim(Rank_IMD_Decile_2015) as int)")
@@ -115,7 +115,8 @@ def continuity_counts(src: Sources, rp: Period) -> tuple[DataFrame, DataFrame]:
     lagged = _materialise(_merged(src, rp, placed_cohort(src, rp, LAG_MONTHS)))
     discharge = latest_discharge(src, rp, lagged)
     episode = _materialise(episode_contacts(src, rp, lagged))
-    acts = _materialise(src.up_to("contact_activities", rp).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID").join(
+    staff = F.col("CareProfLID").isNotNull() | F.col("TeamLocalID").isNotNull()
+    acts = _materialise(src.up_to("contact_activities", rp).where(staff).select("UniqPregID", "CareConID", "CareProfLID", "TeamLocalID").join(
         lagged.where("placed").select("UniqPregID"), "UniqPregID", "left_semi"
     ))
     with_named = episode.join(acts, ["UniqPregID", "CareConID"], "left").groupBy(*PREGNANCY, "CareConID", "AttendCode").agg(

@@ -248,8 +248,6 @@ RATE_NAMES = {
 
 # The (back, length) windows of the measures counted over births.
 BIRTH_WINDOWS = ((0, 1), (1, 1), (2, 3), (3, 3))
-# Lookups of the births frames that carry one flag column per window.
-PER_WINDOW_LOOKUPS = ("robson_labour", "by_provider", "by_mother", "pph", "intervention")
 
 
 def _suffix(w) -> str:
@@ -274,6 +272,14 @@ class Facts:
         self._delivery = None
         self._lookup_frames: dict[str, DataFrame] | None = None
         self._dq: dict[frozenset | None, DataFrame] = {}
+        self._counts: DataFrame | None = None
+
+    def count_all(self) -> None:
+        """Count the DQ measures and the clinical rates together, each fact frame once, for every later reader."""
+        from natalstat.session import checkpoint_dir
+
+        if self._counts is None and checkpoint_dir(self.src.spark) is not None:
+            self._counts = _count_specs(self, [*dq_specs(), *(r.spec for r in rate_specs())])
 
     def dq(self, names: frozenset | None = None) -> DataFrame:
         """The DQ measure counts (all, or only ``names``), computed once per month.
@@ -448,10 +454,8 @@ class Facts:
             "by_mother": by_mother, "pph": pph, "tears": tears, "intervention": interventions, "delivery": self.delivery_status(),
         }
         if len(windows) > 1 and checkpoint_dir(src.spark) is not None:
-            # Lookups with one column per window are pruned differently by each window's
-            # frame, so only stored copies are shared; the others keep the same columns in
-            # every frame and Spark reuses their exchanges within the plan.
-            frames = {name: df.checkpoint(eager=True) if name in PER_WINDOW_LOOKUPS else df for name, df in frames.items()}
+            # Each window's frame is counted in a plan of its own, so only stored copies are shared.
+            frames = {name: df.checkpoint(eager=True) for name, df in frames.items()}
         self._lookup_frames = frames
         return frames
 
@@ -530,6 +534,8 @@ def _count_specs(facts: Facts, specs: list[Spec]) -> DataFrame:
     """
     from natalstat.session import checkpoint_dir
 
+    if facts._counts is not None:
+        return facts._counts.where(F.col("Indicator").isin([s.name for s in specs]))
     groups: dict[tuple, list[Spec]] = {}
     for s in specs:
         groups.setdefault((s.frame, s.back, s.length), []).append(s)
@@ -720,6 +726,13 @@ def dq_rows(dq: DataFrame) -> DataFrame:
     ).select("Org_Level", "Org_Code", "IndicatorFamily", "Indicator", "_c.Currency", "_c.Value")
 
 
+def publication_rows(facts: Facts) -> DataFrame:
+    """Long rows of every DQ measure and of the twelve rates."""
+    facts.count_all()
+    dq = facts.dq()
+    return dq_rows(dq).unionByName(rate_rows(facts, rate_specs(), dq))
+
+
 def _facts(spark: SparkSession, source_dir: str, rp) -> Facts:
     return Facts(Sources(spark, source_dir), resolve_period(spark, source_dir, rp))
 
@@ -752,9 +765,7 @@ def cqim_publication(spark: SparkSession, source_dir: str, rp=None) -> DataFrame
     The DQ counts are checkpointed to the session's checkpoint folder when one is
     set, since both the DQ rows and every rate's gate read them.
     """
-    facts = _facts(spark, source_dir, rp)
-    dq = facts.dq()
-    return dq_rows(dq).unionByName(rate_rows(facts, rate_specs(), dq))
+    return publication_rows(_facts(spark, source_dir, rp))
 
 
 def _rate_query(name: str):

@@ -65,12 +65,15 @@ def ethnic_group(column: str = "EthnicCategoryMother"):
     return expr.otherwise(F.lit(ETHNIC_UNKNOWN))
 
 
-def latest_mother_rows(src: Sources, rp: Period) -> DataFrame:
-    """Each mother's latest demographic row per provider up to the month."""
+def latest_mother_rows(src: Sources, rp: Period, mothers: DataFrame | None = None) -> DataFrame:
+    """Latest demographic row per mother and provider up to the month, of all mothers or of those in ``mothers``."""
+    history = src.up_to("mothers", rp)
+    if mothers is not None:
+        history = history.join(mothers.select("Person_ID_Mother").distinct(), "Person_ID_Mother", "left_semi")
     w = Window.partitionBy("Person_ID_Mother", "OrgCodeProvider").orderBy(
         F.col("RPStartDate").desc(), F.col("RecordNumber").desc(), F.col("MSD001_ID").desc()
     )
-    return src.up_to("mothers", rp).withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    return history.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
 def ethnic_group_latest_frame(src: Sources, rp: Period) -> DataFrame:

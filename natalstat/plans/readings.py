@@ -7,7 +7,9 @@ before joining, so no join multiplies activity rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natalstat.functions import observations as obs
@@ -20,7 +22,9 @@ from natalstat.sources.tables import Sources
 CONTACT_KEY = ["Person_ID_Mother", "UniqPregID", "CareConID", "UniqSubmissionID"]
 
 
-def co_reading_rows(src: Sources, contact_activities: DataFrame | None = None, labour_activities: DataFrame | None = None) -> DataFrame:
+def co_reading_rows(
+    src: Sources, contact_activities: DataFrame | None = None, labour_activities: DataFrame | None = None, contacts: DataFrame | None = None
+) -> DataFrame:
     """Dated carbon monoxide readings in ppm from contact and labour activities.
 
     A reading has the CO observation code, a value that parses as a number >= 0, a
@@ -29,7 +33,7 @@ def co_reading_rows(src: Sources, contact_activities: DataFrame | None = None, l
     """
     ca = contact_activities if contact_activities is not None else src.contact_activities
     la = labour_activities if labour_activities is not None else src.labour_activities
-    contacts = src.contacts.select(*CONTACT_KEY, "CContactDate")
+    contacts = (contacts if contacts is not None else src.contacts).select(*CONTACT_KEY, "CContactDate")
     from_contacts = (
         ca.where(F.col("ObsCode") == obs.CO_READING)
         .join(contacts, CONTACT_KEY)
@@ -156,30 +160,31 @@ def sbl_co_at_36_weeks(spark: SparkSession, source_dir: str, rp=None) -> DataFra
     return sbl_co_at_36_weeks_frame(Sources(spark, source_dir), rp)
 
 
-def _latest_value(activities: DataFrame, code: str, value) -> DataFrame:
-    """Per contact, the parsed value of the row with the highest row id for one code."""
-    rows = activities.where(F.col("ObsCode") == code).select(*CONTACT_KEY, "MSD202_ID", value.alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    w = Window.partitionBy(*CONTACT_KEY).orderBy(F.col("MSD202_ID").desc(), F.col("v").desc())
-    return rows.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "MSD202_ID")
-
-
-def bmi_rows(activities: DataFrame) -> DataFrame:
+def bmi_rows(activities: DataFrame, finding: Column | None = None) -> DataFrame:
     """Body mass index per contact from a recorded value or weight and height at that contact.
 
-    Recorded and calculated within 2 of each other keep the recorded value; further
-    apart gives null. A calculated value alone must be at most 100.
+    Of several values of a kind the one with the highest row id counts. Recorded and calculated
+    within 2 of each other keep the recorded value; further apart gives null. A calculated value
+    alone must be at most 100. With ``finding``, the highest value of that column among the
+    contact's activities is added under this name, and contacts that have only it are kept.
+    All of it comes from one pass over the activities.
     """
-    acts = activities.where(F.col("ObsCode").isin(obs.BMI, obs.BODY_WEIGHT, obs.BODY_HEIGHT))
-    recorded = _latest_value(acts, obs.BMI, obs.number("ObsValue")).withColumnRenamed("v", "recorded")
-    weight = _latest_value(acts, obs.BODY_WEIGHT, obs.weight_kg("ObsValue", "UCUMUnit")).withColumnRenamed("v", "_w")
-    height = _latest_value(acts, obs.BODY_HEIGHT, obs.height_m("ObsValue", "UCUMUnit")).withColumnRenamed("v", "_h")
-    calc = weight.join(height, CONTACT_KEY).select(
-        *CONTACT_KEY,
-        F.when(F.col("_h") != 0, obs.round_half_up(F.col("_w") / (F.col("_h") * F.col("_h")), 1)).alias("calculated"),
+    kinds = {obs.BMI: obs.number("ObsValue"), obs.BODY_WEIGHT: obs.weight_kg("ObsValue", "UCUMUnit"), obs.BODY_HEIGHT: obs.height_m("ObsValue", "UCUMUnit")}
+    value = F.lit(None).cast("double")
+    for code, parsed in kinds.items():
+        value = F.when(F.col("ObsCode") == code, parsed).otherwise(value)
+    wanted = F.col("ObsCode").isin(*kinds)
+    rows = activities.where(wanted if finding is None else wanted | finding.isNotNull()).select(
+        *CONTACT_KEY, "MSD202_ID", "ObsCode", value.alias("_v"), *([] if finding is None else [finding.alias("finding")])
     )
-    both = recorded.join(calc, CONTACT_KEY, "full")
+    w = Window.partitionBy(*CONTACT_KEY, "ObsCode").orderBy(F.col("_v").isNull(), F.col("MSD202_ID").desc(), F.col("_v").desc())
+    values = [F.max(F.when((F.col("_n") == 1) & (F.col("ObsCode") == code), F.col("_v"))).alias(name)
+              for code, name in zip(kinds, ("recorded", "_w", "_h"), strict=True)]
+    found = [] if finding is None else [F.max("finding").alias("finding")]
+    per_contact = rows.withColumn("_n", F.row_number().over(w)).groupBy(*CONTACT_KEY).agg(*values, *found)
+    # Weight and height belong together only at a contact that is fully identified.
+    identified = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CONTACT_KEY])
+    calculated = F.when(identified & (F.col("_h") != 0), obs.round_half_up(F.col("_w") / (F.col("_h") * F.col("_h")), 1))
     bmi = (
         F.when(
             F.col("recorded").isNotNull() & F.col("calculated").isNotNull(),
@@ -188,8 +193,9 @@ def bmi_rows(activities: DataFrame) -> DataFrame:
         .when(F.col("recorded").isNotNull(), F.col("recorded"))
         .when(F.col("calculated") <= 100, F.col("calculated"))
     )
-    return both.where(F.col("recorded").isNotNull() | F.col("calculated").isNotNull()).select(
-        *CONTACT_KEY, "recorded", "calculated", bmi.alias("bmi")
+    shown = ["recorded", "calculated", *(["finding"] if found else [])]
+    return per_contact.withColumn("calculated", calculated).where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in shown])).select(
+        *CONTACT_KEY, *shown, bmi.alias("bmi")
     )
 
 

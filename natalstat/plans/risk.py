@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from natalstat.functions.periods import Period
 from natalstat.operators.sizing import broadcast_small
 from natalstat.plans.readings import bmi_rows
+from natalstat.session import checkpoint_dir
 from natalstat.sources.tables import Sources
 
 PREGNANCY = ["Person_ID_Mother", "UniqPregID"]
@@ -46,7 +47,13 @@ def risk_factors(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
     def own(table: str) -> DataFrame:
         return src.up_to(table, rp).join(keys, PREGNANCY, "left_semi")
 
-    bookings, records, activities = own("bookings"), own("mother_records"), own("contact_activities")
+    def stored(rows: DataFrame) -> DataFrame:
+        return rows.checkpoint() if checkpoint_dir(src.spark) is not None else rows
+
+    # Several factors read these two.
+    bookings = stored(own("bookings").select(*PREGNANCY, "UniqSubmissionID", "PreviousLiveBirths", "PreviousStillBirths", "EDDAgreed", "AntenatalAppDate"))
+    records = stored(own("mother_records").select(*PREGNANCY, "SourceTable", "NoFetusesDatingUltrasound", "Diag", "DiagDate", "PrevDiag", "Situation"))
+    activities = own("contact_activities")
     first = bookings.where(F.col("PreviousLiveBirths") + F.col("PreviousStillBirths") == 0)
     multiple = records.where((F.col("SourceTable") == "MSD103") & (F.col("NoFetusesDatingUltrasound") > 1))
     births = src.up_to("mothers", rp).select("Person_ID_Mother", "UniqSubmissionID", "PersonBirthDateMother")
@@ -54,8 +61,8 @@ def risk_factors(src: Sources, rp: Period, cohort: DataFrame) -> DataFrame:
         F.col("EDDAgreed") >= F.add_months("PersonBirthDateMother", HIGH_AGE_MONTHS)
     )
     contact = [*PREGNANCY, "CareConID", "UniqSubmissionID"]
-    heavy = bmi_rows(activities).where(F.col("bmi") >= HIGH_BMI).select(*contact)
-    heavy = heavy.unionByName(activities.where(F.col("FindingCode") == SEVERE_OBESITY).select(*contact))
+    severe = F.when(F.col("FindingCode") == SEVERE_OBESITY, F.lit(True))
+    heavy = bmi_rows(activities, severe).where((F.col("bmi") >= HIGH_BMI) | F.col("finding")).select(*contact)
     heavy = heavy.join(own("contacts").select(*contact, F.col("CContactDate").alias("_date")), contact).select(*PREGNANCY, "_date")
     diagnosed = records.where((F.col("SourceTable") == "MSD106") & (F.col("Diag") == SEVERE_OBESITY))
     appointments = bookings.groupBy(*PREGNANCY).agg(F.min("AntenatalAppDate").alias("_first"))

@@ -50,9 +50,7 @@ def _long(df: DataFrame, family: str) -> DataFrame:
 
 
 def _clinical_rows(src: Sources, rp: Period) -> DataFrame:
-    facts = cqim.Facts(src, rp)
-    dq = facts.dq()
-    return cqim.dq_rows(dq).unionByName(cqim.rate_rows(facts, cqim.rate_specs(), dq))
+    return cqim.publication_rows(cqim.Facts(src, rp))
 
 
 # The measure families of the file: name (none if the rows are long already) and the job that counts them.
@@ -106,7 +104,9 @@ def month_measures(src: Sources, rp: Period) -> DataFrame:
 
     # The longest family stands last in the file's list and starts first.
     with ThreadPoolExecutor(_families_at_once(src.spark)) as pool:
-        list(pool.map(inheritable_thread_target(src.spark)(write), reversed(range(len(FAMILIES)))))
+        # Each family gets local properties of its own; Spark keeps the number of the running query there.
+        jobs = [inheritable_thread_target(src.spark)(write) for _ in FAMILIES]
+        list(pool.map(lambda job, number: job(number), jobs, reversed(range(len(FAMILIES)))))
     return src.spark.read.parquet(folder).drop("part")
 
 
@@ -133,9 +133,9 @@ def _status(spark: SparkSession, source_dir: str, rp: Period) -> str:
     return "Provisional" if rp == newest else "Final"
 
 
-def run_month(spark: SparkSession, source_dir: str, rp: Period, store: str, status: str | None = None) -> DataFrame:
+def run_month(spark: SparkSession, source_dir: str, rp: Period, store: str, status: str | None = None, src: Sources | None = None) -> DataFrame:
     """Compute one month's measures file, replace its stored slice, and return the stored slice."""
-    src = Sources(spark, source_dir)
+    src = src or Sources(spark, source_dir)
     status = status or _status(spark, source_dir, rp)
     path = os.path.join(store, "measures")
     stores.period_overwrite(measures_file_frame(src, rp).withColumn("Status", F.lit(status)), path, rp)
@@ -149,8 +149,9 @@ def provisional_and_final(spark: SparkSession, source_dir: str, rp=None, store:
     log = os.path.join(store, "run_log")
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
-        run_month(spark, source_dir, rp.shift(-1), store, "Final")
-        run_month(spark, source_dir, rp, store, _status(spark, source_dir, rp))
+        src = Sources(spark, source_dir, serves=(rp.shift(-1), rp))
+        run_month(spark, source_dir, rp.shift(-1), store, "Final", src)
+        run_month(spark, source_dir, rp, store, _status(spark, source_dir, rp), src)
     except Exception:
         stores.append_run(spark, log, rp, "failed", start, None)
         raise

@@ -250,12 +250,15 @@ class Sources:
     """Lazy handles on the tables of one source folder.
 
     ``src.bookings`` reads the bookings table; ``src.month("bookings", rp)`` also
-    filters it to one reporting month so the filter reaches the scan.
+    filters it to one reporting month so the filter reaches the scan. ``serves`` names
+    the reporting months that will be published from this handle, so that one pass over
+    the history can serve them all.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, serves: tuple = ()):
         self.spark = spark
         self.source_dir = source_dir
+        self.serves = serves
 
     def once(self, name: str, rp, build: Callable[[], DataFrame]) -> DataFrame:
         """A small frame of one month that many jobs read: built once per handle, and stored when a checkpoint folder is set."""
